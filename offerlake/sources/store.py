@@ -88,9 +88,12 @@ class TableStore:
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{MANIFESTS}/version={version}")
         return version
 
-    def seed(self, base_dir: str, names: list[str]) -> int:
-        """Publish version 0 pointing at ``base_dir``'s tables, if the store is empty."""
-        current = self.current_version()
+    def seed(self, base_dir: str, names: list[str], fresh: bool = False) -> int:
+        """Publish version 0 pointing at ``base_dir``'s tables, if the store is empty.
+
+        ``fresh`` skips the emptiness check for a store folder just created.
+        """
+        current = None if fresh else self.current_version()
         if current is not None:
             return current
         return self.publish(0, {n: [table_path(base_dir, n)] for n in names})
