@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.session import new_run_dir
 from offerlake.settings import SYSTEM_PUBLISHER_ID
-from offerlake.sources.store import TableStore, append
+from offerlake.sources.store import TableStore, append, open_run_store
 from offerlake.sources.tables import read_parquet, read_table, schema_of
 
 
@@ -117,14 +116,6 @@ def run_system_links(store: TableStore, publisher_id: int = SYSTEM_PUBLISHER_ID)
     return read_parquet(store.spark, part, schema_of("publisher_links"))
 
 
-def open_store(spark: SparkSession, base_dir: str, name: str) -> TableStore:
-    """A fresh store under the shared folder, starting from ``base_dir``."""
-    store = TableStore(spark, new_run_dir(spark, name))
-    store.seed(base_dir, ["offers", "memberships", "publisher_links", "click_counts",
-                          "conversions", "click_log", "postbacks"], fresh=True)
-    return store
-
-
 # -- entry points over a folder of tables ------------------------------------
 
 def new_memberships(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,12 +144,12 @@ def unassigned_active_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assign_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run assignment into a fresh store seeded from ``base_dir``."""
-    return run_assignment(open_store(spark, base_dir, "assign"))
+    return run_assignment(open_run_store(spark, base_dir, "assign"))
 
 
 def link_system_publisher_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the system-publisher link step into a fresh store."""
-    return run_system_links(open_store(spark, base_dir, "links"))
+    return run_system_links(open_run_store(spark, base_dir, "links"))
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------

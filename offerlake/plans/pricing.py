@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from offerlake.operators.changes import update_by_key
 from offerlake.session import ensure_checkpoint_dir
 from offerlake.settings import PAYOUT_MARKUP
-from offerlake.sources.store import TableStore, replace
+from offerlake.sources.store import TableStore, open_run_store, replace
 from offerlake.sources.tables import read_table
 
 
@@ -226,8 +226,7 @@ def payout_after_cycles(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
 
 def payout_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run pricing into a fresh store seeded from ``base_dir``."""
-    from offerlake.plans.assignment import open_store
-    return run_pricing(open_store(spark, base_dir, "payout"))
+    return run_pricing(open_run_store(spark, base_dir, "payout"))
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------

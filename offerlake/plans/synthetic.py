@@ -21,8 +21,8 @@ from offerlake.functions import records as REC
 from offerlake.functions import rules
 from offerlake.session import ensure_checkpoint_dir
 from offerlake.settings import CLICK_INTERVAL, CONVERSION_CAP, SYNTHETIC_PREFIX
-from offerlake.sources.store import TableStore, append
-from offerlake.sources.tables import read_parquet, read_table, schema_of
+from offerlake.sources.store import TableStore, append, open_run_store
+from offerlake.sources.tables import read_table
 
 PAIR = ["smart_offer_id", "publisher_id"]
 
@@ -120,19 +120,16 @@ def stored_synthetic_ids(postbacks: DataFrame, prefix: str = SYNTHETIC_PREFIX) -
 
 # -- jobs that write -----------------------------------------------------------
 
-def run_fake(store: TableStore, as_of: dt.date | str | None = None) -> DataFrame:
-    """Append this run's new synthetic postbacks to the store and publish.
+def write_synthetic_part(store: TableStore, version: int,
+                         as_of: dt.date | str | None = None) -> str:
+    """Write the new synthetic postbacks of ``version``'s facts as a store part.
 
-    Records are checkpointed once so the uuids written, returned and counted
-    are the same values; ids continue above the highest stored id. Records
-    whose transaction id is already stored are skipped, which makes a rerun
-    after a failed or finished write add nothing twice. Nothing is written to
-    conversions.
+    Records are checkpointed once so the uuids written and returned are the
+    same values; ids continue above the highest stored id. Records whose
+    transaction id is already stored are skipped, which makes a rerun after a
+    failed or finished write add nothing twice. Nothing goes to conversions.
     """
-    spark = store.spark
-    ensure_checkpoint_dir(spark)
-    version = store.current_version()
-    tables = store.locations(version)
+    ensure_checkpoint_dir(store.spark)
     postbacks = store.read("postbacks", version)
     records = synthetic_records(store.read("click_counts", version),
                                 store.read("conversions", version),
@@ -144,12 +141,23 @@ def run_fake(store: TableStore, as_of: dt.date | str | None = None) -> DataFrame
                       body.alias("data"), body.alias("raw"),
                       F.current_timestamp().alias("created_at"),
                       "uuid", "transaction_id", "offer_id", "affiliate_id")
-    part = store.write_part("postbacks", rows)
-    store.publish(version + 1, append(tables, "postbacks", part))
+    return store.write_part("postbacks", rows)
+
+
+def written_records(spark: SparkSession, part: str) -> DataFrame:
+    """The synthetic records held by a postbacks part written by this module."""
     return spark.read.parquet(part).select(
         "uuid", "transaction_id", "offer_id", "affiliate_id", "data", "raw")
 
 
+def run_fake(store: TableStore, as_of: dt.date | str | None = None) -> DataFrame:
+    """Append this run's new synthetic postbacks to the store and publish."""
+    version = store.current_version()
+    part = write_synthetic_part(store, version, as_of)
+    store.publish(version + 1, append(store.locations(version), "postbacks", part))
+    return written_records(store.spark, part)
+
+
 # -- entry points over a folder of tables ------------------------------------
 
 def _facts(spark: SparkSession, base_dir: str):
@@ -201,8 +209,7 @@ def synthetic_postbacks(spark: SparkSession, base_dir: str, as_of=None) -> DataF
 
 def fake_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Run the synthetic-conversion job into a fresh store."""
-    from offerlake.plans.assignment import open_store
-    return run_fake(open_store(spark, base_dir, "fake"), as_of)
+    return run_fake(open_run_store(spark, base_dir, "fake"), as_of)
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------

@@ -20,10 +20,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.session import new_run_dir
 from offerlake.sources.tables import read_parquet, schema_of, table_path
 
 MANIFESTS = "_manifests"
 
+# Tables a cycle reads and writes.
+CYCLE_TABLES = ["offers", "memberships", "publisher_links", "click_counts", "conversions",
+                "click_log", "postbacks"]
+
 
 class TableStore:
     """Versioned tables under ``root``, published through manifests."""
@@ -114,3 +119,10 @@ def append(tables: dict[str, list[str]], name: str, location: str) -> dict[str,
         parts.append(location)
     out[name] = parts
     return out
+
+
+def open_run_store(spark: SparkSession, base_dir: str, name: str) -> TableStore:
+    """A fresh store under the shared folder whose version 0 is ``base_dir``."""
+    store = TableStore(spark, new_run_dir(spark, name))
+    store.seed(base_dir, CYCLE_TABLES, fresh=True)
+    return store
