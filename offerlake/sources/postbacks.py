@@ -34,16 +34,18 @@ def _amount(v: Column, key: str) -> Column:
             .when(kind.rlike(_NUMBER_KINDS), F.try_variant_get(v, f"$.{key}", "double")))
 
 
-def parse_postbacks(postbacks: DataFrame, prefix: str = SYNTHETIC_PREFIX) -> DataFrame:
+def parse_postbacks(postbacks: DataFrame, prefix: str = SYNTHETIC_PREFIX,
+                    keep: list[str] | None = None) -> DataFrame:
     """Postbacks with typed body fields and an ``is_object`` flag.
 
     Columns: ``id, created_at, is_object, uuid, transaction_id, offer_id,
     affiliate_id, click_id, amount, status, synthetic``. Rows whose body is
     empty, truncated or not a JSON object have ``is_object`` false and NULL
-    fields.
+    fields. Columns named in ``keep`` are carried through.
     """
+    keep = list(keep or [])
     v = F.col("__body")
-    parsed = postbacks.select("id", "created_at", F.try_parse_json("data").alias("__body"))
+    parsed = postbacks.select("id", "created_at", *keep, F.try_parse_json("data").alias("__body"))
     parsed = parsed.withColumn("__text", F.try_variant_get(v, "$.sum", "string"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     tx = _string(v, "transaction_id")
@@ -58,6 +60,7 @@ def parse_postbacks(postbacks: DataFrame, prefix: str = SYNTHETIC_PREFIX) -> Dat
         _amount(v, "sum").alias("amount"),
         _string(v, "status").alias("status"),
         F.coalesce(tx.startswith(prefix), F.lit(False)).alias("synthetic"),
+        *keep,
     )
 
 

@@ -4,7 +4,7 @@ tables (nulls, repeated rows, repeated keys, malformed ids)."""
 
 import pytest
 
-from offerlake.plans import assignment, pricing, ranking, reports, synthetic
+from offerlake.plans import assignment, cycle, groups, ingestion, pricing, ranking, reports, synthetic
 from tests.compare import check_against_sql
 
 QUERIES = [
@@ -49,6 +49,18 @@ QUERIES = [
     (reports, "publisher_summary"),
     (reports, "smart_offer_performance"),
     (reports, "synthetic_postback_audit"),
+    (cycle, "full_cycle"),
+    (cycle, "run_cycle_job"),
+    (groups, "nested_offer_groups"),
+    (ingestion, "import_offers_snapshot"),
+    (ingestion, "import_memberships_snapshot"),
+    (ingestion, "import_publisher_links_snapshot"),
+    (ingestion, "ingest_click_counts"),
+    (ingestion, "ingest_conversions"),
+    (ingestion, "ingest_click_log"),
+    (ingestion, "ingest_postbacks"),
+    (ingestion, "stream_conversion_ingest"),
+    (ingestion, "stream_postback_ingest"),
 ]
 
 
