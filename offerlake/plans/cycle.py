@@ -17,13 +17,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.plans.assignment import as_membership_rows, assign_memberships, find_new_memberships
-from offerlake.plans.assignment import system_publisher_links
+from offerlake import schemas
+from offerlake.plans.assignment import (as_membership_rows, assign_memberships,
+                                        find_new_memberships, system_publisher_links)
 from offerlake.plans.pricing import price_smart_offers, reprice_links, reprice_offers
 from offerlake.plans.ranking import apply_ranking, rank_offers
 from offerlake.plans.synthetic import write_synthetic_part
+from offerlake.session import ensure_checkpoint_dir, new_run_dir
 from offerlake.sources.store import TableStore, append, open_run_store, replace
-from offerlake.sources.tables import read_parquet, read_table, schema_of
+from offerlake.sources.tables import read_parquet, read_table, schema_of, stream_parquet, table_path
 
 
 def with_smart_prices(memberships: DataFrame, offers: DataFrame) -> DataFrame:
@@ -45,31 +47,41 @@ def cycle_memberships(offers: DataFrame, memberships: DataFrame, click_counts: D
     return with_smart_prices(ranked, repriced)
 
 
-def run_cycle(store: TableStore, as_of: dt.date | str | None = None) -> DataFrame:
-    """Run one cycle on the store's current version and publish the next one.
+def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
+              tables: dict[str, list[str]] | None = None,
+              publish_as: int | None = None) -> DataFrame:
+    """Run one cycle and publish every table's next state in one manifest.
 
-    Returns the published memberships with their smart offer's prices.
+    Inputs are the store's current version, or the explicit manifest
+    ``tables``; the result is published as ``publish_as`` (default: the
+    next version). Returns the published memberships with their smart
+    offer's prices.
     """
     spark = store.spark
-    version = store.current_version()
-    tables = store.locations(version)
-    offers = store.read("offers", version)
-    click_counts = store.read("click_counts", version)
-    conversions = store.read("conversions", version)
+    if tables is None:
+        version = store.current_version()
+        tables = store.locations(version)
+        publish_as = version + 1 if publish_as is None else publish_as
+
+    def read(name: str) -> DataFrame:
+        return read_parquet(spark, tables[name], schema_of(name))
+
+    offers, click_counts, conversions = read("offers"), read("click_counts"), read("conversions")
 
     # Assignment: append new memberships, then system links for all members.
-    memberships = store.read("memberships", version)
+    memberships = read("memberships")
     new_part = store.write_part(
         "memberships", as_membership_rows(find_new_memberships(offers, memberships)))
     assigned_parts = append(tables, "memberships", new_part)["memberships"]
     assigned = read_parquet(spark, assigned_parts, schema_of("memberships"))
-    links = store.read("publisher_links", version)
-    links_part = store.write_part("publisher_links", system_publisher_links(assigned, links))
+    links_part = store.write_part("publisher_links",
+                                  system_publisher_links(assigned, read("publisher_links")))
     linked_parts = append(tables, "publisher_links", links_part)["publisher_links"]
     linked = read_parquet(spark, linked_parts, schema_of("publisher_links"))
 
     # Synthetic conversions go to postbacks only.
-    postbacks_part = write_synthetic_part(store, version, as_of)
+    postbacks_part = write_synthetic_part(store, click_counts, conversions, read("click_log"),
+                                          read("postbacks"), as_of)
 
     # Pricing on the assigned memberships and linked links.
     prices_part = store.write_part("prices", price_smart_offers(offers, assigned))
@@ -82,13 +94,60 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None) -> DataFram
     ranking = spark.read.parquet(ranking_part)
     memberships_next = store.write_part("memberships", apply_ranking(assigned, ranking))
 
-    tables = append(tables, "postbacks", postbacks_part)
-    tables = replace(tables, "offers", offers_part)
-    tables = replace(tables, "publisher_links", links_next)
-    tables = replace(tables, "memberships", memberships_next)
-    store.publish(version + 1, tables)
-    return with_smart_prices(store.read("memberships", version + 1),
-                             store.read("offers", version + 1))
+    published = append(tables, "postbacks", postbacks_part)
+    published = replace(published, "offers", offers_part)
+    published = replace(published, "publisher_links", links_next)
+    published = replace(published, "memberships", memberships_next)
+    store.publish(publish_as, published)
+    return with_smart_prices(read_parquet(spark, [memberships_next], schema_of("memberships")),
+                             read_parquet(spark, [offers_part], schema_of("offers")))
+
+
+def start_refresh(store: TableStore, click_source: str, conversion_source: str,
+                  as_of: dt.date | str | None = None, available_now: bool = False,
+                  processing_time: str = "1 minute", max_files_per_trigger: int | None = None):
+    """Keep the store current: each micro-batch of new fact files is appended
+    to the fact tables and a full cycle runs on the result.
+
+    Batch ``n`` reads version ``n`` (left by batch ``n - 1``) and publishes
+    version ``n + 1``, with fact parts named by the batch id, so a batch
+    replayed after a crash rebuilds and republishes the same version instead
+    of applying pricing twice. The store must start at version 0 with the
+    fact tables it should extend.
+    """
+    spark = store.spark
+    clicks = stream_parquet(spark, click_source, schemas.CLICK_COUNTS, max_files_per_trigger)
+    convs = stream_parquet(spark, conversion_source, schemas.CONVERSIONS, max_files_per_trigger)
+    facts = (clicks.select(F.lit("click").alias("kind"), F.struct(*clicks.columns).alias("c"))
+             .unionByName(convs.select(F.lit("conversion").alias("kind"),
+                                       F.struct(*convs.columns).alias("v")),
+                          allowMissingColumns=True))
+
+    def cycle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            tables = store.locations(batch_id)
+            click_part = store.write_part(
+                "click_counts", batch.where(F.col("kind") == "click").select("c.*"),
+                part_id=f"batch-{batch_id}")
+            conv_part = store.write_part(
+                "conversions", batch.where(F.col("kind") == "conversion").select("v.*"),
+                part_id=f"batch-{batch_id}")
+            tables = append(append(tables, "click_counts", click_part), "conversions", conv_part)
+            run_cycle(store, as_of, tables=tables, publish_as=batch_id + 1)
+        finally:
+            batch.unpersist()
+
+    writer = (facts.writeStream.foreachBatch(cycle)
+              .option("checkpointLocation", f"{store.root}/_refresh_checkpoint"))
+    writer = (writer.trigger(availableNow=True) if available_now
+              else writer.trigger(processingTime=processing_time))
+    return writer.start()
+
+
+def current_memberships(store: TableStore) -> DataFrame:
+    """Published memberships with their smart offer's current prices."""
+    return with_smart_prices(store.read("memberships"), store.read("offers"))
 
 
 # -- entry points over a folder of tables ------------------------------------
@@ -106,6 +165,22 @@ def run_cycle_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     return run_cycle(open_run_store(spark, base_dir, "cycle"), as_of)
 
 
+def daemon_refresh_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Start from ``base_dir``'s relational tables and click log with empty fact
+    tables, stream the fact files in, and return the state after catching up."""
+    ensure_checkpoint_dir(spark)
+    store = TableStore(spark, new_run_dir(spark, "refresh"))
+    tables = {n: [table_path(base_dir, n)]
+              for n in ["offers", "memberships", "publisher_links", "click_log", "postbacks"]}
+    for name in ["click_counts", "conversions"]:
+        empty = spark.createDataFrame([], schema_of(name))
+        tables[name] = [store.write_part(name, empty, part_id="seed")]
+    store.publish(0, tables)
+    start_refresh(store, table_path(base_dir, "click_counts"), table_path(base_dir, "conversions"),
+                  as_of, available_now=True).awaitTermination()
+    return current_memberships(store)
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
 FULL_CYCLE_SQL = """
@@ -145,5 +220,6 @@ SELECT m.offer_id, m.smart_offer_id,
 FROM m1 m LEFT JOIN r ON r.offer_id = m.offer_id LEFT JOIN o2 ON o2.id = m.smart_offer_id
 """
 
-# One published cycle leaves the same memberships and prices as the pure form.
+# One published cycle leaves the same memberships and prices as the pure form,
+# and so does a refresh that takes all fact files in one batch.
 RUN_CYCLE_JOB_SQL = FULL_CYCLE_SQL

@@ -120,9 +120,10 @@ def stored_synthetic_ids(postbacks: DataFrame, prefix: str = SYNTHETIC_PREFIX) -
 
 # -- jobs that write -----------------------------------------------------------
 
-def write_synthetic_part(store: TableStore, version: int,
+def write_synthetic_part(store: TableStore, click_counts: DataFrame, conversions: DataFrame,
+                         click_log: DataFrame, postbacks: DataFrame,
                          as_of: dt.date | str | None = None) -> str:
-    """Write the new synthetic postbacks of ``version``'s facts as a store part.
+    """Write the new synthetic postbacks as a part of the store's postbacks.
 
     Records are checkpointed once so the uuids written and returned are the
     same values; ids continue above the highest stored id. Records whose
@@ -130,10 +131,7 @@ def write_synthetic_part(store: TableStore, version: int,
     failed or finished write add nothing twice. Nothing goes to conversions.
     """
     ensure_checkpoint_dir(store.spark)
-    postbacks = store.read("postbacks", version)
-    records = synthetic_records(store.read("click_counts", version),
-                                store.read("conversions", version),
-                                store.read("click_log", version), as_of)
+    records = synthetic_records(click_counts, conversions, click_log, as_of)
     new = records.join(stored_synthetic_ids(postbacks), "transaction_id", "left_anti").checkpoint()
     top = postbacks.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     body = REC.postback_body()
@@ -153,7 +151,10 @@ def written_records(spark: SparkSession, part: str) -> DataFrame:
 def run_fake(store: TableStore, as_of: dt.date | str | None = None) -> DataFrame:
     """Append this run's new synthetic postbacks to the store and publish."""
     version = store.current_version()
-    part = write_synthetic_part(store, version, as_of)
+    part = write_synthetic_part(store, store.read("click_counts", version),
+                                store.read("conversions", version),
+                                store.read("click_log", version),
+                                store.read("postbacks", version), as_of)
     store.publish(version + 1, append(store.locations(version), "postbacks", part))
     return written_records(store.spark, part)
 
