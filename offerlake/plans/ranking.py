@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from offerlake.functions import rules
 from offerlake.operators.changes import update_by_key
 from offerlake.settings import CATEGORIES, WAIT_CLICKS, WEIGHT_SCALE
+from offerlake.sources.store import TableStore, open_run_store, replace
 from offerlake.sources.tables import read_table
 
 
@@ -114,6 +115,31 @@ def members_without_clicks(memberships: DataFrame, click_counts: DataFrame,
                     agreed.alias("category")))
 
 
+# -- jobs that write -----------------------------------------------------------
+
+def run_ranking(store: TableStore) -> DataFrame:
+    """Rank member offers, write weights and categories onto every membership
+    row of a ranked offer, and store this run's category tallies beside them;
+    both are published in one manifest. Returns the ranking."""
+    spark = store.spark
+    version = store.current_version()
+    tables = store.locations(version)
+    memberships = store.read("memberships", version)
+    ranking_part = store.write_part("ranking", rank_offers(
+        memberships, store.read("click_counts", version), store.read("conversions", version)))
+    ranking = spark.read.parquet(ranking_part)
+    memberships_part = store.write_part("memberships", apply_ranking(memberships, ranking))
+    tallies_part = store.write_part("rank_tallies", tally_categories(ranking))
+    tables = replace(replace(tables, "memberships", memberships_part), "rank_tallies", tallies_part)
+    store.publish(version + 1, tables)
+    return ranking
+
+
+def run_tallies(store: TableStore) -> DataFrame:
+    """Category tallies stored by the latest ranking run."""
+    return store.spark.read.parquet(*store.locations()["rank_tallies"])
+
+
 # -- entry points over a folder of tables ------------------------------------
 
 def offer_click_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,6 +184,11 @@ def category_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changed_categories(memberships, offer_ranking(spark, base_dir))
 
 
+def rang_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run and publish ranking into a fresh store seeded from ``base_dir``."""
+    return run_ranking(open_run_store(spark, base_dir, "rank"))
+
+
 def unranked_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Member offers left untouched by ranking because they have no clicks."""
     return members_without_clicks(read_table(spark, base_dir, "memberships"),
@@ -216,6 +247,9 @@ FROM memberships m JOIN r ON m.offer_id = r.offer_id
 WHERE m.category IS DISTINCT FROM r.category
 """
 
+# The published ranking run reports the same rows as the ranking itself.
+RANG_JOB_SQL = OFFER_RANKING_SQL
+
 UNRANKED_MEMBERS_SQL = f"""
 WITH m AS (
   SELECT offer_id, COUNT(*) AS memberships,

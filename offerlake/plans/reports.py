@@ -246,6 +246,17 @@ def smart_offer_traffic(offers: DataFrame, memberships: DataFrame, click_counts:
                     "revenue_price", "payout_price"))
 
 
+def traffic_without_link(publisher_links: DataFrame, click_counts: DataFrame,
+                         conversions: DataFrame) -> DataFrame:
+    """Per (offer, publisher) with facts but no publisher_links row: the traffic
+    and revenue that no link accounts for."""
+    keys = ["offer_id", "publisher_id"]
+    facts = (_fact_rows(click_counts, conversions, keys).groupBy(*keys)
+             .agg(F.sum("clicks").alias("clicks"), F.sum("convs").alias("convs"),
+                  F.sum("revenue").alias("revenue")))
+    return facts.join(publisher_links.select(*keys), keys, "left_anti")
+
+
 def synthetic_audit(postbacks: DataFrame) -> DataFrame:
     """Stored synthetic records per (smart offer, publisher) pair."""
     parsed = parse_postbacks(postbacks)
@@ -348,6 +359,13 @@ def smart_offer_performance(spark: SparkSession, base_dir: str) -> DataFrame:
                                read_table(spark, base_dir, "conversions"))
 
 
+def unlinked_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks, conversions and revenue from publishers with no link to the offer."""
+    return traffic_without_link(read_table(spark, base_dir, "publisher_links"),
+                                read_table(spark, base_dir, "click_counts"),
+                                read_table(spark, base_dir, "conversions"))
+
+
 def synthetic_postback_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored synthetic records per pair."""
     return synthetic_audit(read_table(spark, base_dir, "postbacks"))
@@ -543,3 +561,15 @@ SELECT offer_id, affiliate_id, COUNT(*) AS records, COUNT(DISTINCT transaction_i
        MIN(created_at) AS first_at, MAX(created_at) AS last_at
 FROM p GROUP BY offer_id, affiliate_id
 """
+
+UNLINKED_TRAFFIC_SQL = """
+WITH f AS (SELECT offer_id, publisher_id, clicks, 0 AS convs, 0.0 AS revenue FROM click_counts
+           UNION ALL
+           SELECT offer_id, publisher_id, 0, 1, revenue FROM conversions)
+SELECT offer_id, publisher_id, CAST(SUM(clicks) AS BIGINT) AS clicks,
+       CAST(SUM(convs) AS BIGINT) AS convs, SUM(revenue) AS revenue
+FROM f
+WHERE NOT EXISTS (SELECT 1 FROM publisher_links l
+                  WHERE l.offer_id = f.offer_id AND l.publisher_id = f.publisher_id)
+GROUP BY offer_id, publisher_id
+"""

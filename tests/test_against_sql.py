@@ -4,7 +4,8 @@ tables (nulls, repeated rows, repeated keys, malformed ids)."""
 
 import pytest
 
-from offerlake.plans import assignment, cycle, groups, ingestion, pricing, ranking, reports, synthetic
+from offerlake.plans import (assignment, cycle, groups, incremental, ingestion, pricing, ranking,
+                             reports, synthetic)
 from tests.compare import check_against_sql
 
 QUERIES = [
@@ -49,6 +50,9 @@ QUERIES = [
     (reports, "publisher_summary"),
     (reports, "smart_offer_performance"),
     (reports, "synthetic_postback_audit"),
+    (reports, "unlinked_traffic"),
+    (ranking, "rang_job"),
+    (incremental, "merge_offer_totals"),
     (cycle, "full_cycle"),
     (cycle, "run_cycle_job"),
     (groups, "nested_offer_groups"),
