@@ -16,13 +16,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlake import schemas
 from offerlake.plans.assignment import (as_membership_rows, assign_memberships,
                                         find_new_memberships, system_publisher_links)
 from offerlake.plans.pricing import price_smart_offers, reprice_links, reprice_offers
-from offerlake.plans.ranking import apply_ranking, rank_offers
-from offerlake.plans.synthetic import write_synthetic_part
+from offerlake.plans.incremental import VALUES, fact_totals, merge_totals
+from offerlake.plans.ranking import apply_ranking, offer_stats_of, rank_from_stats, rank_offers
+from offerlake.plans.synthetic import pair_stats, stats_from_pair_totals, write_synthetic_part
 from offerlake.session import ensure_checkpoint_dir, new_run_dir
 from offerlake.sources.store import TableStore, append, open_run_store, replace
 from offerlake.sources.tables import read_parquet, read_table, schema_of, stream_parquet, table_path
@@ -49,13 +51,17 @@ def cycle_memberships(offers: DataFrame, memberships: DataFrame, click_counts: D
 
 def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
               tables: dict[str, list[str]] | None = None,
-              publish_as: int | None = None) -> DataFrame:
+              publish_as: int | None = None,
+              offer_stats: DataFrame | None = None,
+              smart_pair_stats: DataFrame | None = None) -> DataFrame:
     """Run one cycle and publish every table's next state in one manifest.
 
     Inputs are the store's current version, or the explicit manifest
     ``tables``; the result is published as ``publish_as`` (default: the
-    next version). Returns the published memberships with their smart
-    offer's prices.
+    next version). Ranking and synthetic conversions aggregate the fact
+    tables unless precomputed per-offer ``offer_stats`` and per-pair
+    ``smart_pair_stats`` are given (as kept by :func:`start_refresh`).
+    Returns the published memberships with their smart offer's prices.
     """
     spark = store.spark
     if tables is None:
@@ -66,7 +72,11 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
     def read(name: str) -> DataFrame:
         return read_parquet(spark, tables[name], schema_of(name))
 
-    offers, click_counts, conversions = read("offers"), read("click_counts"), read("conversions")
+    offers = read("offers")
+    if offer_stats is None or smart_pair_stats is None:
+        click_counts, conversions = read("click_counts"), read("conversions")
+        offer_stats = offer_stats_of(click_counts, conversions)
+        smart_pair_stats = pair_stats(click_counts, conversions)
 
     # Assignment: append new memberships, then system links for all members.
     memberships = read("memberships")
@@ -80,7 +90,7 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
     linked = read_parquet(spark, linked_parts, schema_of("publisher_links"))
 
     # Synthetic conversions go to postbacks only.
-    postbacks_part = write_synthetic_part(store, click_counts, conversions, read("click_log"),
+    postbacks_part = write_synthetic_part(store, smart_pair_stats, read("click_log"),
                                           read("postbacks"), as_of)
 
     # Pricing on the assigned memberships and linked links.
@@ -90,7 +100,7 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
     links_next = store.write_part("publisher_links", reprice_links(linked, prices))
 
     # Ranking on the assigned memberships.
-    ranking_part = store.write_part("ranking", rank_offers(assigned, click_counts, conversions))
+    ranking_part = store.write_part("ranking", rank_from_stats(assigned, offer_stats))
     ranking = spark.read.parquet(ranking_part)
     memberships_next = store.write_part("memberships", apply_ranking(assigned, ranking))
 
@@ -103,17 +113,37 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
                              read_parquet(spark, [offers_part], schema_of("offers")))
 
 
+FACT_KEYS = ["offer_id", "smart_offer_id", "publisher_id"]
+FACT_TOTALS = T.StructType([T.StructField(k, T.LongType()) for k in FACT_KEYS] + [
+    T.StructField("click_rows", T.LongType()), T.StructField("clicks", T.LongType()),
+    T.StructField("convs", T.LongType()), T.StructField("revenue", T.DoubleType())])
+
+
+def stats_from_fact_totals(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-offer stats (offers with click rows) and per-pair sums from the
+    running totals per (offer, smart offer, publisher)."""
+    per_offer = (totals.groupBy("offer_id").agg(*[F.sum(c).alias(c) for c in VALUES])
+                 .where(F.col("click_rows") > 0)
+                 .select("offer_id", "clicks", "convs", "revenue"))
+    per_pair = (totals.where(F.col("smart_offer_id") > 0)
+                .groupBy("smart_offer_id", "publisher_id")
+                .agg(F.sum("clicks").alias("clicks"), F.sum("convs").alias("convs")))
+    return per_offer, stats_from_pair_totals(per_pair)
+
+
 def start_refresh(store: TableStore, click_source: str, conversion_source: str,
                   as_of: dt.date | str | None = None, available_now: bool = False,
                   processing_time: str = "1 minute", max_files_per_trigger: int | None = None):
-    """Keep the store current: each micro-batch of new fact files is appended
-    to the fact tables and a full cycle runs on the result.
-
-    Batch ``n`` reads version ``n`` (left by batch ``n - 1``) and publishes
-    version ``n + 1``, with fact parts named by the batch id, so a batch
-    replayed after a crash rebuilds and republishes the same version instead
-    of applying pricing twice. The store must start at version 0 with the
-    fact tables it should extend.
+    """Keep the store current as fact files arrive, one cycle per micro-batch.
+
+    A batch's new fact rows are appended to the fact tables and folded into
+    the stored running totals per (offer, smart offer, publisher); ranking and
+    synthetic conversions read those totals, so a batch costs the size of the
+    batch and of the key set, not of all history. Batch ``n`` reads version
+    ``n`` and publishes version ``n + 1`` with parts named by the batch id, so
+    a batch replayed after a crash rebuilds the same version instead of
+    counting its rows or applying pricing twice. The store must start at
+    version 0 holding the fact tables and their ``fact_totals``.
     """
     spark = store.spark
     clicks = stream_parquet(spark, click_source, schemas.CLICK_COUNTS, max_files_per_trigger)
@@ -127,14 +157,21 @@ def start_refresh(store: TableStore, click_source: str, conversion_source: str,
         batch = batch.persist()
         try:
             tables = store.locations(batch_id)
-            click_part = store.write_part(
-                "click_counts", batch.where(F.col("kind") == "click").select("c.*"),
-                part_id=f"batch-{batch_id}")
-            conv_part = store.write_part(
-                "conversions", batch.where(F.col("kind") == "conversion").select("v.*"),
-                part_id=f"batch-{batch_id}")
-            tables = append(append(tables, "click_counts", click_part), "conversions", conv_part)
-            run_cycle(store, as_of, tables=tables, publish_as=batch_id + 1)
+            new_clicks = batch.where(F.col("kind") == "click").select("c.*")
+            new_convs = batch.where(F.col("kind") == "conversion").select("v.*")
+            part = f"batch-{batch_id}"
+            tables = append(tables, "click_counts",
+                            store.write_part("click_counts", new_clicks, part_id=part))
+            tables = append(tables, "conversions",
+                            store.write_part("conversions", new_convs, part_id=part))
+            stored = read_parquet(spark, tables["fact_totals"], FACT_TOTALS)
+            totals = merge_totals(stored, fact_totals(new_clicks, new_convs, FACT_KEYS), FACT_KEYS)
+            totals_part = store.write_part("fact_totals", totals, part_id=part)
+            tables = replace(tables, "fact_totals", totals_part)
+            per_offer, per_pair = stats_from_fact_totals(
+                read_parquet(spark, [totals_part], FACT_TOTALS))
+            run_cycle(store, as_of, tables=tables, publish_as=batch_id + 1,
+                      offer_stats=per_offer, smart_pair_stats=per_pair)
         finally:
             batch.unpersist()
 
@@ -145,6 +182,21 @@ def start_refresh(store: TableStore, click_source: str, conversion_source: str,
     return writer.start()
 
 
+def seed_refresh_store(spark: SparkSession, base_dir: str, root: str) -> TableStore:
+    """A refresh store at version 0: ``base_dir``'s relational tables, click log
+    and postbacks, with empty fact tables and totals for the stream to fill."""
+    store = TableStore(spark, root)
+    tables = {n: [table_path(base_dir, n)]
+              for n in ["offers", "memberships", "publisher_links", "click_log", "postbacks"]}
+    for name in ["click_counts", "conversions"]:
+        tables[name] = [store.write_part(name, spark.createDataFrame([], schema_of(name)),
+                                         part_id="seed")]
+    tables["fact_totals"] = [store.write_part(
+        "fact_totals", spark.createDataFrame([], FACT_TOTALS), part_id="seed")]
+    store.publish(0, tables)
+    return store
+
+
 def current_memberships(store: TableStore) -> DataFrame:
     """Published memberships with their smart offer's current prices."""
     return with_smart_prices(store.read("memberships"), store.read("offers"))
@@ -169,13 +221,7 @@ def daemon_refresh_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFr
     """Start from ``base_dir``'s relational tables and click log with empty fact
     tables, stream the fact files in, and return the state after catching up."""
     ensure_checkpoint_dir(spark)
-    store = TableStore(spark, new_run_dir(spark, "refresh"))
-    tables = {n: [table_path(base_dir, n)]
-              for n in ["offers", "memberships", "publisher_links", "click_log", "postbacks"]}
-    for name in ["click_counts", "conversions"]:
-        empty = spark.createDataFrame([], schema_of(name))
-        tables[name] = [store.write_part(name, empty, part_id="seed")]
-    store.publish(0, tables)
+    store = seed_refresh_store(spark, base_dir, new_run_dir(spark, "refresh"))
     start_refresh(store, table_path(base_dir, "click_counts"), table_path(base_dir, "conversions"),
                   as_of, available_now=True).awaitTermination()
     return current_memberships(store)

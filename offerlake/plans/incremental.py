@@ -33,20 +33,29 @@ BATCHES = T.StructType([T.StructField("batch_id", T.StringType())])
 VALUES = ["click_rows", "clicks", "convs", "revenue"]
 
 
-def offer_totals(click_counts: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Per offer seen in either table: click rows, clicks, conversions, revenue."""
+def fact_totals(click_counts: DataFrame, conversions: DataFrame,
+                keys: list[str] | None = None) -> DataFrame:
+    """Per key seen in either table: click rows, clicks, conversions, revenue."""
+    keys = keys or ["offer_id"]
     zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    rows = (click_counts.select("offer_id", one.alias("click_rows"), "clicks",
+    rows = (click_counts.select(*keys, one.alias("click_rows"), "clicks",
                                 zero.alias("convs"), F.lit(0.0).alias("revenue"))
-            .unionByName(conversions.select("offer_id", zero.alias("click_rows"),
+            .unionByName(conversions.select(*keys, zero.alias("click_rows"),
                                             zero.alias("clicks"), one.alias("convs"), "revenue")))
-    return rows.groupBy("offer_id").agg(*[F.sum(c).alias(c) for c in VALUES])
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in VALUES])
+
+
+def offer_totals(click_counts: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Per offer seen in either table: click rows, clicks, conversions, revenue."""
+    return fact_totals(click_counts, conversions, ["offer_id"])
 
 
-def merge_totals(stored: DataFrame, batch_totals: DataFrame) -> DataFrame:
-    """Stored totals with a batch's per-offer totals added in."""
-    return (stored.select("offer_id", *VALUES).unionByName(batch_totals.select("offer_id", *VALUES))
-            .groupBy("offer_id").agg(*[F.sum(c).alias(c) for c in VALUES]))
+def merge_totals(stored: DataFrame, batch_totals: DataFrame,
+                 keys: list[str] | None = None) -> DataFrame:
+    """Stored totals with a batch's totals added in, per key."""
+    keys = keys or ["offer_id"]
+    return (stored.select(*keys, *VALUES).unionByName(batch_totals.select(*keys, *VALUES))
+            .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in VALUES]))
 
 
 def create_totals_store(spark: SparkSession, root: str, click_counts: DataFrame,

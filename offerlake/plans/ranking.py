@@ -62,12 +62,18 @@ def score_offers(stats: DataFrame, weight_scale: int = WEIGHT_SCALE,
     )
 
 
+def rank_from_stats(memberships: DataFrame, stats: DataFrame,
+                    weight_scale: int = WEIGHT_SCALE, wait_clicks: int = WAIT_CLICKS) -> DataFrame:
+    """Rank the member offers among per-offer ``stats`` (offers with click rows)."""
+    members = stats.join(memberships.select("offer_id"), "offer_id", "left_semi")
+    return score_offers(members, weight_scale, wait_clicks)
+
+
 def rank_offers(memberships: DataFrame, click_counts: DataFrame, conversions: DataFrame,
                 weight_scale: int = WEIGHT_SCALE, wait_clicks: int = WAIT_CLICKS) -> DataFrame:
     """One row per member offer with click rows: stats, weight and category."""
-    stats = offer_stats_of(click_counts, conversions)
-    members = stats.join(memberships.select("offer_id"), "offer_id", "left_semi")
-    return score_offers(members, weight_scale, wait_clicks)
+    return rank_from_stats(memberships, offer_stats_of(click_counts, conversions),
+                           weight_scale, wait_clicks)
 
 
 def tally_categories(ranking: DataFrame) -> DataFrame:

@@ -104,11 +104,24 @@ def encode_postbacks(records: DataFrame) -> DataFrame:
     return records.select(body.alias("data"), body.alias("raw"))
 
 
+def stats_from_pair_totals(pair_totals: DataFrame, cap: int = CONVERSION_CAP,
+                           interval: int = CLICK_INTERVAL) -> DataFrame:
+    """Pair statistics from stored per-pair ``clicks`` and ``convs`` totals."""
+    return (pair_totals.where((F.col("smart_offer_id") > 0) & (F.col("clicks") > interval))
+            .select(*PAIR, "clicks", "convs")
+            .withColumn("due", rules.is_due("clicks", "convs", cap, interval)))
+
+
+def records_for(stats: DataFrame, click_log: DataFrame,
+                as_of: dt.date | str | None = None) -> DataFrame:
+    """Records for the due pairs of ``stats`` with a usable click on ``as_of``."""
+    return shape_records(pick_clicks(due_pairs_of(stats), click_log, as_of))
+
+
 def synthetic_records(click_counts: DataFrame, conversions: DataFrame, click_log: DataFrame,
                       as_of: dt.date | str | None = None) -> DataFrame:
     """Records for every due pair with a usable click on ``as_of``."""
-    due = due_pairs_of(pair_stats(click_counts, conversions))
-    return shape_records(pick_clicks(due, click_log, as_of))
+    return records_for(pair_stats(click_counts, conversions), click_log, as_of)
 
 
 def stored_synthetic_ids(postbacks: DataFrame, prefix: str = SYNTHETIC_PREFIX) -> DataFrame:
@@ -120,10 +133,10 @@ def stored_synthetic_ids(postbacks: DataFrame, prefix: str = SYNTHETIC_PREFIX) -
 
 # -- jobs that write -----------------------------------------------------------
 
-def write_synthetic_part(store: TableStore, click_counts: DataFrame, conversions: DataFrame,
-                         click_log: DataFrame, postbacks: DataFrame,
-                         as_of: dt.date | str | None = None) -> str:
-    """Write the new synthetic postbacks as a part of the store's postbacks.
+def write_synthetic_part(store: TableStore, stats: DataFrame, click_log: DataFrame,
+                         postbacks: DataFrame, as_of: dt.date | str | None = None) -> str:
+    """Write the new synthetic postbacks for the due pairs of ``stats``
+    (pair statistics with a ``due`` flag) as a part of the store's postbacks.
 
     Records are checkpointed once so the uuids written and returned are the
     same values; ids continue above the highest stored id. Records whose
@@ -131,7 +144,7 @@ def write_synthetic_part(store: TableStore, click_counts: DataFrame, conversions
     failed or finished write add nothing twice. Nothing goes to conversions.
     """
     ensure_checkpoint_dir(store.spark)
-    records = synthetic_records(click_counts, conversions, click_log, as_of)
+    records = records_for(stats, click_log, as_of)
     new = records.join(stored_synthetic_ids(postbacks), "transaction_id", "left_anti").checkpoint()
     top = postbacks.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     body = REC.postback_body()
@@ -151,9 +164,8 @@ def written_records(spark: SparkSession, part: str) -> DataFrame:
 def run_fake(store: TableStore, as_of: dt.date | str | None = None) -> DataFrame:
     """Append this run's new synthetic postbacks to the store and publish."""
     version = store.current_version()
-    part = write_synthetic_part(store, store.read("click_counts", version),
-                                store.read("conversions", version),
-                                store.read("click_log", version),
+    stats = pair_stats(store.read("click_counts", version), store.read("conversions", version))
+    part = write_synthetic_part(store, stats, store.read("click_log", version),
                                 store.read("postbacks", version), as_of)
     store.publish(version + 1, append(store.locations(version), "postbacks", part))
     return written_records(store.spark, part)

@@ -87,3 +87,44 @@ def test_hourly_clicks_late_files(spark, split_facts):
     got = spark.read.parquet(f"{out}/hourly").select("stat_hour", "smart_offer_id", "clicks",
                                                      "publishers")
     assert_same_rows(got.collect(), duck(base).execute(J.STREAM_HOURLY_CLICKS_SQL).fetchall())
+
+
+def test_refresh_cycles_across_restart(spark, split_facts):
+    from pyspark.sql import functions as F
+
+    from offerlake.plans import assignment, cycle, pricing
+
+    base, scratch = split_facts
+    folder = _stage(scratch, "refresh", {"click_counts": [0], "conversions": [0]})
+    store = cycle.seed_refresh_store(spark, base, f"{scratch}/refresh-store")
+    cycle.start_refresh(store, *_sources(folder), available_now=True,
+                        max_files_per_trigger=1).awaitTermination()
+    _stage(scratch, "refresh", {"click_counts": [1, 2, 3], "conversions": [1, 2]})
+    cycle.start_refresh(store, *_sources(folder), available_now=True,
+                        max_files_per_trigger=2).awaitTermination()
+    batches = store.current_version()
+    assert batches >= 3
+
+    totals = store.read("fact_totals", schema=cycle.FACT_TOTALS)
+    assert_same_rows(totals.collect(), duck(base).execute(J.STREAM_OFFER_TOTALS_SQL).fetchall())
+    ref = duck(base).execute(
+        f"SELECT offer_id, smart_offer_id, weight, category FROM ({cycle.FULL_CYCLE_SQL}) c").fetchall()
+    assert_same_rows(store.read("memberships").collect(), ref)
+
+    offers = read_table(spark, base, "offers")
+    assigned = assignment.assign_memberships(offers, read_table(spark, base, "memberships"))
+    expected = pricing.iterate_prices(offers, assigned, steps=batches).where("members > 0")
+    published = (store.read("offers").select(F.col("id").alias("smart_offer_id"), "revenue",
+                                             "default_payout")
+                 .join(expected.select("smart_offer_id"), "smart_offer_id", "left_semi"))
+    assert_same_rows(published.collect(),
+                     expected.select("smart_offer_id", "revenue", "default_payout").collect())
+
+    # Records the refresh added: unique, and none repeats one stored before.
+    seed = read_table(spark, base, "postbacks")
+    added = store.read("postbacks").join(seed.select("id"), "id", "left_anti")
+    tx = F.get_json_object("data", "$.transaction_id").alias("t")
+    added_tx = [r.t for r in added.select(tx).collect()]
+    seed_tx = {r.t for r in seed.select(tx).collect()}
+    assert added_tx and len(added_tx) == len(set(added_tx))
+    assert all(t.startswith("FK_") for t in added_tx) and not (set(added_tx) & seed_tx)
