@@ -80,21 +80,25 @@ def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 
 def run_ingest(stream: DataFrame, problem: Column, shape: Callable[[DataFrame], DataFrame],
-               day: Column, store_dir: str, checkpoint_dir: str, available_now: bool = True,
-               processing_time: str = "1 minute"):
+               day: Column | None, store_dir: str, checkpoint_dir: str, available_now: bool = True,
+               processing_time: str = "1 minute", day_column: str = "day"):
     """Split a stream into accepted and quarantined rows, batch by batch.
 
-    ``shape`` turns accepted rows into the stored form; ``day`` names the
-    date partition of a row. Returns the started query.
+    ``shape`` turns accepted rows into the stored form; accepted rows are
+    partitioned by ``day_column``, computed as ``day`` unless ``day`` is None
+    (then the column already exists). Returns the started query.
     """
     accepted_dir, rejected_dir = f"{store_dir}/accepted", f"{store_dir}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("reason", problem).withColumn("day", day).persist()
+        flagged = batch.withColumn("reason", problem)
+        if day is not None:
+            flagged = flagged.withColumn(day_column, day)
+        flagged = flagged.persist()
         try:
             good = shape(flagged.where(F.col("reason").isNull())).withColumn(BATCH, F.lit(batch_id))
             bad = flagged.where(F.col("reason").isNotNull()).withColumn(BATCH, F.lit(batch_id))
-            _write_batch(good, accepted_dir, ["day", BATCH])
+            _write_batch(good, accepted_dir, [day_column, BATCH])
             _write_batch(bad, rejected_dir, [BATCH])
         finally:
             flagged.unpersist()
@@ -133,14 +137,18 @@ def ingest_conversion_files(spark: SparkSession, source: str, store_dir: str, ch
 
 def ingest_click_log_files(spark: SparkSession, source: str, store_dir: str, checkpoint_dir: str,
                            available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Load individual clicks with canonical ids, partitioned by click date."""
+    """Load individual clicks with canonical ids, partitioned by ``click_date``.
+
+    The accepted folder reads as the ``click_log`` table itself, and a filter
+    on ``click_date`` prunes whole partitions.
+    """
     stream = stream_parquet(spark, source, schemas.CLICK_LOG, max_files_per_trigger)
 
     def shape(df: DataFrame) -> DataFrame:
         return df.drop("reason").withColumn("id", C.canonical_click_id("id"))
 
-    return run_ingest(stream, click_log_problem(), shape, F.col("click_date"), store_dir,
-                      checkpoint_dir, available_now)
+    return run_ingest(stream, click_log_problem(), shape, None, store_dir,
+                      checkpoint_dir, available_now, day_column="click_date")
 
 
 def ingest_postback_files(spark: SparkSession, source: str, store_dir: str, checkpoint_dir: str,
