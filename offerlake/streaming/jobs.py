@@ -55,11 +55,13 @@ def _run(spark: SparkSession, name: str) -> str:
 
 def start_offer_totals(spark: SparkSession, click_source: str, conversion_source: str,
                        out_dir: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int = 100) -> StreamingQuery:
     facts = TOT.fact_stream(spark, click_source, conversion_source, OFFER_KEYS,
                             max_files_per_trigger)
     return TOT.start_totals(TOT.running_totals(facts, OFFER_KEYS), f"{out_dir}/totals",
-                            f"{out_dir}/checkpoint", available_now)
+                            f"{out_dir}/checkpoint", available_now, compact_every=compact_every,
+                            keys=OFFER_KEYS)
 
 
 def offer_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def start_pair_totals(spark: SparkSession, click_source: str, conversion_source:
     facts = TOT.fact_stream(spark, click_source, conversion_source, PAIR,
                             max_files_per_trigger, smart_only=True)
     return TOT.start_totals(TOT.running_totals(facts, PAIR), f"{out_dir}/totals",
-                            f"{out_dir}/checkpoint", available_now)
+                            f"{out_dir}/checkpoint", available_now, keys=PAIR)
 
 
 def pair_stats_table(spark: SparkSession, out_dir: str,
@@ -122,7 +124,8 @@ def start_offer_ranking(spark: SparkSession, click_source: str, conversion_sourc
         TOT.append_changes(ranked, batch_id, f"{out_dir}/memberships")
 
     return TOT.start_totals(TOT.running_totals(facts, ["offer_id"]), f"{out_dir}/totals",
-                            f"{out_dir}/checkpoint", available_now, after_batch=rerank)
+                            f"{out_dir}/checkpoint", available_now, after_batch=rerank,
+                            keys=["offer_id"])
 
 
 def ranked_memberships_table(spark: SparkSession, out_dir: str) -> DataFrame:

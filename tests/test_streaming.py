@@ -44,12 +44,23 @@ def test_offer_totals_across_restart(spark, split_facts):
     base, scratch = split_facts
     folder = _stage(scratch, "totals", {"click_counts": [0, 1], "conversions": [0]})
     out = f"{scratch}/totals-out"
-    J.start_offer_totals(spark, *_sources(folder), out, max_files_per_trigger=1).awaitTermination()
+    # Compacting every two batches exercises reads from a base plus later batches.
+    J.start_offer_totals(spark, *_sources(folder), out, max_files_per_trigger=1,
+                         compact_every=2).awaitTermination()
     _stage(scratch, "totals", {"click_counts": [2, 3], "conversions": [1, 2]})
-    J.start_offer_totals(spark, *_sources(folder), out, max_files_per_trigger=1).awaitTermination()
+    J.start_offer_totals(spark, *_sources(folder), out, max_files_per_trigger=1,
+                         compact_every=2).awaitTermination()
     ref = duck(base).execute(J.STREAM_OFFER_TOTALS_SQL).fetchall()
     assert_same_rows(J.offer_totals_table(spark, out).collect(), ref)
 
+    # Compacting the last batch twice, as a replay would, changes nothing.
+    from offerlake.streaming import totals as TOT
+
+    last = spark.read.parquet(f"{out}/totals").selectExpr("max(batch_id)").first()[0]
+    TOT.compact_log(spark, f"{out}/totals", J.OFFER_KEYS, upto=last)
+    TOT.compact_log(spark, f"{out}/totals", J.OFFER_KEYS, upto=last)
+    assert_same_rows(J.offer_totals_table(spark, out).collect(), ref)
+
 
 def test_ranking_with_conversions_before_clicks(spark, split_facts):
     base, scratch = split_facts
