@@ -54,11 +54,9 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType,
 
 
 def ranking_from_databases(spark: SparkSession, relational_url: str, events_url: str,
+                           memberships_table: str, clicks_table: str, conversions_table: str,
                            relational_props: dict[str, str] | None = None,
                            events_props: dict[str, str] | None = None,
-                           memberships_table: str = "smartoffer",
-                           clicks_table: str = "clicks_local_fast",
-                           conversions_table: str = "conversions_local",
                            num_partitions: int = 64) -> DataFrame:
     """Rank member offers reading memberships from the relational store and
     both fact tables from the event database, in parallel offer-id ranges."""
