@@ -269,3 +269,4 @@ FROM m1 m LEFT JOIN r ON r.offer_id = m.offer_id LEFT JOIN o2 ON o2.id = m.smart
 # One published cycle leaves the same memberships and prices as the pure form,
 # and so does a refresh that takes all fact files in one batch.
 RUN_CYCLE_JOB_SQL = FULL_CYCLE_SQL
+DAEMON_REFRESH_JOB_SQL = FULL_CYCLE_SQL

@@ -126,8 +126,10 @@ def synthetic_records(click_counts: DataFrame, conversions: DataFrame, click_log
 
 def stored_synthetic_ids(postbacks: DataFrame, prefix: str = SYNTHETIC_PREFIX) -> DataFrame:
     """Transaction ids of synthetic records already in the postback store."""
+    # A body without the prefix anywhere cannot hold a marked id: skip parsing it.
     tx = F.get_json_object("data", "$.transaction_id")
-    return (postbacks.select(tx.alias("transaction_id"))
+    return (postbacks.where(F.col("data").contains(prefix))
+            .select(tx.alias("transaction_id"))
             .where(F.col("transaction_id").startswith(prefix)).distinct())
 
 
