@@ -139,3 +139,23 @@ def test_refresh_cycles_across_restart(spark, split_facts):
     seed_tx = {r.t for r in seed.select(tx).collect()}
     assert added_tx and len(added_tx) == len(set(added_tx))
     assert all(t.startswith("FK_") for t in added_tx) and not (set(added_tx) & seed_tx)
+
+
+def test_streamed_synthetic_conversions_match_batch(spark, data_root):
+    import json
+    import re
+
+    base = f"{data_root}/sf0.01"
+    streamed = J.stream_synthetic_conversions(spark, base).collect()
+    batch = synthetic.synthetic_conversions(spark, base).collect()
+    drop_uuid = [(r.transaction_id, r.offer_id, r.affiliate_id) for r in batch]
+    assert_same_rows([(r.transaction_id, r.offer_id, r.affiliate_id) for r in streamed], drop_uuid)
+    v4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
+    assert all(v4.match(r.uuid) for r in streamed)
+    assert len({r.uuid for r in streamed}) == len(streamed)
+    for r in streamed:
+        body = json.loads(r.data)
+        assert list(body) == ["uuid", "transaction_id", "offer_id", "affiliate_id"]
+        assert (body["uuid"], body["transaction_id"], body["offer_id"], body["affiliate_id"]) == \
+            (r.uuid, r.transaction_id, r.offer_id, r.affiliate_id)
+        assert r.raw == r.data and " " not in r.data
