@@ -143,12 +143,12 @@ def unassigned_active_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assign_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run assignment into a fresh store seeded from ``base_dir``."""
+    """Assign offers and link members in a fresh store seeded from ``base_dir``; returns the new membership pairs."""
     return run_assignment(open_run_store(spark, base_dir, "assign"))
 
 
 def link_system_publisher_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the system-publisher link step into a fresh store."""
+    """Append missing system-publisher links in a fresh store; returns the links added."""
     return run_system_links(open_run_store(spark, base_dir, "links"))
 
 

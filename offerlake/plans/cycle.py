@@ -213,7 +213,7 @@ def full_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_cycle_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Run and publish one cycle into a fresh store seeded from ``base_dir``."""
+    """Run and publish one full cycle in a fresh store; returns memberships with new prices."""
     return run_cycle(open_run_store(spark, base_dir, "cycle"), as_of)
 
 

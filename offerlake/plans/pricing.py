@@ -225,7 +225,7 @@ def payout_after_cycles(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
 
 
 def payout_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run pricing into a fresh store seeded from ``base_dir``."""
+    """Reprice smart offers and their links in a fresh store; returns this run's prices."""
     return run_pricing(open_run_store(spark, base_dir, "payout"))
 
 

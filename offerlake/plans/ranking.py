@@ -191,7 +191,7 @@ def category_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rang_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run and publish ranking into a fresh store seeded from ``base_dir``."""
+    """Rank members and store weights, categories and tallies in a fresh store; returns the ranking."""
     return run_ranking(open_run_store(spark, base_dir, "rank"))
 
 

@@ -223,7 +223,7 @@ def synthetic_postbacks(spark: SparkSession, base_dir: str, as_of=None) -> DataF
 
 
 def fake_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Run the synthetic-conversion job into a fresh store."""
+    """Append new synthetic postbacks in a fresh store; returns the records written."""
     return run_fake(open_run_store(spark, base_dir, "fake"), as_of)
 
 
