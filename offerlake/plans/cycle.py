@@ -218,8 +218,10 @@ def run_cycle_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
 
 
 def daemon_refresh_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Start from ``base_dir``'s relational tables and click log with empty fact
-    tables, stream the fact files in, and return the state after catching up."""
+    """Stream the fact files into a fresh refresh store, one cycle per batch; returns memberships with prices.
+
+    The store starts from ``base_dir``'s relational tables and click log with
+    empty fact tables; the call returns once every fact file present is in."""
     ensure_checkpoint_dir(spark)
     store = seed_refresh_store(spark, base_dir, new_run_dir(spark, "refresh"))
     start_refresh(store, table_path(base_dir, "click_counts"), table_path(base_dir, "conversions"),
