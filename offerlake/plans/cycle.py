@@ -26,7 +26,7 @@ from offerlake.plans.incremental import VALUES, fact_totals, merge_totals
 from offerlake.plans.ranking import apply_ranking, offer_stats_of, rank_from_stats, rank_offers
 from offerlake.plans.synthetic import pair_stats, stats_from_pair_totals, write_synthetic_part
 from offerlake.session import ensure_checkpoint_dir, new_run_dir
-from offerlake.sources.store import TableStore, append, open_run_store, replace
+from offerlake.sources.store import TableStore, append, compact_tail, open_run_store, replace
 from offerlake.sources.tables import read_parquet, read_table, schema_of, stream_parquet, table_path
 
 
@@ -104,7 +104,8 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
     ranking = spark.read.parquet(ranking_part)
     memberships_next = store.write_part("memberships", apply_ranking(assigned, ranking))
 
-    published = append(tables, "postbacks", postbacks_part)
+    published = compact_tail(store, append(tables, "postbacks", postbacks_part), "postbacks",
+                             part_id=f"v{publish_as}")
     published = replace(published, "offers", offers_part)
     published = replace(published, "publisher_links", links_next)
     published = replace(published, "memberships", memberships_next)
@@ -133,7 +134,8 @@ def stats_from_fact_totals(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def start_refresh(store: TableStore, click_source: str, conversion_source: str,
                   as_of: dt.date | str | None = None, available_now: bool = False,
-                  processing_time: str = "1 minute", max_files_per_trigger: int | None = None):
+                  processing_time: str = "1 minute", max_files_per_trigger: int | None = None,
+                  compact_threshold: int = 100):
     """Keep the store current as fact files arrive, one cycle per micro-batch.
 
     A batch's new fact rows are appended to the fact tables and folded into
@@ -142,8 +144,9 @@ def start_refresh(store: TableStore, click_source: str, conversion_source: str,
     batch and of the key set, not of all history. Batch ``n`` reads version
     ``n`` and publishes version ``n + 1`` with parts named by the batch id, so
     a batch replayed after a crash rebuilds the same version instead of
-    counting its rows or applying pricing twice. The store must start at
-    version 0 holding the fact tables and their ``fact_totals``.
+    counting its rows or applying pricing twice. Once ``compact_threshold``
+    batch parts pile up in a fact table they are merged into one. The store
+    must start at version 0 holding the fact tables and their ``fact_totals``.
     """
     spark = store.spark
     clicks = stream_parquet(spark, click_source, schemas.CLICK_COUNTS, max_files_per_trigger)
@@ -164,6 +167,8 @@ def start_refresh(store: TableStore, click_source: str, conversion_source: str,
                             store.write_part("click_counts", new_clicks, part_id=part))
             tables = append(tables, "conversions",
                             store.write_part("conversions", new_convs, part_id=part))
+            for name in ("click_counts", "conversions"):
+                tables = compact_tail(store, tables, name, compact_threshold, part_id=part)
             stored = read_parquet(spark, tables["fact_totals"], FACT_TOTALS)
             totals = merge_totals(stored, fact_totals(new_clicks, new_convs, FACT_KEYS), FACT_KEYS)
             totals_part = store.write_part("fact_totals", totals, part_id=part)

@@ -121,6 +121,30 @@ def append(tables: dict[str, list[str]], name: str, location: str) -> dict[str,
     return out
 
 
+MERGED = "merged-"
+
+
+def compact_tail(store: TableStore, tables: dict[str, list[str]], name: str,
+                 threshold: int = 100, part_id: str | None = None) -> dict[str, list[str]]:
+    """Merge the small parts appended since the last merge once there are
+    ``threshold`` of them, so an append-only table keeps a short part list.
+
+    The first part (the table's base) and earlier merged parts stay as they
+    are; the merged part replaces the small ones in the returned manifest
+    entry, which the caller publishes with the rest of its changes.
+    """
+    parts = tables.get(name, [])
+    small = [p for p in parts[1:] if f"/part={MERGED}" not in p]
+    if len(small) < threshold:
+        return tables
+    merged = store.write_part(name, read_parquet(store.spark, small, schema_of(name)),
+                              part_id=MERGED + (part_id or store.new_part_id()))
+    kept = [p for p in parts if p not in set(small)]
+    out = dict(tables)
+    out[name] = kept + [merged]
+    return out
+
+
 def open_run_store(spark: SparkSession, base_dir: str, name: str) -> TableStore:
     """A fresh store under the shared folder whose version 0 is ``base_dir``."""
     store = TableStore(spark, new_run_dir(spark, name))

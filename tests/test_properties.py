@@ -61,3 +61,20 @@ def test_repartitioning_changes_no_result(spark, small):
     shuffled = ranking.rank_offers(m.repartition(7), c.repartition(13, "publisher_id"),
                                    v.repartition(3)).collect()
     assert_same_rows(shuffled, plain)
+
+
+def test_tail_compaction_keeps_rows(spark, small):
+    from offerlake.sources.store import append, compact_tail
+
+    store = open_run_store(spark, small, "compaction")
+    tables = store.locations(0)
+    seed = store.read("conversions", 0)
+    for i in range(3):
+        part = store.write_part("conversions", seed.where(f"offer_id % 3 = {i}"), part_id=f"b{i}")
+        tables = append(tables, "conversions", part)
+    assert compact_tail(store, tables, "conversions", threshold=4) == tables
+    merged = compact_tail(store, tables, "conversions", threshold=3, part_id="x")
+    assert len(merged["conversions"]) == 2 and "part=merged-x" in merged["conversions"][1]
+    store.publish(1, merged)
+    expected = seed.unionByName(seed.where("offer_id % 3 in (0, 1, 2)"))
+    assert_same_rows(store.read("conversions", 1).collect(), expected.collect())

@@ -112,9 +112,11 @@ def test_refresh_cycles_across_restart(spark, split_facts):
                         max_files_per_trigger=1).awaitTermination()
     _stage(scratch, "refresh", {"click_counts": [1, 2, 3], "conversions": [1, 2]})
     cycle.start_refresh(store, *_sources(folder), available_now=True,
-                        max_files_per_trigger=2).awaitTermination()
+                        max_files_per_trigger=2, compact_threshold=2).awaitTermination()
     batches = store.current_version()
     assert batches >= 3
+    assert any("part=merged-" in p for p in store.locations()["click_counts"])
+    assert_same_rows(store.read("click_counts").collect(), read_table(spark, base, "click_counts").collect())
 
     totals = store.read("fact_totals", schema=cycle.FACT_TOTALS)
     assert_same_rows(totals.collect(), duck(base).execute(J.STREAM_OFFER_TOTALS_SQL).fetchall())
