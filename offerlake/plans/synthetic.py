@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from offerlake.functions import clicks as C
 from offerlake.functions import records as REC
 from offerlake.functions import rules
-from offerlake.session import ensure_checkpoint_dir
 from offerlake.settings import CLICK_INTERVAL, CONVERSION_CAP, SYNTHETIC_PREFIX
 from offerlake.sources.store import TableStore, append, open_run_store
 from offerlake.sources.tables import read_table
@@ -140,14 +139,15 @@ def write_synthetic_part(store: TableStore, stats: DataFrame, click_log: DataFra
     """Write the new synthetic postbacks for the due pairs of ``stats``
     (pair statistics with a ``due`` flag) as a part of the store's postbacks.
 
-    Records are checkpointed once so the uuids written and returned are the
-    same values; ids continue above the highest stored id. Records whose
-    transaction id is already stored are skipped, which makes a rerun after a
-    failed or finished write add nothing twice. Nothing goes to conversions.
+    Random uuids are drawn once, by the single job that writes the part; the
+    committed files are what callers read back, so a retried task cannot
+    leave two versions of a record. Ids continue above the highest stored id
+    (partition-prefixed, so unique). Records whose transaction id is already
+    stored are skipped, which makes a rerun after a failed or finished write
+    add nothing twice. Nothing goes to conversions.
     """
-    ensure_checkpoint_dir(store.spark)
     records = records_for(stats, click_log, as_of)
-    new = records.join(stored_synthetic_ids(postbacks), "transaction_id", "left_anti").checkpoint()
+    new = records.join(stored_synthetic_ids(postbacks), "transaction_id", "left_anti")
     top = postbacks.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     body = REC.postback_body()
     rows = new.select((top + F.monotonically_increasing_id() + F.lit(1)).alias("id"),

@@ -132,3 +132,19 @@ def test_eligibility_rule(spark):
     df = spark.createDataFrame([(c, v) for c, v, _ in cases], "clicks long, convs long")
     got = [r.due for r in df.select(is_due(F.col("clicks"), F.col("convs")).alias("due")).collect()]
     assert got == [d for _, _, d in cases]
+
+
+def test_job_flow_cases(spark):
+    from offerlake.plans.synthetic import records_for
+
+    # Made-up pair statistics and clicks: smart offer 1 with three publishers.
+    stats = spark.createDataFrame(
+        [(1, 1, 10001, 0, True), (1, 2, 10001, 0, True), (1, 3, 0, 2, False)],
+        "smart_offer_id long, publisher_id long, clicks long, convs long, due boolean")
+    clicks = spark.createDataFrame(
+        [("00000000-0000-4000-8000-0000000000B1", dt.datetime(2024, 1, 30, 8), DAY, 9, 1, 1),
+         ("{click_id}", dt.datetime(2024, 1, 30, 8), DAY, 9, 1, 2),
+         ("00000000-0000-4000-8000-0000000000B3", dt.datetime(2024, 1, 30, 8), DAY, 9, 1, 3)],
+        schemas.CLICK_LOG)
+    got = [(r.transaction_id, r.offer_id, r.affiliate_id) for r in records_for(stats, clicks, DAY).collect()]
+    assert got == [("FK_00000000-0000-4000-8000-0000000000b1", 1, 1)]
