@@ -4,8 +4,8 @@ Each vertex starts labelled with its own id. Every round takes the smallest
 label among a vertex and its neighbours (one join and one aggregate keyed by
 vertex), then jumps pointers: a vertex adopts the label of its label, which
 shortens long chains quickly. Rounds stop when no label changes; each round
-is checkpointed to the shared folder, so lineage stays one round long and a
-lost executor recomputes at most one round.
+is written to a run folder under the shared root and read back, so lineage
+stays one round long and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.session import ensure_checkpoint_dir
+from offerlake.session import materialize, new_run_dir
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -27,13 +27,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 200) -> DataFrame:
     """``vertex, component`` where ``component`` is the smallest vertex id of
     the vertex's connected component; only vertices with an edge appear."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    pairs = undirected(edges, src, dst).checkpoint()
+    run = new_run_dir(edges.sparkSession, "components")
+    pairs = materialize(undirected(edges, src, dst), f"{run}/pairs")
     both = (pairs.select(F.col("a").alias("v"), F.col("b").alias("n"))
             .unionByName(pairs.select(F.col("b").alias("v"), F.col("a").alias("n"))))
-    labels = (both.groupBy("v").agg(F.least(F.min("n"), F.col("v")).alias("label"))
-              .checkpoint())
-    for _ in range(max_rounds):
+    labels = materialize(both.groupBy("v").agg(F.least(F.min("n"), F.col("v")).alias("label")),
+                         f"{run}/round=0")
+    for round_no in range(1, max_rounds + 1):
         neighbour = (both.join(labels.withColumnRenamed("v", "n").withColumnRenamed("label", "nl"),
                                "n")
                      .groupBy("v").agg(F.min("nl").alias("nl")))
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         jumped = (step.join(step.select(F.col("v").alias("label"), F.col("label").alias("up")),
                             "label", "left")
                   .select("v", F.least("label", F.coalesce("up", "label")).alias("label")))
-        new = jumped.checkpoint()
+        new = materialize(jumped, f"{run}/round={round_no}")
         changed = (new.join(labels.withColumnRenamed("label", "old"), "v")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.changes import update_by_key
-from offerlake.session import ensure_checkpoint_dir
+from offerlake.session import materialize, new_run_dir
 from offerlake.settings import PAYOUT_MARKUP
 from offerlake.sources.store import TableStore, open_run_store, replace
 from offerlake.sources.tables import read_table
@@ -113,10 +113,10 @@ def iterate_prices(offers: DataFrame, memberships: DataFrame, steps: int = 5,
 
     Ordinary members never change, so their revenue is summed once; only
     edges whose member is itself a smart offer are re-joined each step,
-    against the previous step's smart-offer prices. Each step is
-    checkpointed to the shared folder to keep the plan short.
+    against the previous step's smart-offer prices. Each step is written to
+    a run folder under the shared root and read back, keeping plans short.
     """
-    ensure_checkpoint_dir(offers.sparkSession)
+    run = new_run_dir(offers.sparkSession, "price-steps")
     smart_ids = offers.where(F.col("is_smart")).select(F.col("id").alias("member_id"))
     rows = _member_rows(offers, memberships).select(
         "smart_offer_id", F.col("offer_id").alias("member_id"), "revenue")
@@ -133,11 +133,10 @@ def iterate_prices(offers: DataFrame, memberships: DataFrame, steps: int = 5,
             .join(fixed, "smart_offer_id", "left")
             .select("smart_offer_id", F.coalesce("members", F.lit(0)).alias("members"),
                     F.coalesce("fixed_total", F.lit(0.0)).alias("fixed_total"),
-                    "revenue", "default_payout")
-            .checkpoint())
-    edges = edges.checkpoint()
-    state = base
-    for _ in range(steps):
+                    "revenue", "default_payout"))
+    state = materialize(base, f"{run}/step=0")
+    edges = materialize(edges, f"{run}/edges")
+    for step in range(1, steps + 1):
         member_rev = state.select(F.col("smart_offer_id").alias("member_id"),
                                   F.col("revenue").alias("member_revenue"))
         nested = (edges.join(member_rev, "member_id")
@@ -151,8 +150,8 @@ def iterate_prices(offers: DataFrame, memberships: DataFrame, steps: int = 5,
                  .select("smart_offer_id", "members", "fixed_total",
                          F.when(priced, mean).otherwise(F.col("revenue")).alias("revenue"),
                          F.when(priced, mean * F.lit(markup))
-                         .otherwise(F.col("default_payout")).alias("default_payout"))
-                 .checkpoint())
+                         .otherwise(F.col("default_payout")).alias("default_payout")))
+        state = materialize(state, f"{run}/step={step}")
     return state.select("smart_offer_id", "members", "revenue", "default_payout")
 
 

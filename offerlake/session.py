@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,17 +80,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/offerlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by Python on the driver."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def materialize(df, folder: str):
+    """Write ``df`` to ``folder`` under the shared root and read it back.
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder or file exists, checked through Spark's reader."""
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
+    This cuts the lineage of iterative jobs with a single write (an eager
+    ``checkpoint`` computes the plan and then writes it), and a lost executor
+    only recomputes from the last written step.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
