@@ -121,6 +121,17 @@ def members_without_clicks(memberships: DataFrame, click_counts: DataFrame,
                     agreed.alias("category")))
 
 
+def categories_per_smart_offer(ranked_memberships: DataFrame) -> DataFrame:
+    """Distinct members per smart offer by category; ``unranked`` counts
+    members with no category."""
+    cat = F.col("category")
+    members = F.col("offer_id")
+    return (ranked_memberships.groupBy("smart_offer_id")
+            .agg(F.count_distinct(members).alias("members"),
+                 *[F.count_distinct(F.when(cat == c, members)).alias(c) for c in CATEGORIES],
+                 F.count_distinct(F.when(cat.isNull(), members)).alias("unranked")))
+
+
 # -- jobs that write -----------------------------------------------------------
 
 def run_ranking(store: TableStore) -> DataFrame:
@@ -184,6 +195,11 @@ def memberships_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
     return apply_ranking(memberships, offer_ranking(spark, base_dir))
 
 
+def smart_offer_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct member offers of each smart offer per ranking category."""
+    return categories_per_smart_offer(memberships_ranked(spark, base_dir))
+
+
 def category_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Member offers whose category ranking would change, for review."""
     memberships = read_table(spark, base_dir, "memberships")
@@ -268,3 +284,13 @@ SELECT m.offer_id, COALESCE(v.convs, 0) AS convs, COALESCE(v.revenue, 0.0) AS re
 FROM m LEFT JOIN v ON m.offer_id = v.offer_id
 WHERE m.offer_id NOT IN (SELECT offer_id FROM click_counts)
 """
+
+SMART_OFFER_CATEGORIES_SQL = f"""
+WITH m AS ({MEMBERSHIPS_RANKED_SQL})
+SELECT smart_offer_id, COUNT(DISTINCT offer_id) AS members,
+       COUNT(DISTINCT CASE WHEN category = 'good' THEN offer_id END) AS good,
+       COUNT(DISTINCT CASE WHEN category = 'wait' THEN offer_id END) AS wait,
+       COUNT(DISTINCT CASE WHEN category = 'new' THEN offer_id END) AS new,
+       COUNT(DISTINCT CASE WHEN category IS NULL THEN offer_id END) AS unranked
+FROM m GROUP BY smart_offer_id
+"""

@@ -52,6 +52,7 @@ QUERIES = [
     (reports, "synthetic_postback_audit"),
     (reports, "unlinked_traffic"),
     (ranking, "rang_job"),
+    (ranking, "smart_offer_categories"),
     (incremental, "merge_offer_totals"),
     (cycle, "full_cycle"),
     (cycle, "run_cycle_job"),
