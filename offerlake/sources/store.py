@@ -93,6 +93,18 @@ class TableStore:
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{MANIFESTS}/version={version}")
         return version
 
+    def expired_parts(self, keep_versions: int = 10) -> DataFrame:
+        """Part locations that only versions older than the newest
+        ``keep_versions`` reference: candidates for the storage platform's own
+        expiry (this library never deletes what earlier runs wrote). Locations
+        outside the store root, such as a seed folder, are never listed."""
+        manifests = self.spark.read.parquet(f"{self.root}/{MANIFESTS}")
+        newest = manifests.select(F.max("version")).scalar()
+        recent = manifests.where(F.col("version") > newest - keep_versions).select("location")
+        return (manifests.where(F.col("location").startswith(self.root))
+                .select("location").distinct()
+                .join(recent, "location", "left_anti"))
+
     def seed(self, base_dir: str, names: list[str], fresh: bool = False) -> int:
         """Publish version 0 pointing at ``base_dir``'s tables, if the store is empty.
 

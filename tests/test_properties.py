@@ -78,3 +78,15 @@ def test_tail_compaction_keeps_rows(spark, small):
     store.publish(1, merged)
     expected = seed.unionByName(seed.where("offer_id % 3 in (0, 1, 2)"))
     assert_same_rows(store.read("conversions", 1).collect(), expected.collect())
+
+
+def test_expired_parts_are_only_replaced_ones(spark, small):
+    store = open_run_store(spark, small, "expiry")
+    ranking.run_ranking(store)
+    first = store.locations()["memberships"]
+    ranking.run_ranking(store)
+    expired = {r.location for r in store.expired_parts(keep_versions=1).collect()}
+    assert set(first) <= expired
+    current = {p for parts in store.locations().values() for p in parts}
+    assert not (expired & current)
+    assert all(p.startswith(store.root) for p in expired)
