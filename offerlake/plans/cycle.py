@@ -64,9 +64,9 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
     Returns the published memberships with their smart offer's prices.
     """
     spark = store.spark
-    if tables is None:
+    if tables is None or publish_as is None:
         version = store.current_version()
-        tables = store.locations(version)
+        tables = store.locations(version) if tables is None else tables
         publish_as = version + 1 if publish_as is None else publish_as
 
     def read(name: str) -> DataFrame:
