@@ -8,7 +8,7 @@ the keyed update of memberships is a single left join on ``offer_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions import rules
@@ -142,11 +142,18 @@ def run_ranking(store: TableStore) -> DataFrame:
     version = store.current_version()
     tables = store.locations(version)
     memberships = store.read("memberships", version)
-    ranking_part = store.write_part("ranking", rank_offers(
-        memberships, store.read("click_counts", version), store.read("conversions", version)))
+    ranked = rank_offers(memberships, store.read("click_counts", version),
+                         store.read("conversions", version))
+    # The tallies are observed while the ranking is written: no extra pass.
+    tallies = Observation("rank_tallies")
+    observed = ranked.observe(tallies, *[F.count_if(F.col("category") == c).alias(c)
+                                         for c in CATEGORIES])
+    ranking_part = store.write_part("ranking", observed)
     ranking = spark.read.parquet(ranking_part)
     memberships_part = store.write_part("memberships", apply_ranking(memberships, ranking))
-    tallies_part = store.write_part("rank_tallies", tally_categories(ranking))
+    counts = tallies.get
+    tallies_part = store.write_part("rank_tallies", spark.createDataFrame(
+        [(c, int(counts[c])) for c in CATEGORIES], "category string, offers bigint"))
     tables = replace(replace(tables, "memberships", memberships_part), "rank_tallies", tallies_part)
     store.publish(version + 1, tables)
     return ranking

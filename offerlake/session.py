@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, ANSI arithmetic guarded by
 # try_divide in the jobs, and adaptive execution for runtime join choice,
-# partition coalescing and skew splitting.
+# partition coalescing and skew splitting. Shuffles start wide (set
+# ``shuffle_partitions`` to about shuffle bytes / 128 MB for the largest
+# stage) and adaptive execution coalesces them to ~128 MB partitions, so
+# tasks fit executor memory without spilling at any input size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
