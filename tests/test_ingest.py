@@ -20,6 +20,7 @@ def _click_rows(spark, rows):
 def test_click_counts_reruns_and_quarantine(spark):
     scratch = tempfile.mkdtemp(prefix="ingest-test-")
     source = f"{scratch}/incoming"
+    # Made-up click-count rows for the test: a repeat, a late zero row, and four broken rows.
     good = [(1, 0, 7, 5, T0), (1, 0, 7, 5, T0), (2, 3, 8, 0, T0 - dt.timedelta(days=9))]
     bad = [(0, 0, 7, 5, T0), (4, -1, 7, 5, T0), (5, 0, 7, -2, T0), (None, 0, 7, 1, T0)]
     _click_rows(spark, good[:2]).coalesce(1).write.parquet(f"{source}/a")
@@ -47,6 +48,7 @@ def test_click_counts_reruns_and_quarantine(spark):
 
 def test_click_log_ids_are_canonical(spark):
     scratch = tempfile.mkdtemp(prefix="ingest-test-")
+    # Made-up click ids for the test, some deliberately malformed.
     rows = [("ABCDEF01-2345-6789-ABCD-EF0123456789", T0, T0.date(), 1, 2, 3),
             ("abcdef0123456789abcdef0123456789", T0, T0.date(), 1, 2, 3),
             ("not-a-uuid", T0, T0.date(), 1, 2, 3),
@@ -83,6 +85,7 @@ def test_postbacks_parse_kinds(spark):
 
 def test_offer_snapshot_quarantines_repeated_ids_and_reruns_replace(spark):
     scratch = tempfile.mkdtemp(prefix="snapshot-test-")
+    # Made-up offers for the test: a repeated id, a NULL id and untrimmed statuses.
     rows = [(1, True, "active ", "US", "a", 1.0, 1.0, "x"), (2, False, "Active", None, "b", None, 2.0, "y"),
             (2, False, "paused", "DE", "b", 3.0, 2.0, "z"), (None, False, "active", "FR", "c", 1.0, 1.0, "w")]
     src = spark.createDataFrame(rows, "id long, is_smart boolean, status string, geo string, "
