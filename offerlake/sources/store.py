@@ -36,6 +36,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Published manifests do not change except through ``publish``, which
+        # refreshes this cache, so each version is read at most once here.
+        self._manifests: dict[int, dict[str, list[str]]] = {}
 
     # -- reading -----------------------------------------------------------
     def current_version(self) -> int | None:
@@ -52,12 +55,14 @@ class TableStore:
             version = self.current_version()
         if version is None:
             return {}
-        rows = (self.spark.read.parquet(f"{self.root}/{MANIFESTS}/version={version}")
-                .orderBy("position").collect())
-        out: dict[str, list[str]] = {}
-        for r in rows:
-            out.setdefault(r["table"], []).append(r["location"])
-        return out
+        if version not in self._manifests:
+            rows = (self.spark.read.parquet(f"{self.root}/{MANIFESTS}/version={version}")
+                    .orderBy("position").collect())
+            out: dict[str, list[str]] = {}
+            for r in rows:
+                out.setdefault(r["table"], []).append(r["location"])
+            self._manifests[version] = out
+        return {name: list(parts) for name, parts in self._manifests[version].items()}
 
     def read(self, name: str, version: int | None = None,
              columns: list[str] | None = None, schema=None) -> DataFrame:
@@ -91,6 +96,7 @@ class TableStore:
         rows = [(name, i, loc) for name, locs in tables.items() for i, loc in enumerate(locs)]
         manifest = self.spark.createDataFrame(rows, "table string, position int, location string")
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{MANIFESTS}/version={version}")
+        self._manifests[version] = {name: list(parts) for name, parts in tables.items()}
         return version
 
     def expired_parts(self, keep_versions: int = 10) -> DataFrame:
