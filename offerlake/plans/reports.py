@@ -257,6 +257,16 @@ def traffic_without_link(publisher_links: DataFrame, click_counts: DataFrame,
     return facts.join(publisher_links.select(*keys), keys, "left_anti")
 
 
+def repeated_postbacks(postbacks: DataFrame) -> DataFrame:
+    """Postback bodies stored more than once, under different ids."""
+    return (postbacks.groupBy("data")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"),
+                 F.max("id").alias("last_id"), F.min("created_at").alias("first_at"),
+                 F.max("created_at").alias("last_at"))
+            .where(F.col("copies") > 1)
+            .select("data", "copies", "first_id", "last_id", "first_at", "last_at"))
+
+
 def synthetic_audit(postbacks: DataFrame) -> DataFrame:
     """Stored synthetic records per (smart offer, publisher) pair."""
     parsed = parse_postbacks(postbacks)
@@ -359,6 +369,11 @@ def smart_offer_performance(spark: SparkSession, base_dir: str) -> DataFrame:
                                read_table(spark, base_dir, "conversions"))
 
 
+def duplicate_postbacks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Postback bodies stored more than once, with the ids and times they span."""
+    return repeated_postbacks(read_table(spark, base_dir, "postbacks", ["id", "data", "created_at"]))
+
+
 def unlinked_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks, conversions and revenue from publishers with no link to the offer."""
     return traffic_without_link(read_table(spark, base_dir, "publisher_links"),
@@ -573,3 +588,9 @@ WHERE NOT EXISTS (SELECT 1 FROM publisher_links l
                   WHERE l.offer_id = f.offer_id AND l.publisher_id = f.publisher_id)
 GROUP BY offer_id, publisher_id
 """
+
+DUPLICATE_POSTBACKS_SQL = """
+SELECT data, COUNT(*) AS copies, MIN(id) AS first_id, MAX(id) AS last_id,
+       MIN(created_at) AS first_at, MAX(created_at) AS last_at
+FROM postbacks GROUP BY data HAVING COUNT(*) > 1
+"""

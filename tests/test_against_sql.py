@@ -51,6 +51,7 @@ QUERIES = [
     (reports, "smart_offer_performance"),
     (reports, "synthetic_postback_audit"),
     (reports, "unlinked_traffic"),
+    (reports, "duplicate_postbacks"),
     (ranking, "rang_job"),
     (ranking, "smart_offer_categories"),
     (incremental, "merge_offer_totals"),
