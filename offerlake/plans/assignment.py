@@ -143,7 +143,10 @@ def unassigned_active_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assign_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Assign offers and link members in a fresh store seeded from ``base_dir``; returns the new membership pairs."""
+    """Assign offers and link members in a fresh store; returns the new membership pairs.
+
+    The store starts from ``base_dir``'s tables and publishes one new version.
+    """
     return run_assignment(open_run_store(spark, base_dir, "assign"))
 
 

@@ -223,7 +223,7 @@ def run_cycle_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
 
 
 def daemon_refresh_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Stream the fact files into a fresh refresh store, one cycle per batch; returns memberships with prices.
+    """Stream fact files into a fresh store, a cycle per batch; returns memberships with prices.
 
     The store starts from ``base_dir``'s relational tables and click log with
     empty fact tables; the call returns once every fact file present is in."""
