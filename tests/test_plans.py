@@ -20,6 +20,10 @@ QUERIES = [
     reports.click_reconciliation, reports.link_performance, reports.publisher_summary,
     reports.orphan_memberships, reports.dangling_fact_offers, reports.synthetic_postback_audit,
     estimates.approx_heavy_publishers, conversion_model.conversion_anomaly_pairs,
+    conversion_model.expected_conversions_model, pricing.payout_changes, ranking.category_changes,
+    ranking.smart_offer_categories, reports.daily_pair_clicks, reports.duplicate_conversions,
+    reports.nested_smart_offers, reports.unlinked_traffic, reports.duplicate_postbacks,
+    estimates.approx_daily_unique_clicks, estimates.approx_weight_percentiles,
 ]
 
 
