@@ -6,8 +6,8 @@ same steps against a :class:`~offerlake.sources.store.TableStore`, writing
 every table's next state as a part and publishing them together in one
 manifest only after every step has succeeded; a failed cycle leaves the
 previous version as the current one. Intermediate results that several
-steps read (the assigned memberships, the prices, the ranking) are written
-once and read back, which also cuts their lineage.
+steps read (the assigned memberships, the prices) are written once and read
+back, which also cuts their lineage.
 """
 
 from __future__ import annotations
@@ -84,10 +84,8 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
         "memberships", as_membership_rows(find_new_memberships(offers, memberships)))
     assigned_parts = append(tables, "memberships", new_part)["memberships"]
     assigned = read_parquet(spark, assigned_parts, schema_of("memberships"))
-    links_part = store.write_part("publisher_links",
-                                  system_publisher_links(assigned, read("publisher_links")))
-    linked_parts = append(tables, "publisher_links", links_part)["publisher_links"]
-    linked = read_parquet(spark, linked_parts, schema_of("publisher_links"))
+    links = read("publisher_links")
+    linked = links.unionByName(system_publisher_links(assigned, links))
 
     # Synthetic conversions go to postbacks only.
     postbacks_part = write_synthetic_part(store, smart_pair_stats, read("click_log"),
@@ -99,10 +97,9 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
     offers_part = store.write_part("offers", reprice_offers(offers, prices))
     links_next = store.write_part("publisher_links", reprice_links(linked, prices))
 
-    # Ranking on the assigned memberships.
-    ranking_part = store.write_part("ranking", rank_from_stats(assigned, offer_stats))
-    ranking = spark.read.parquet(ranking_part)
-    memberships_next = store.write_part("memberships", apply_ranking(assigned, ranking))
+    # Ranking on the assigned memberships (one consumer, so nothing is staged).
+    memberships_next = store.write_part(
+        "memberships", apply_ranking(assigned, rank_from_stats(assigned, offer_stats)))
 
     published = compact_tail(store, append(tables, "postbacks", postbacks_part), "postbacks",
                              part_id=f"v{publish_as}")
