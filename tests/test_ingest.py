@@ -98,3 +98,21 @@ def test_offer_snapshot_quarantines_repeated_ids_and_reruns_replace(spark):
     assert [(r.id, r.status, r.extra) for r in kept] == [(1, "active ", "x")]
     reasons = sorted(((r.id, r.reason) for r in spark.read.parquet(quar).collect()), key=str)
     assert reasons == [(2, "repeated key"), (2, "repeated key"), (None, "null key")]
+
+
+def test_replayed_ingest_batch_loads_once(spark, data_root):
+    """A crash after a batch's writes but before its commit replays the batch."""
+    import os
+
+    base = f"{data_root}/sf0.01"
+    scratch = tempfile.mkdtemp(prefix="ingest-replay-")
+    store, ck = f"{scratch}/store", f"{scratch}/ck"
+    ingest.ingest_conversion_files(spark, f"{base}/conversions.parquet", store, ck).awaitTermination()
+    for name in ("0", ".0.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    ingest.ingest_conversion_files(spark, f"{base}/conversions.parquet", store, ck).awaitTermination()
+    source = spark.read.parquet(f"{base}/conversions.parquet")
+    accepted = ingest.read_store(spark, store, ingest.CONVERSION_COLUMNS)
+    rejected = spark.read.parquet(f"{store}/quarantine")
+    assert accepted.count() + rejected.count() == source.count()
+    assert accepted.exceptAll(source.select(*ingest.CONVERSION_COLUMNS)).count() == 0

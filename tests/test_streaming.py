@@ -161,3 +161,47 @@ def test_streamed_synthetic_conversions_match_batch(spark, data_root):
         assert (body["uuid"], body["transaction_id"], body["offer_id"], body["affiliate_id"]) == \
             (r.uuid, r.transaction_id, r.offer_id, r.affiliate_id)
         assert r.raw == r.data and " " not in r.data
+
+
+def test_refresh_replayed_batch_counts_once(spark, split_facts):
+    """A crash after a batch's writes but before its commit replays the batch."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from offerlake.plans import cycle
+
+    base, scratch = split_facts
+    folder = _stage(scratch, "replay", {"click_counts": [0, 1, 2, 3], "conversions": [0, 1, 2]})
+    store = cycle.seed_refresh_store(spark, base, f"{scratch}/replay-store")
+    cycle.start_refresh(store, *_sources(folder), available_now=True).awaitTermination()
+    first = store.locations(1)
+    for name in ("0", ".0.crc"):
+        os.remove(f"{store.root}/_refresh_checkpoint/commits/{name}")
+    cycle.start_refresh(store, *_sources(folder), available_now=True).awaitTermination()
+
+    assert store.current_version() == 1
+    assert store.locations(1)["click_counts"] == first["click_counts"]
+    totals = store.read("fact_totals", schema=cycle.FACT_TOTALS)
+    assert_same_rows(totals.collect(), duck(base).execute(J.STREAM_OFFER_TOTALS_SQL).fetchall())
+    assert store.read("click_counts").count() == read_table(spark, base, "click_counts").count()
+    tx = store.read("postbacks").select(F.get_json_object("data", "$.transaction_id").alias("t"))
+    added = tx.where(F.col("t").startswith("FK_")).join(
+        read_table(spark, base, "postbacks").select(
+            F.get_json_object("data", "$.transaction_id").alias("t")), "t", "left_anti")
+    assert added.count() == added.distinct().count() > 0
+
+
+def test_offer_totals_replayed_batch_counts_once(spark, split_facts):
+    import os
+
+    base, scratch = split_facts
+    folder = _stage(scratch, "replay-totals", {"click_counts": [0, 1, 2, 3], "conversions": [0, 1, 2]})
+    out = f"{scratch}/replay-totals-out"
+    J.start_offer_totals(spark, *_sources(folder), out, max_files_per_trigger=2).awaitTermination()
+    last = max(int(n) for n in os.listdir(f"{out}/checkpoint/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(f"{out}/checkpoint/commits/{name}")
+    J.start_offer_totals(spark, *_sources(folder), out, max_files_per_trigger=2).awaitTermination()
+    ref = duck(base).execute(J.STREAM_OFFER_TOTALS_SQL).fetchall()
+    assert_same_rows(J.offer_totals_table(spark, out).collect(), ref)
