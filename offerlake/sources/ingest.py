@@ -115,6 +115,14 @@ def read_store(spark: SparkSession, store_dir: str, columns: list[str],
     return spark.read.parquet(f"{store_dir}/{part}").select(*columns)
 
 
+def read_quarantine(spark: SparkSession, store_dir: str, schema: T.StructType) -> DataFrame:
+    """Rejected rows of an ingest store (``schema`` is the input's) with their
+    ``reason`` and ``batch_id``; empty, not an error, when nothing was rejected."""
+    declared = T.StructType(schema.fields + [T.StructField("reason", T.StringType()),
+                                             T.StructField(BATCH, T.LongType())])
+    return spark.read.schema(declared).parquet(f"{store_dir}/quarantine")
+
+
 def _columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
 

@@ -113,6 +113,6 @@ def test_replayed_ingest_batch_loads_once(spark, data_root):
     ingest.ingest_conversion_files(spark, f"{base}/conversions.parquet", store, ck).awaitTermination()
     source = spark.read.parquet(f"{base}/conversions.parquet")
     accepted = ingest.read_store(spark, store, ingest.CONVERSION_COLUMNS)
-    rejected = spark.read.parquet(f"{store}/quarantine")
+    rejected = ingest.read_quarantine(spark, store, schemas.CONVERSIONS)
     assert accepted.count() + rejected.count() == source.count()
     assert accepted.exceptAll(source.select(*ingest.CONVERSION_COLUMNS)).count() == 0
