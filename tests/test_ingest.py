@@ -30,7 +30,7 @@ def test_click_counts_reruns_and_quarantine(spark):
 
     ingest.ingest_click_count_files(spark, glob_source, store, ck, max_files_per_trigger=1).awaitTermination()
     accepted = ingest.read_store(spark, store, ingest.CLICK_COUNT_COLUMNS)
-    rejected = spark.read.parquet(f"{store}/quarantine")
+    rejected = ingest.read_quarantine(spark, store, schemas.CLICK_COUNTS)
     assert sorted(tuple(r) for r in accepted.collect()) == sorted(good)
     reasons = {r.reason for r in rejected.collect()}
     assert reasons == {"zero offer or publisher id", "negative id", "negative clicks", "null column"}
@@ -59,7 +59,7 @@ def test_click_log_ids_are_canonical(spark):
                                   f"{scratch}/ck").awaitTermination()
     ids = sorted(r.id for r in ingest.read_store(spark, f"{scratch}/store", ["id"]).collect())
     assert ids == ["abcdef01-2345-6789-abcd-ef0123456789", "abcdef01-2345-6789-abcd-ef0123456789"]
-    assert spark.read.parquet(f"{scratch}/store/quarantine").count() == 3
+    assert ingest.read_quarantine(spark, f"{scratch}/store", schemas.CLICK_LOG).count() == 3
 
 
 def test_postbacks_parse_kinds(spark):
