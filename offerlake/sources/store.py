@@ -9,7 +9,8 @@ version. A job that fails before publishing leaves the previous version in
 place, so all tables of one cycle change together or not at all.
 
 Version 0 can point at an existing folder of tables, so a store starts from
-any snapshot without copying it.
+any snapshot without copying it. A store has one writer at a time (one cycle
+or one refresh stream); readers may run alongside it.
 """
 
 from __future__ import annotations
