@@ -29,7 +29,13 @@ def test_daily_unique_clicks_within_two_percent(spark, base):
         assert abs(unique_ids - u) <= 0.02 * u
 
 
-def test_distinct_publishers_within_bounds(spark, base):
+@pytest.fixture(params=["sf0.01", "odd", "sf0.1"])
+def larger(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_distinct_publishers_within_bounds(spark, larger):
+    base = larger
     exact = dict((s, (n, p)) for s, n, p in duck(base).execute(
         "SELECT smart_offer_id, COUNT(*), COUNT(DISTINCT publisher_id) FROM click_log "
         "WHERE smart_offer_id > 0 GROUP BY 1").fetchall())
