@@ -57,7 +57,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
     whole = save(vectors.where(_usable("embedding")).select(
         "vec_id", _whole("embedding", scale).alias("v"), is_query.alias("is_query")), "vectors")
     centres = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("v").collect()
-    width = len(centres[0].v) if centres else 0
+    if not centres:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    width = len(centres[0].v)
     points = np.array([c.v for c in centres if len(c.v) == width]).reshape(-1, width)
 
     def assign(ids, rows, queries):
@@ -86,9 +88,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
             [c * 1_000_000 + b for c in cells[row].tolist() for b in range(blocks[c])]
             for row in middle + reach >= floor]}
 
-    in_cell = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair)) if blocks else F.lit(None)
-    data = placed.select("vec_id", "v", (F.col("cell").cast("long") * 1_000_000 + F.pmod(F.xxhash64("vec_id"), in_cell[F.col("cell")]
-                                                        if blocks else F.lit(1))).alias("place"),
+    in_cell = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair)) 
+    data = placed.select("vec_id", "v", (F.col("cell").cast("long") * 1_000_000 + F.pmod(F.xxhash64("vec_id"), in_cell[F.col("cell")])).alias("place"),
                          F.explode(F.sequence(F.lit(0), F.lit(max(query_blocks, 1) - 1))).alias("part"))
     asked = map_texts(placed.where("is_query"), ["vec_id", "v"],
                       "vec_id long, v array<double>, visits array<long>", route).select(
