@@ -157,20 +157,6 @@ def link_system_publisher_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
-NEW_MEMBERSHIPS_SQL = """
-SELECT o.id AS offer_id, so.id AS smart_offer_id
-FROM offers so JOIN offers o ON so.geo = o.geo AND so.package_name = o.package_name
-WHERE so.is_smart AND so.status = 'active' AND o.status = 'active' AND so.id <> o.id
-  AND NOT EXISTS (SELECT 1 FROM memberships m WHERE m.offer_id = o.id)
-"""
-
-MEMBERSHIPS_ASSIGNED_SQL = f"""
-SELECT offer_id, smart_offer_id, weight, category FROM memberships
-UNION ALL
-SELECT offer_id, smart_offer_id, CAST(NULL AS DOUBLE), CAST(NULL AS VARCHAR)
-FROM ({NEW_MEMBERSHIPS_SQL}) n
-"""
-
 SYSTEM_LINKS_SQL = """
 SELECT DISTINCT m.offer_id, CAST(1248 AS BIGINT) AS publisher_id, true AS is_active,
        CAST(NULL AS DOUBLE) AS payout

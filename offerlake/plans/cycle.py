@@ -23,7 +23,8 @@ from offerlake.plans.assignment import (as_membership_rows, assign_memberships,
                                         find_new_memberships, system_publisher_links)
 from offerlake.plans.pricing import price_smart_offers, reprice_links, reprice_offers
 from offerlake.plans.incremental import VALUES, fact_totals, merge_totals
-from offerlake.plans.ranking import apply_ranking, offer_stats_of, rank_from_stats, rank_offers
+from offerlake.plans.ranking import (apply_ranking, offer_stats_of, rank_from_stats, rank_offers,
+                                     write_ranking)
 from offerlake.plans.synthetic import pair_stats, stats_from_pair_totals, write_synthetic_part
 from offerlake.session import ensure_checkpoint_dir, new_run_dir
 from offerlake.sources.store import TableStore, append, compact_tail, open_run_store, replace
@@ -89,7 +90,7 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
 
     # Synthetic conversions go to postbacks only.
     postbacks_part = write_synthetic_part(store, smart_pair_stats, read("click_log"),
-                                          read("postbacks"), as_of)
+                                          read_parquet(spark, tables["postbacks"], schemas.STORED_POSTBACKS), as_of)
 
     # Pricing on the assigned memberships and linked links.
     prices_part = store.write_part("prices", price_smart_offers(offers, assigned))
@@ -97,15 +98,15 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
     offers_part = store.write_part("offers", reprice_offers(offers, prices))
     links_next = store.write_part("publisher_links", reprice_links(linked, prices))
 
-    # Ranking on the assigned memberships (one consumer, so nothing is staged).
-    memberships_next = store.write_part(
-        "memberships", apply_ranking(assigned, rank_from_stats(assigned, offer_stats)))
+    # Ranking on the assigned memberships, with this cycle's category tallies.
+    memberships_next, tallies, _ = write_ranking(store, assigned, rank_from_stats(assigned, offer_stats))
 
     published = compact_tail(store, append(tables, "postbacks", postbacks_part), "postbacks",
                              part_id=f"v{publish_as}")
     published = replace(published, "offers", offers_part)
     published = replace(published, "publisher_links", links_next)
     published = replace(published, "memberships", memberships_next)
+    published = replace(published, "rank_tallies", tallies)
     store.publish(publish_as, published)
     return with_smart_prices(read_parquet(spark, [memberships_next], schema_of("memberships")),
                              read_parquet(spark, [offers_part], schema_of("offers")))
@@ -117,6 +118,10 @@ FACT_TOTALS = T.StructType([T.StructField(k, T.LongType()) for k in FACT_KEYS] +
     T.StructField("convs", T.LongType()), T.StructField("revenue", T.DoubleType())])
 
 
+#: Manifest entry that names the last refresh batch in a version.
+LAST_BATCH = "refresh_batch"
+
+
 def stats_from_fact_totals(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-offer stats (offers with click rows) and per-pair sums from the
     running totals per (offer, smart offer, publisher)."""
@@ -138,10 +143,10 @@ def start_refresh(store: TableStore, click_source: str, conversion_source: str,
     A batch's new fact rows are appended to the fact tables and folded into
     the stored running totals per (offer, smart offer, publisher); ranking and
     synthetic conversions read those totals, so a batch costs the size of the
-    batch and of the key set, not of all history. Batch ``n`` reads version
-    ``n`` and publishes version ``n + 1`` with parts named by the batch id, so
-    a batch replayed after a crash rebuilds the same version instead of
-    counting its rows or applying pricing twice. Once ``compact_threshold``
+    batch and of the key set, not of all history. Each batch builds on the
+    latest version, whichever job published it, and names itself in the
+    manifest; a batch that the manifest already holds was published before a
+    crash and is skipped, so no row counts and no price applies twice. Once ``compact_threshold``
     batch parts pile up in a fact table they are merged into one. The store
     must start at version 0 holding the fact tables and their ``fact_totals``.
     """
@@ -154,9 +159,13 @@ def start_refresh(store: TableStore, click_source: str, conversion_source: str,
                           allowMissingColumns=True))
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
+        version = store.current_version()
+        tables = store.locations(version)
+        if int(tables.get(LAST_BATCH, ["-1"])[0]) >= batch_id:
+            return
+        tables = replace(tables, LAST_BATCH, str(batch_id))
         batch = batch.persist()
         try:
-            tables = store.locations(batch_id)
             new_clicks = batch.where(F.col("kind") == "click").select("c.*")
             new_convs = batch.where(F.col("kind") == "conversion").select("v.*")
             part = f"batch-{batch_id}"
@@ -172,7 +181,7 @@ def start_refresh(store: TableStore, click_source: str, conversion_source: str,
             tables = replace(tables, "fact_totals", totals_part)
             per_offer, per_pair = stats_from_fact_totals(
                 read_parquet(spark, [totals_part], FACT_TOTALS))
-            run_cycle(store, as_of, tables=tables, publish_as=batch_id + 1,
+            run_cycle(store, as_of, tables=tables, publish_as=version + 1,
                       offer_stats=per_offer, smart_pair_stats=per_pair)
         finally:
             batch.unpersist()
@@ -229,48 +238,3 @@ def daemon_refresh_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFr
     start_refresh(store, table_path(base_dir, "click_counts"), table_path(base_dir, "conversions"),
                   as_of, available_now=True).awaitTermination()
     return current_memberships(store)
-
-
-# -- reference SQL (DuckDB) ---------------------------------------------------
-
-FULL_CYCLE_SQL = """
-WITH nm AS (
-  SELECT o.id AS offer_id, so.id AS smart_offer_id
-  FROM offers so JOIN offers o ON so.geo = o.geo AND so.package_name = o.package_name
-  WHERE so.is_smart AND so.status = 'active' AND o.status = 'active' AND so.id <> o.id
-    AND NOT EXISTS (SELECT 1 FROM memberships m WHERE m.offer_id = o.id)),
-m1 AS (
-  SELECT offer_id, smart_offer_id, weight, category FROM memberships
-  UNION ALL
-  SELECT offer_id, smart_offer_id, CAST(NULL AS DOUBLE), CAST(NULL AS VARCHAR) FROM nm),
-t AS (
-  SELECT m.smart_offer_id, COUNT(*) AS members, SUM(COALESCE(o.revenue, 0.0)) AS total
-  FROM m1 m JOIN offers o ON o.id = m.offer_id WHERE o.status = 'active'
-  GROUP BY m.smart_offer_id),
-o2 AS (
-  SELECT o.id,
-         CASE WHEN t.members > 0 THEN t.total / t.members ELSE o.revenue END AS revenue,
-         CASE WHEN t.members > 0 THEN t.total / t.members * 1.3 ELSE o.default_payout END
-           AS default_payout
-  FROM offers o LEFT JOIN t ON t.smart_offer_id = o.id AND o.is_smart),
-c AS (SELECT offer_id, SUM(clicks) AS clicks FROM click_counts GROUP BY offer_id),
-v AS (SELECT offer_id, COUNT(*) AS convs, SUM(revenue) AS revenue FROM conversions GROUP BY offer_id),
-r AS (
-  SELECT c.offer_id,
-         CASE WHEN c.clicks = 0 THEN NULL ELSE COALESCE(v.revenue, 0.0) / c.clicks * 100000 END
-           AS weight,
-         CASE WHEN COALESCE(v.convs, 0) > 0 THEN 'good' WHEN c.clicks > 10000 THEN 'wait'
-              ELSE 'new' END AS category
-  FROM c LEFT JOIN v ON v.offer_id = c.offer_id
-  WHERE c.offer_id IN (SELECT offer_id FROM m1))
-SELECT m.offer_id, m.smart_offer_id,
-       CASE WHEN r.offer_id IS NOT NULL THEN r.weight ELSE m.weight END AS weight,
-       CASE WHEN r.offer_id IS NOT NULL THEN r.category ELSE m.category END AS category,
-       o2.revenue AS smart_revenue, o2.default_payout AS smart_default_payout
-FROM m1 m LEFT JOIN r ON r.offer_id = m.offer_id LEFT JOIN o2 ON o2.id = m.smart_offer_id
-"""
-
-# One published cycle leaves the same memberships and prices as the pure form,
-# and so does a refresh that takes all fact files in one batch.
-RUN_CYCLE_JOB_SQL = FULL_CYCLE_SQL
-DAEMON_REFRESH_JOB_SQL = FULL_CYCLE_SQL

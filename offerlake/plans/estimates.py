@@ -2,8 +2,7 @@
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
 per-group state is a fixed-size register array, so a hot group costs no more
-memory than a cold one; groups too small for the sketch's error bound are
-counted exactly. Percentiles use ``percentile_approx`` (a mergeable
+memory than a cold one. Percentiles use ``percentile_approx`` (a mergeable
 quantile summary). Heavy publishers come from a map-side-combined count per
 publisher, compared with the total taken from that same aggregate.
 """
@@ -27,26 +26,17 @@ def daily_unique_click_estimate(click_log: DataFrame, rsd: float = 0.005) -> Dat
                  F.approx_count_distinct("key", rsd).alias("unique_ids")))
 
 
-def distinct_publisher_estimate(click_log: DataFrame, rsd: float = 0.005,
-                                exact_below: int = 100) -> DataFrame:
-    """Clicks and an estimate of distinct publishers per smart offer.
+def distinct_publisher_estimate(click_log: DataFrame) -> DataFrame:
+    """Clicks and distinct publishers per smart offer.
 
-    Large groups keep the sketch estimate. A sketch can merge two values
-    into one register, which for a handful of publishers is a large relative
-    error, so groups estimated under ``exact_below`` are counted exactly from
-    their own rows (at most about that many distinct publishers each).
+    One pass: clicks are counted per smart offer and publisher first, which
+    absorbs hot pairs in the map tasks, and these counts per smart offer. The
+    result is exact at every size.
     """
-    rows = click_log.where(F.col("smart_offer_id") > 0).select("smart_offer_id", "publisher_id")
-    sketched = rows.groupBy("smart_offer_id").agg(
-        F.count(F.lit(1)).alias("clicks"),
-        F.approx_count_distinct("publisher_id", rsd).alias("estimate"))
-    small = sketched.where(F.col("estimate") < exact_below).select("smart_offer_id")
-    exact = (rows.join(small, "smart_offer_id", "left_semi").distinct()
-             .groupBy("smart_offer_id").agg(F.count(F.lit(1)).alias("exact")))
-    return (sketched.join(exact, "smart_offer_id", "left")
-            .select("smart_offer_id", "clicks",
-                    F.greatest(F.coalesce("exact", "estimate"), F.lit(1))
-                    .cast("bigint").alias("publishers")))
+    return (click_log.where(F.col("smart_offer_id") > 0)
+            .groupBy("smart_offer_id", "publisher_id").agg(F.count(F.lit(1)).alias("clicks"))
+            .groupBy("smart_offer_id").agg(F.sum("clicks").alias("clicks"),
+                                           F.count("publisher_id").alias("publishers")))
 
 
 def heavy_publishers(click_log: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -10,10 +10,11 @@ present has been taken, exactly as a restarted stream would catch up.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from offerlake import schemas
 from offerlake.session import ensure_checkpoint_dir, new_run_dir
 from offerlake.sources import ingest
-from offerlake.sources.postbacks import PARSED_COLUMNS
 from offerlake.sources.snapshots import write_snapshot
 from offerlake.sources.tables import table_path
 
@@ -39,35 +40,36 @@ def import_publisher_links_snapshot(spark: SparkSession, base_dir: str) -> DataF
     return _snapshot(spark, base_dir, "publisher_links")
 
 
-def _load(spark: SparkSession, base_dir: str, table: str, loader, columns: list[str]) -> DataFrame:
+def _load(spark: SparkSession, base_dir: str, table: str, loader, schema: StructType) -> DataFrame:
     ensure_checkpoint_dir(spark)
     run = new_run_dir(spark, f"ingest-{table}")
     query = loader(spark, table_path(base_dir, table), f"{run}/store", f"{run}/checkpoint")
     query.awaitTermination()
-    return ingest.read_store(spark, f"{run}/store", columns)
+    return ingest.read_store(spark, f"{run}/store", schema)
 
 
 def ingest_click_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted click-count rows after one load of the files present."""
     return _load(spark, base_dir, "click_counts", ingest.ingest_click_count_files,
-                 ingest.CLICK_COUNT_COLUMNS)
+                 schemas.CLICK_COUNTS)
 
 
 def ingest_conversions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted conversion rows after one load of the files present."""
     return _load(spark, base_dir, "conversions", ingest.ingest_conversion_files,
-                 ingest.CONVERSION_COLUMNS)
+                 schemas.CONVERSIONS)
 
 
 def ingest_click_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted clicks, ids in canonical form, after one load."""
     return _load(spark, base_dir, "click_log", ingest.ingest_click_log_files,
-                 ingest.CLICK_LOG_COLUMNS)
+                 schemas.CLICK_LOG)
 
 
 def ingest_postbacks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed postbacks after one load of the files present."""
-    return _load(spark, base_dir, "postbacks", ingest.ingest_postback_files, PARSED_COLUMNS)
+    return _load(spark, base_dir, "postbacks", ingest.ingest_postback_files,
+                 schemas.PARSED_POSTBACKS)
 
 
 def stream_conversion_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def members_without_clicks(memberships: DataFrame, click_counts: DataFrame,
     agreed = F.when((F.col("_named") == F.col("memberships")) & (F.col("_lo") == F.col("_hi")),
                     F.col("_lo"))
     conv = conversion_totals_by_offer(conversions.select("offer_id", "revenue"))
-    return (per_member.join(click_counts.select("offer_id"), "offer_id", "left_anti")
+    return (per_member.join(click_counts.select("offer_id").distinct(), "offer_id", "left_anti")
             .join(conv, "offer_id", "left")
             .select("offer_id",
                     F.coalesce("convs", F.lit(0)).alias("convs"),
@@ -138,12 +138,24 @@ def run_ranking(store: TableStore) -> DataFrame:
     """Rank member offers, write weights and categories onto every membership
     row of a ranked offer, and store this run's category tallies beside them;
     both are published in one manifest. Returns the ranking."""
-    spark = store.spark
     version = store.current_version()
     tables = store.locations(version)
     memberships = store.read("memberships", version)
     ranked = rank_offers(memberships, store.read("click_counts", version),
                          store.read("conversions", version))
+    memberships_part, tallies_part, ranking = write_ranking(store, memberships, ranked)
+    tables = replace(replace(tables, "memberships", memberships_part), "rank_tallies", tallies_part)
+    store.publish(version + 1, tables)
+    return ranking
+
+
+def write_ranking(store: TableStore, memberships: DataFrame,
+                  ranked: DataFrame) -> tuple[str, str, DataFrame]:
+    """Write memberships with their new ranks, and the run's category tallies.
+
+    Returns both parts' locations and the ranking as written.
+    """
+    spark = store.spark
     # The tallies are observed while the ranking is written: no extra pass.
     tallies = Observation("rank_tallies")
     observed = ranked.observe(tallies, *[F.count_if(F.col("category") == c).alias(c)
@@ -154,9 +166,7 @@ def run_ranking(store: TableStore) -> DataFrame:
     counts = tallies.get
     tallies_part = store.write_part("rank_tallies", spark.createDataFrame(
         [(c, int(counts[c])) for c in CATEGORIES], "category string, offers bigint"))
-    tables = replace(replace(tables, "memberships", memberships_part), "rank_tallies", tallies_part)
-    store.publish(version + 1, tables)
-    return ranking
+    return memberships_part, tallies_part, ranking
 
 
 def run_tallies(store: TableStore) -> DataFrame:

@@ -4,9 +4,9 @@ and too few conversions.
 Pair statistics are two partial aggregates joined on the pair. One usable
 click of the day is picked per pair by aggregating that day's click log by
 pair (the date filter reaches the Parquet scan) and joining the small
-per-pair result to the due pairs: no per-pair lookups. Records already in
-the postback store are skipped by transaction id, so a rerun on the same
-day writes nothing twice.
+per-pair result to the due pairs: no per-pair lookups. A pair that
+the postback store already holds for a day is skipped, so a rerun on the
+same day writes nothing twice.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from offerlake.functions import clicks as C
 from offerlake.functions import records as REC
 from offerlake.functions import rules
+from offerlake.schemas import STORED_POSTBACKS
 from offerlake.settings import CLICK_INTERVAL, CONVERSION_CAP, SYNTHETIC_PREFIX
 from offerlake.sources.store import TableStore, append, open_run_store
 from offerlake.sources.tables import read_table
@@ -97,12 +98,6 @@ def shape_records(picked: DataFrame, prefix: str = SYNTHETIC_PREFIX) -> DataFram
         F.col("publisher_id").alias("affiliate_id"))
 
 
-def encode_postbacks(records: DataFrame) -> DataFrame:
-    """Postback bodies: the compact JSON record, stored as data and raw."""
-    body = REC.postback_body()
-    return records.select(body.alias("data"), body.alias("raw"))
-
-
 def stats_from_pair_totals(pair_totals: DataFrame, cap: int = CONVERSION_CAP,
                            interval: int = CLICK_INTERVAL) -> DataFrame:
     """Pair statistics from stored per-pair ``clicks`` and ``convs`` totals."""
@@ -123,13 +118,13 @@ def synthetic_records(click_counts: DataFrame, conversions: DataFrame, click_log
     return records_for(pair_stats(click_counts, conversions), click_log, as_of)
 
 
-def stored_synthetic_ids(postbacks: DataFrame, prefix: str = SYNTHETIC_PREFIX) -> DataFrame:
-    """Transaction ids of synthetic records already in the postback store."""
-    # A body without the prefix anywhere cannot hold a marked id: skip parsing it.
-    tx = F.get_json_object("data", "$.transaction_id")
-    return (postbacks.where(F.col("data").contains(prefix))
-            .select(tx.alias("transaction_id"))
-            .where(F.col("transaction_id").startswith(prefix)).distinct())
+def not_yet_emitted(records: DataFrame, emitted: DataFrame, day: Column) -> DataFrame:
+    """Records of pairs that have no synthetic record for ``day`` so far.
+
+    ``emitted`` holds ``offer_id, affiliate_id, as_of`` of stored records.
+    """
+    done = emitted.where(F.col("as_of") == day).select("offer_id", "affiliate_id")
+    return records.join(done, ["offer_id", "affiliate_id"], "left_anti")
 
 
 # -- jobs that write -----------------------------------------------------------
@@ -142,18 +137,19 @@ def write_synthetic_part(store: TableStore, stats: DataFrame, click_log: DataFra
     Random uuids are drawn once, by the single job that writes the part; the
     committed files are what callers read back, so a retried task cannot
     leave two versions of a record. Ids continue above the highest stored id
-    (partition-prefixed, so unique). Records whose transaction id is already
-    stored are skipped, which makes a rerun after a failed or finished write
-    add nothing twice. Nothing goes to conversions.
+    (partition-prefixed, so unique). A pair gets one record a day: pairs that
+    ``postbacks`` holds for ``as_of`` are skipped, whichever click they were
+    built from, so a rerun adds nothing twice. Nothing goes to conversions.
     """
     records = records_for(stats, click_log, as_of)
-    new = records.join(stored_synthetic_ids(postbacks), "transaction_id", "left_anti")
+    day = resolve_as_of(click_log, as_of)
+    new = not_yet_emitted(records, postbacks, day)
     top = postbacks.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     body = REC.postback_body()
     rows = new.select((top + F.monotonically_increasing_id() + F.lit(1)).alias("id"),
                       body.alias("data"), body.alias("raw"),
                       F.current_timestamp().alias("created_at"),
-                      "uuid", "transaction_id", "offer_id", "affiliate_id")
+                      "uuid", "transaction_id", "offer_id", "affiliate_id", day.alias("as_of"))
     return store.write_part("postbacks", rows)
 
 
@@ -168,7 +164,7 @@ def run_fake(store: TableStore, as_of: dt.date | str | None = None) -> DataFrame
     version = store.current_version()
     stats = pair_stats(store.read("click_counts", version), store.read("conversions", version))
     part = write_synthetic_part(store, stats, store.read("click_log", version),
-                                store.read("postbacks", version), as_of)
+                                store.read("postbacks", version, schema=STORED_POSTBACKS), as_of)
     store.publish(version + 1, append(store.locations(version), "postbacks", part))
     return written_records(store.spark, part)
 
@@ -218,8 +214,8 @@ def synthetic_conversions(spark: SparkSession, base_dir: str, as_of=None) -> Dat
 
 
 def synthetic_postbacks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Postback bodies of the synthetic records."""
-    return encode_postbacks(synthetic_conversions(spark, base_dir, as_of))
+    """Append postback bodies of the synthetic records in a fresh store; returns the bodies."""
+    return run_fake(open_run_store(spark, base_dir, "postbacks"), as_of).select("data", "raw")
 
 
 def fake_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

@@ -64,6 +64,13 @@ POSTBACKS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+# Postbacks as a store keeps them: synthetic ones also name their pair and day.
+STORED_POSTBACKS = T.StructType(POSTBACKS.fields + [
+    T.StructField("offer_id", T.LongType()),
+    T.StructField("affiliate_id", T.LongType()),
+    T.StructField("as_of", T.DateType()),
+])
+
 # Parsed postback body, as written by advertisers or by the synthetic job.
 POSTBACK_BODY = T.StructType([
     T.StructField("uuid", T.StringType()),
@@ -75,6 +82,20 @@ POSTBACK_BODY = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+# Accepted postbacks with their body in typed columns.
+PARSED_POSTBACKS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("uuid", T.StringType()),
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("offer_id", T.LongType()),
+    T.StructField("affiliate_id", T.LongType()),
+    T.StructField("click_id", T.StringType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("synthetic", T.BooleanType()),
+    T.StructField("created_at", T.TimestampType()),
+])
+
 TABLES = {
     "offers": OFFERS,
     "memberships": MEMBERSHIPS,

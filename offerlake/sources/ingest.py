@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from offerlake import schemas
 from offerlake.functions import clicks as C
 from offerlake.functions.time import local_day
-from offerlake.sources.postbacks import PARSED_COLUMNS, parse_postbacks
+from offerlake.sources.postbacks import PARSED_COLUMNS, json_object, parse_postbacks
 from offerlake.sources.tables import stream_parquet
 
 BATCH = "batch_id"
@@ -109,9 +109,14 @@ def run_ingest(stream: DataFrame, problem: Column, shape: Callable[[DataFrame],
     return writer.start()
 
 
-def read_store(spark: SparkSession, store_dir: str, columns: list[str],
+def read_store(spark: SparkSession, store_dir: str, columns: list[str] | T.StructType,
                part: str = "accepted") -> DataFrame:
-    """Rows of an ingest store (accepted or quarantine) in the given columns."""
+    """Rows of an ingest store (accepted or quarantine) in the given columns.
+
+    With a schema instead of names, a store without a single row reads as empty.
+    """
+    if isinstance(columns, T.StructType):
+        return spark.read.schema(columns).parquet(f"{store_dir}/{part}")
     return spark.read.parquet(f"{store_dir}/{part}").select(*columns)
 
 
@@ -169,8 +174,7 @@ def ingest_postback_files(spark: SparkSession, source: str, store_dir: str, chec
 
     problem = first_failure(
         (F.col("id").isNull(), "null id"),
-        (~F.coalesce(F.schema_of_variant(F.try_parse_json("data")).startswith("OBJECT"),
-                     F.lit(False)), "body is not a JSON object"),
+        (json_object("data").isNull(), "body is not a JSON object"),
     )
     return run_ingest(stream, problem, shape, local_day("created_at", 0), store_dir,
                       checkpoint_dir, available_now)

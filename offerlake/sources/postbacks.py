@@ -30,10 +30,23 @@ def _integer(v: Column, key: str) -> Column:
 
 def _amount(v: Column, key: str) -> Column:
     kind = _kind(v, key)
-    return (F.when(kind == "STRING", F.col("__text").try_cast("double"))
+    decimal = F.col("__text").rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
+    return (F.when((kind == "STRING") & decimal, F.col("__text").try_cast("double"))
             .when(kind.rlike(_NUMBER_KINDS), F.try_variant_get(v, f"$.{key}", "double")))
 
 
+def json_object(text: str) -> Column:
+    """The body as a variant when the whole text is one JSON object, else NULL.
+
+    The JSON reader stops after the first value; wrapped in an array, a text
+    with anything after it no longer parses or has more than one element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    body = F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(F.schema_of_variant(body).startswith("OBJECT"), body)
+
+
 def parse_postbacks(postbacks: DataFrame, prefix: str = SYNTHETIC_PREFIX,
                     keep: list[str] | None = None) -> DataFrame:
     """Postbacks with typed body fields and an ``is_object`` flag.
@@ -45,7 +58,7 @@ def parse_postbacks(postbacks: DataFrame, prefix: str = SYNTHETIC_PREFIX,
     """
     keep = list(keep or [])
     v = F.col("__body")
-    parsed = postbacks.select("id", "created_at", *keep, F.try_parse_json("data").alias("__body"))
+    parsed = postbacks.select("id", "created_at", *keep, json_object("data").alias("__body"))
     parsed = parsed.withColumn("__text", F.try_variant_get(v, "$.sum", "string"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     tx = _string(v, "transaction_id")

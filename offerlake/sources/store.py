@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.schemas import STORED_POSTBACKS
 from offerlake.session import new_run_dir
 from offerlake.sources.tables import read_parquet, schema_of, table_path
 
@@ -156,7 +157,8 @@ def compact_tail(store: TableStore, tables: dict[str, list[str]], name: str,
     small = [p for p in parts[1:] if f"/part={MERGED}" not in p]
     if len(small) < threshold:
         return tables
-    merged = store.write_part(name, read_parquet(store.spark, small, schema_of(name)),
+    schema = STORED_POSTBACKS if name == "postbacks" else schema_of(name)
+    merged = store.write_part(name, read_parquet(store.spark, small, schema),
                               part_id=MERGED + (part_id or store.new_part_id()))
     kept = [p for p in parts if p not in set(small)]
     out = dict(tables)

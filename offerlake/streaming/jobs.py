@@ -20,12 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerlake.functions import rules
 from offerlake.plans.ranking import OFFER_RANKING_SQL, apply_ranking, score_offers
-from offerlake.plans.synthetic import (SMART_PUBLISHER_STATS_SQL, pick_clicks, shape_records,
-                                      stored_synthetic_ids)
+from offerlake.plans.synthetic import (SMART_PUBLISHER_STATS_SQL, not_yet_emitted, pick_clicks,
+                                      resolve_as_of, shape_records)
 from offerlake.functions.records import postback_body
 from offerlake.session import ensure_checkpoint_dir, new_run_dir
 from offerlake.settings import CLICK_INTERVAL
-from offerlake.sources.tables import read_table, stream_parquet, table_path
+from offerlake.sources.tables import read_parquet, read_table, stream_parquet, table_path
 from offerlake import schemas
 from offerlake.streaming import totals as TOT
 
@@ -38,7 +38,8 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("data", T.StringType()),
     T.StructField("raw", T.StringType()),
 ])
-LOGGED_RECORD_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+LOGGED_RECORD_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [
+    T.StructField("as_of", T.DateType()), T.StructField("batch_id", T.LongType())])
 PAIR = ["smart_offer_id", "publisher_id"]
 
 
@@ -193,12 +194,12 @@ def stream_hourly_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- synthetic conversions as pairs become due --------------------------------------
 
 def start_synthetic_conversions(spark: SparkSession, click_source: str, conversion_source: str,
-                                click_log: DataFrame, out_dir: str,
+                                click_log_source: str, out_dir: str,
                                 as_of: dt.date | str | None = None, available_now: bool = True,
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """After each batch, pairs that it made due get a synthetic record built
-    from a usable click of ``as_of``, unless one with that transaction id was
-    already emitted. Records land in ``<out_dir>/postbacks/batch_id=<n>``."""
+    from a usable click of ``as_of``, unless the pair already has one for that
+    day. The click log is read anew in each batch, so later days are seen. Records land in ``<out_dir>/postbacks/batch_id=<n>``."""
     facts = TOT.fact_stream(spark, click_source, conversion_source, PAIR,
                             max_files_per_trigger, smart_only=True)
     emitted_dir = f"{out_dir}/postbacks"
@@ -208,13 +209,15 @@ def start_synthetic_conversions(spark: SparkSession, click_source: str, conversi
 
     def emit(changed: DataFrame, batch_id: int) -> None:
         due = changed.where((F.col("clicks") > CLICK_INTERVAL) & rules.is_due("clicks", "convs"))
+        click_log = read_parquet(spark, [click_log_source], schemas.CLICK_LOG)
+        day = resolve_as_of(click_log, as_of)
         records = shape_records(pick_clicks(due, click_log, as_of))
         earlier = (spark.read.schema(LOGGED_RECORD_SCHEMA).parquet(emitted_dir)
                    .where(F.col(TOT.BATCH) < batch_id))
         body = postback_body()
-        rows = (records.join(stored_synthetic_ids(earlier), "transaction_id", "left_anti")
+        rows = (not_yet_emitted(records, earlier, day)
                 .select("uuid", "transaction_id", "offer_id", "affiliate_id",
-                        body.alias("data"), body.alias("raw")))
+                        body.alias("data"), body.alias("raw"), day.alias("as_of")))
         TOT.append_changes(rows, batch_id, emitted_dir)
 
     return TOT.start_totals(TOT.running_totals(facts, PAIR), f"{out_dir}/totals",
@@ -224,8 +227,7 @@ def start_synthetic_conversions(spark: SparkSession, click_source: str, conversi
 def stream_synthetic_conversions(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Synthetic postbacks emitted while the fact stream makes pairs due."""
     out = _run(spark, "stream-synthetic")
-    click_log = read_table(spark, base_dir, "click_log")
-    start_synthetic_conversions(spark, *_sources(base_dir), click_log, out, as_of).awaitTermination()
+    start_synthetic_conversions(spark, *_sources(base_dir), table_path(base_dir, "click_log"), out, as_of).awaitTermination()
     return spark.read.schema(LOGGED_RECORD_SCHEMA).parquet(f"{out}/postbacks").select(
         *RECORD_SCHEMA.fieldNames())
 

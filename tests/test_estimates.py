@@ -100,3 +100,14 @@ def test_components_on_a_chain_and_a_star(spark):
     got = {r.vertex: (r.component, r.size, r.edges) for r in component_summary(df).collect()}
     assert got == {**{v: (1, 7, 6) for v in range(1, 8)},
                    **{v: (20, 4, 3) for v in (20, 21, 22, 23)}}
+
+
+def test_long_chain_takes_few_rounds(spark):
+    """A chain whose ids run against the walk is labelled in a few dozen rounds."""
+    from offerlake.operators.components import _label
+
+    order = [0, *range(400, 0, -1)]
+    pairs = spark.createDataFrame([(min(p), max(p)) for p in zip(order, order[1:])], "a long, b long")
+    labels, rounds = _label(pairs)
+    assert rounds < 25
+    assert {r.component for r in labels.collect()} == {0} and labels.count() == 401

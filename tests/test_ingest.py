@@ -116,3 +116,22 @@ def test_replayed_ingest_batch_loads_once(spark, data_root):
     rejected = ingest.read_quarantine(spark, store, schemas.CONVERSIONS)
     assert accepted.count() + rejected.count() == source.count()
     assert accepted.exceptAll(source.select(*ingest.CONVERSION_COLUMNS)).count() == 0
+
+
+def test_bodies_and_amounts_read_strictly(spark):
+    from offerlake.sources.postbacks import parse_postbacks
+
+    # Made-up bodies: text after the object, and amounts that are no decimal numbers.
+    bodies = {'{"a":1} junk': None, '{"a":1}{"b":2}': None, '{"a":1},2': None, '{"sum":"NaN"}': "null",
+              '{"sum":"1.5d"}': "null", '{"sum":"0x1p3"}': "null", '{"sum":"-2.5"}': -2.5}
+    rows = [(i, b, "", T0) for i, b in enumerate(bodies)]
+    got = parse_postbacks(spark.createDataFrame(rows, schemas.POSTBACKS)).orderBy("id").collect()
+    assert [(r.amount if r.amount is not None else "null") if r.is_object else None for r in got] == list(bodies.values())
+
+
+def test_load_in_which_every_row_is_rejected(spark):
+    from offerlake.plans.ingestion import ingest_click_counts
+
+    folder = tempfile.mkdtemp(prefix="ingest-test-")
+    spark.createDataFrame([(-1, 0, 1, 5, T0)], schemas.CLICK_COUNTS).write.parquet(f"{folder}/click_counts.parquet")
+    assert ingest_click_counts(spark, folder).collect() == []

@@ -122,29 +122,56 @@ def test_failed_cycle_leaves_previous_state(spark, scenario, monkeypatch):
     assert_same_rows(store.read("memberships").collect(), MEMBERSHIPS)
 
 
-def test_eligibility_rule(spark):
+def test_due_rule_at_its_edges(spark):
+    """One click more or less than the next conversion needs decides."""
     from pyspark.sql import functions as F
 
     from offerlake.functions.rules import is_due
 
-    cases = [(10000, 2, False), (100000, 2, False), (10001, 0, True), (20001, 1, True),
-             (20000, 1, True), (19999, 1, False), (0, 2, False)]
-    df = spark.createDataFrame([(c, v) for c, v, _ in cases], "clicks long, convs long")
-    got = [r.due for r in df.select(is_due(F.col("clicks"), F.col("convs")).alias("due")).collect()]
-    assert got == [d for _, _, d in cases]
-
-
-def test_job_flow_cases(spark):
-    from offerlake.plans.synthetic import records_for
-
-    # Made-up pair statistics and clicks: smart offer 1 with three publishers.
-    stats = spark.createDataFrame(
-        [(1, 1, 10001, 0, True), (1, 2, 10001, 0, True), (1, 3, 0, 2, False)],
-        "smart_offer_id long, publisher_id long, clicks long, convs long, due boolean")
-    clicks = spark.createDataFrame(
-        [("00000000-0000-4000-8000-0000000000B1", dt.datetime(2024, 1, 30, 8), DAY, 9, 1, 1),
-         ("{click_id}", dt.datetime(2024, 1, 30, 8), DAY, 9, 1, 2),
-         ("00000000-0000-4000-8000-0000000000B3", dt.datetime(2024, 1, 30, 8), DAY, 9, 1, 3)],
-        schemas.CLICK_LOG)
-    got = [(r.transaction_id, r.offer_id, r.affiliate_id) for r in records_for(stats, clicks, DAY).collect()]
-    assert got == [("FK_00000000-0000-4000-8000-0000000000b1", 1, 1)]
+    cases = {(9_999, 0): False, (15_500, 0): True, (15_500, 1): False, (19_999, 1): False,
+             (31_000, 1): True, (250_000, 3): False}
+    df = spark.createDataFrame(list(cases), "clicks long, convs long")
+    got = {(r.clicks, r.convs): r.due for r in df.withColumn("due", is_due(F.col("clicks"), F.col("convs"))).collect()}
+    assert got == cases
+
+
+def test_one_record_a_day_for_each_pair(spark, scenario):
+    """A smaller click id that arrives later the same day adds no second record."""
+    from offerlake.plans.synthetic import run_fake
+    from offerlake.sources.store import append
+
+    store = open_run_store(spark, scenario, "late-click")
+    assert run_fake(store, DAY).count() == 2
+    # Made-up clicks with the smallest ids possible.
+    late = spark.createDataFrame(
+        [(f"00000000-0000-4000-8000-00000000000{i}", dt.datetime(2024, 1, 30, 23), DAY, 100, 100, p)
+         for i, p in ((0, 11), (1, 13))], schemas.CLICK_LOG)
+    tables = append(store.locations(), "click_log", store.write_part("click_log", late))
+    store.publish(store.current_version() + 1, tables)
+    assert run_fake(store, DAY).count() == 0
+
+
+def test_each_cycle_stores_its_tallies(spark, scenario):
+    from collections import Counter
+
+    from offerlake.plans.ranking import run_tallies
+
+    store = open_run_store(spark, scenario, "tallies")
+    cycle.run_cycle(store, as_of=DAY)
+    clicked = store.read("click_counts").select("offer_id")  # others keep an older category
+    ranked = {r.offer_id: r.category for r in store.read("memberships").join(clicked, "offer_id", "left_semi").collect()}
+    want = Counter(ranked.values())
+    assert {r.category: r.offers for r in run_tallies(store).collect()} == {c: want[c] for c in ("good", "wait", "new")}
+
+
+def test_assignment_by_hand(spark):
+    """Made-up offers: only active, unassigned ones with the same geo and package join."""
+    from offerlake.plans.assignment import find_new_memberships
+
+    rows = [(1, True, "active", "DE", "a", 0.0, 0.0), (2, False, "active", "DE", "a", 1.0, 1.0),
+            (3, False, "paused", "DE", "a", 1.0, 1.0), (4, False, "active", "FR", "a", 1.0, 1.0),
+            (5, False, "active", "DE", "a", 1.0, 1.0), (6, True, "paused", "FR", "a", 0.0, 0.0),
+            (7, False, "active", None, "a", 1.0, 1.0)]
+    offers = spark.createDataFrame(rows, schemas.OFFERS)
+    held = spark.createDataFrame([(5, 1, None, None)], schemas.MEMBERSHIPS)
+    assert [tuple(r) for r in find_new_memberships(offers, held).collect()] == [(2, 1)]

@@ -120,8 +120,7 @@ def test_refresh_cycles_across_restart(spark, split_facts):
 
     totals = store.read("fact_totals", schema=cycle.FACT_TOTALS)
     assert_same_rows(totals.collect(), duck(base).execute(J.STREAM_OFFER_TOTALS_SQL).fetchall())
-    ref = duck(base).execute(
-        f"SELECT offer_id, smart_offer_id, weight, category FROM ({cycle.FULL_CYCLE_SQL}) c").fetchall()
+    ref = cycle.full_cycle(spark, base).select("offer_id", "smart_offer_id", "weight", "category").collect()
     assert_same_rows(store.read("memberships").collect(), ref)
 
     offers = read_table(spark, base, "offers")
