@@ -116,7 +116,7 @@ def read_store(spark: SparkSession, store_dir: str, columns: list[str] | T.Struc
     With a schema instead of names, a store without a single row reads as empty.
     """
     if isinstance(columns, T.StructType):
-        return spark.read.schema(columns).parquet(f"{store_dir}/{part}")
+        return spark.read.schema(columns).parquet(f"{store_dir}/{part}").select(*columns.names)
     return spark.read.parquet(f"{store_dir}/{part}").select(*columns)
 
 

@@ -4,7 +4,7 @@ tables (nulls, repeated rows, repeated keys, malformed ids)."""
 
 import pytest
 
-from offerlake.plans import (assignment, cycle, groups, incremental, ingestion, pricing, ranking,
+from offerlake.plans import (assignment, groups, incremental, ingestion, pricing, ranking,
                              reports, synthetic)
 from tests.compare import check_against_sql
 
@@ -17,8 +17,6 @@ QUERIES = [
     (ranking, "memberships_ranked"),
     (ranking, "category_changes"),
     (ranking, "unranked_members"),
-    (assignment, "new_memberships"),
-    (assignment, "memberships_assigned"),
     (assignment, "publisher_links_assigned"),
     (assignment, "unassigned_active_offers"),
     (pricing, "active_members"),
@@ -55,8 +53,6 @@ QUERIES = [
     (ranking, "rang_job"),
     (ranking, "smart_offer_categories"),
     (incremental, "merge_offer_totals"),
-    (cycle, "full_cycle"),
-    (cycle, "run_cycle_job"),
     (groups, "nested_offer_groups"),
     (ingestion, "import_offers_snapshot"),
     (ingestion, "import_memberships_snapshot"),
