@@ -43,6 +43,17 @@ def map_texts(df: DataFrame, columns: list[Column | str], schema: str,
     return inner.mapInArrow(run, kinds)
 
 
+def join_per_key(df: DataFrame, per_key: DataFrame, key: str, spread: str, parts: int = 64) -> DataFrame:
+    """Left join of ``df`` with a table of one row per ``key``, also by ``part``.
+
+    Each key's rows are dealt by ``spread`` into ``parts`` parts, for each of
+    which the small table has a copy, so a key with most rows fills many tasks.
+    """
+    copies = per_key.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return df.withColumn("part", F.pmod(F.xxhash64(spread), F.lit(parts)).cast("int")).join(
+        copies, [key, "part"], "left")
+
+
 def running_sums(df: DataFrame, keys: list[str], spread: str, order: list[str],
                  value: str, rows: int = 20_000) -> DataFrame:
     """Add ``before``: the sum of ``value`` over the rows of the same ``keys``

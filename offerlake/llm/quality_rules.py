@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import map_texts, read, save
+from offerlake.llm.common import join_per_key, map_texts, read, save
 
 SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 SPACES = np.frombuffer(b" \t\n\v\f\r", np.uint8)
@@ -102,7 +102,7 @@ def judge(docs: DataFrame, max_char_distance: float = 0.19, max_word_distance: f
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     far = (((F.col("word_chars") >= min_chars) & (F.col("char_distance") > max_char_distance))
            | ((F.col("n_words") >= min_words) & (F.col("word_distance") > max_word_distance)))
-    return (found.join(norms, "lang", "left")
+    return (join_per_key(found, norms, "lang", "doc_id")
             .withColumn("char_distance", distance(_shares("chars"), F.col("chars_norm")))
             .withColumn("word_distance", distance(_shares("words"), F.col("words_norm")))
             .select("doc_id", *counts, base_failed.alias("base_failed"),
