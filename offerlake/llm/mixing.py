@@ -16,7 +16,7 @@ from collections import defaultdict, deque
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import read, running_sums, save
+from offerlake.llm.common import join_per_key, read, running_sums, save
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -133,8 +133,10 @@ def _fill_gaps(chosen: DataFrame) -> DataFrame:
     gaps = (chosen.groupBy("pattern")
             .agg((F.first("rest") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0))).alias("gap")))
     off = F.abs(F.col("gap") - F.col("size"))
-    picks = (chosen.where(~F.col("more")).join(gaps, "pattern").where(off < F.col("gap"))
-             .groupBy("pattern").agg(F.min_by("row", F.struct(off, "seed", "row")).alias("row")))
+    fit = F.struct(off.alias("off"), "seed", "row")
+    picks = (join_per_key(chosen.where(~F.col("more")), gaps, "pattern", "row").where(off < F.col("gap"))
+             .groupBy("pattern", "part").agg(F.min(fit).alias("fit"))
+             .groupBy("pattern").agg(F.min("fit").alias("fit")).select("fit.row"))
     return (chosen.join(picks.select("row", F.lit(True).alias("picked")), "row", "left")
             .withColumn("more", F.col("more") | F.coalesce("picked", F.lit(False))).drop("picked"))
 
