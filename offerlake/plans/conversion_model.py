@@ -8,18 +8,24 @@ its parent with the weight of ``prior_clicks`` pseudo-clicks:
     rate = (convs + prior_clicks * parent_rate) / (clicks + prior_clicks)
 
 so thin cells fall back to similar traffic and thick cells keep their own
-rate. Fitting is three grouped aggregates and two joins on small keys; no
-data reaches the driver. Pairs are then scored by a signed Poisson deviance
-of their conversions against ``clicks * rate`` of their smart offer's
-(geo, package): large positive scores mark traffic that converts far less
-than similar traffic.
+rate. The parent rates of a publisher come from the *other* publishers'
+traffic alone; otherwise one that sends most of a group's clicks would set the
+rate that it is judged by. The fact tables are read once and reduced to totals;
+fitting works on those, and no data reaches the driver. Pairs are then scored by
+a signed Poisson deviance of their conversions against ``clicks * rate`` of
+their smart offer's (geo, package): large positive scores mark traffic that
+converts far less than similar traffic.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.session import materialize, new_run_dir
 from offerlake.sources.tables import read_table
 
 PRIOR_CLICKS = 20000.0
@@ -30,42 +36,60 @@ def _shrunk(convs: Column, clicks: Column, parent: Column, prior: float) -> Colu
     return (convs + F.lit(prior) * parent) / (clicks + F.lit(prior))
 
 
-def traffic_cells(offers: DataFrame, click_counts: DataFrame, conversions: DataFrame) -> DataFrame:
+def traffic_totals(click_counts: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Clicks and conversions per offer, smart offer and publisher, written once."""
+    keys, zero = ["offer_id", "smart_offer_id", "publisher_id"], F.lit(0).cast("bigint")
+    totals = (click_counts.select(*keys, "clicks", zero.alias("convs"))
+              .unionByName(conversions.select(*keys, zero.alias("clicks"), F.lit(1).cast("bigint").alias("convs")))
+              .groupBy(*keys).agg(F.sum("clicks").alias("clicks"), F.sum("convs").alias("convs")))
+    return materialize(totals, new_run_dir(totals.sparkSession, "traffic-totals"))
+
+
+def traffic_cells(offers: DataFrame, totals: DataFrame) -> DataFrame:
     """Clicks and conversions per (geo, package_name, publisher_id).
 
-    Facts are first reduced per (offer, publisher), then take the offer's
-    geo and package; offers missing from ``offers`` form the NULL group.
+    ``totals`` take their offer's geo and package; offers missing from
+    ``offers`` form the NULL group.
     """
-    zero = F.lit(0).cast("bigint")
-    facts = (click_counts.select("offer_id", "publisher_id", "clicks", zero.alias("convs"))
-             .unionByName(conversions.select("offer_id", "publisher_id", zero.alias("clicks"),
-                                             F.lit(1).cast("bigint").alias("convs")))
-             .groupBy("offer_id", "publisher_id")
-             .agg(F.sum("clicks").alias("clicks"), F.sum("convs").alias("convs")))
-    return (facts.join(offers.select(F.col("id").alias("offer_id"), *GROUP), "offer_id", "left")
+    return (totals.join(offers.select(F.col("id").alias("offer_id"), *GROUP), "offer_id", "left")
             .groupBy(*GROUP, "publisher_id")
             .agg(F.sum("clicks").alias("clicks"), F.sum("convs").alias("convs")))
 
 
+def _with_sums(rows: DataFrame, cells: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add the clicks and conversions of all ``cells`` with a row's ``keys``."""
+    sums = cells.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.sum("clicks").alias(f"{name}_clicks"), F.sum("convs").alias(f"{name}_convs"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return rows.join(sums, same, "left").drop(*[f"_{k}" for k in keys])
+
+
+def others_rates(rows: DataFrame, cells: DataFrame, prior_clicks: float = PRIOR_CLICKS) -> DataFrame:
+    """Add ``geo_cr`` and ``group_cr``: how the other publishers' traffic in a
+    row's geo, and in its geo and package, converts. Both are 0 if nobody else
+    has traffic."""
+    wide = rows
+    for name, keys in (("every", []), ("geo", ["geo"]), ("group", GROUP)):
+        if keys:
+            wide = _with_sums(wide, cells, keys, f"{name}_all")
+        wide = _with_sums(wide, cells, [*keys, "publisher_id"], f"{name}_self")
+
+    def rest(name: str, what: str) -> Column:
+        every = (cells.select(F.sum(what)).scalar() if name == "every" else F.col(f"{name}_all_{what}"))
+        return F.coalesce(every, F.lit(0)) - F.coalesce(F.col(f"{name}_self_{what}"), F.lit(0))
+
+    overall = F.coalesce(F.try_divide(rest("every", "convs"), rest("every", "clicks")), F.lit(0.0))
+    geo = _shrunk(rest("geo", "convs"), rest("geo", "clicks"), overall, prior_clicks)
+    group = _shrunk(rest("group", "convs"), rest("group", "clicks"), F.col("geo_cr"), prior_clicks)
+    return (wide.withColumn("geo_cr", geo).withColumn("group_cr", group)
+            .select(*rows.columns, "geo_cr", "group_cr"))
+
+
 def fit_rates(cells: DataFrame, prior_clicks: float = PRIOR_CLICKS) -> DataFrame:
-    """Add ``geo_cr``, ``group_cr`` and ``expected_cr`` to traffic cells."""
-    overall = cells.select(F.try_divide(F.sum("convs"), F.sum("clicks"))).scalar()
-    geo = (cells.groupBy("geo").agg(F.sum("clicks").alias("g_clicks"), F.sum("convs").alias("g_convs"))
-           .select(F.col("geo").alias("g_geo"),
-                   _shrunk(F.col("g_convs"), F.col("g_clicks"), F.coalesce(overall, F.lit(0.0)),
-                           prior_clicks).alias("geo_cr")))
-    group = (cells.groupBy(*GROUP).agg(F.sum("clicks").alias("p_clicks"),
-                                       F.sum("convs").alias("p_convs"))
-             .join(geo, F.col("geo").eqNullSafe(F.col("g_geo")))
-             .select(F.col("geo").alias("p_geo"), F.col("package_name").alias("p_package"),
-                     "geo_cr",
-                     _shrunk(F.col("p_convs"), F.col("p_clicks"), F.col("geo_cr"),
-                             prior_clicks).alias("group_cr")))
-    on = F.col("geo").eqNullSafe(F.col("p_geo")) & F.col("package_name").eqNullSafe(F.col("p_package"))
-    return (cells.join(group, on)
-            .select(*GROUP, "publisher_id", "clicks", "convs", "geo_cr", "group_cr",
-                    _shrunk(F.col("convs"), F.col("clicks"), F.col("group_cr"),
-                            prior_clicks).alias("expected_cr")))
+    """Add ``geo_cr``, ``group_cr`` and ``expected_cr`` to traffic cells; the last
+    one draws on the cell's own traffic too."""
+    own = _shrunk(F.col("convs"), F.col("clicks"), F.col("group_cr"), prior_clicks)
+    return others_rates(cells, cells, prior_clicks).withColumn("expected_cr", own)
 
 
 def poisson_deficit(convs: Column, expected: Column) -> Column:
@@ -80,11 +104,11 @@ def expected_conversions(offers: DataFrame, click_counts: DataFrame, conversions
                          prior_clicks: float = PRIOR_CLICKS) -> DataFrame:
     """The fitted model: one row per (geo, package, publisher) with traffic.
 
-    ``expected_convs`` is what the cell would convert at its group's rate;
+    ``expected_convs`` is what the cell would convert at the others' rate in its group;
     ``deficit`` scores how far it falls short; ``linked`` tells whether the
     publisher holds an active link to an offer of that geo and package.
     """
-    model = fit_rates(traffic_cells(offers, click_counts, conversions), prior_clicks)
+    model = fit_rates(traffic_cells(offers, traffic_totals(click_counts, conversions)), prior_clicks)
     linked = (publisher_links.where(F.col("is_active"))
               .select("offer_id", "publisher_id")
               .join(offers.select(F.col("id").alias("offer_id"), *GROUP), "offer_id")
@@ -103,30 +127,16 @@ def expected_conversions(offers: DataFrame, click_counts: DataFrame, conversions
 
 def score_pairs(offers: DataFrame, click_counts: DataFrame, conversions: DataFrame,
                 prior_clicks: float = PRIOR_CLICKS) -> DataFrame:
-    """Score each (smart offer, publisher) pair against its smart offer's
-    (geo, package) conversion rate."""
-    model = fit_rates(traffic_cells(offers, click_counts, conversions), prior_clicks)
-    group = model.select(F.col("geo").alias("m_geo"), F.col("package_name").alias("m_package"),
-                         "group_cr").distinct()
-    zero = F.lit(0).cast("bigint")
-    pairs = (click_counts.where(F.col("smart_offer_id") > 0)
-             .select("smart_offer_id", "publisher_id", "clicks", zero.alias("convs"))
-             .unionByName(conversions.where(F.col("smart_offer_id") > 0)
-                          .select("smart_offer_id", "publisher_id", zero.alias("clicks"),
-                                  F.lit(1).cast("bigint").alias("convs")))
-             .groupBy("smart_offer_id", "publisher_id")
-             .agg(F.sum("clicks").alias("clicks"), F.sum("convs").alias("convs")))
-    overall = model.select(F.try_divide(F.sum("convs"), F.sum("clicks"))).scalar()
-    smart = offers.select(F.col("id").alias("smart_offer_id"), *GROUP)
-    on = F.col("geo").eqNullSafe(F.col("m_geo")) & F.col("package_name").eqNullSafe(F.col("m_package"))
-    rate = F.coalesce(F.col("group_cr"), overall, F.lit(0.0))
-    expected = F.col("clicks") * F.col("expected_cr")
-    return (pairs.join(smart, "smart_offer_id", "left")
-            .join(group, on, "left")
+    """Score each (smart offer, publisher) pair against the rate of the other
+    publishers in its smart offer's (geo, package)."""
+    totals = traffic_totals(click_counts, conversions)
+    pairs = (totals.where(F.col("smart_offer_id") > 0).groupBy("smart_offer_id", "publisher_id")
+             .agg(F.sum("clicks").alias("clicks"), F.sum("convs").alias("convs"))
+             .join(offers.select(F.col("id").alias("smart_offer_id"), *GROUP), "smart_offer_id", "left"))
+    expected = F.col("clicks") * F.col("group_cr")
+    return (others_rates(pairs, traffic_cells(offers, totals), prior_clicks)
             .select("smart_offer_id", "publisher_id", *GROUP, "clicks", "convs",
-                    rate.alias("expected_cr"))
-            .select("smart_offer_id", "publisher_id", *GROUP, "clicks", "convs", "expected_cr",
-                    expected.alias("expected_convs"),
+                    F.col("group_cr").alias("expected_cr"), expected.alias("expected_convs"),
                     poisson_deficit(F.col("convs").cast("double"), expected).alias("score")))
 
 

@@ -21,11 +21,11 @@ from pyspark.sql import types as T
 from offerlake import schemas
 from offerlake.plans.assignment import (as_membership_rows, assign_memberships,
                                         find_new_memberships, system_publisher_links)
-from offerlake.plans.pricing import price_smart_offers, reprice_links, reprice_offers
+from offerlake.plans.current import take_current
 from offerlake.plans.incremental import VALUES, fact_totals, merge_totals
-from offerlake.plans.ranking import (apply_ranking, offer_stats_of, rank_from_stats, rank_offers,
-                                     write_ranking)
-from offerlake.plans.synthetic import pair_stats, stats_from_pair_totals, write_synthetic_part
+from offerlake.plans.pricing import (keep_prices, price_smart_offers, reprice_links, reprice_offers)
+from offerlake.plans.ranking import apply_ranking, rank_from_stats, rank_offers, write_ranking
+from offerlake.plans.synthetic import stats_from_pair_totals, write_synthetic_part
 from offerlake.session import ensure_checkpoint_dir, new_run_dir
 from offerlake.sources.store import TableStore, append, compact_tail, open_run_store, replace
 from offerlake.sources.tables import read_parquet, read_table, schema_of, stream_parquet, table_path
@@ -59,8 +59,8 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
 
     Inputs are the store's current version, or the explicit manifest
     ``tables``; the result is published as ``publish_as`` (default: the
-    next version). Ranking and synthetic conversions aggregate the fact
-    tables unless precomputed per-offer ``offer_stats`` and per-pair
+    next version). The fact tables are reduced once, for ranking and synthetic
+    conversions alike, unless per-offer ``offer_stats`` and per-pair
     ``smart_pair_stats`` are given (as kept by :func:`start_refresh`).
     Returns the published memberships with their smart offer's prices.
     """
@@ -75,9 +75,8 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
 
     offers = read("offers")
     if offer_stats is None or smart_pair_stats is None:
-        click_counts, conversions = read("click_counts"), read("conversions")
-        offer_stats = offer_stats_of(click_counts, conversions)
-        smart_pair_stats = pair_stats(click_counts, conversions)
+        totals = store.write_part("fact_totals", fact_totals(read("click_counts"), read("conversions"), FACT_KEYS))
+        offer_stats, smart_pair_stats = stats_from_fact_totals(read_parquet(spark, [totals], FACT_TOTALS))
 
     # Assignment: append new memberships, then system links for all members.
     memberships = read("memberships")
@@ -107,6 +106,7 @@ def run_cycle(store: TableStore, as_of: dt.date | str | None = None,
     published = replace(published, "publisher_links", links_next)
     published = replace(published, "memberships", memberships_next)
     published = replace(published, "rank_tallies", tallies)
+    published = keep_prices(store, published, prices_part)
     store.publish(publish_as, published)
     return with_smart_prices(read_parquet(spark, [memberships_next], schema_of("memberships")),
                              read_parquet(spark, [offers_part], schema_of("offers")))
@@ -118,6 +118,9 @@ FACT_TOTALS = T.StructType([T.StructField(k, T.LongType()) for k in FACT_KEYS] +
     T.StructField("convs", T.LongType()), T.StructField("revenue", T.DoubleType())])
 
 
+#: Tables that other systems keep changing while a refresh runs.
+RELATIONAL = ["offers", "memberships", "publisher_links", "click_log"]
+
 #: Manifest entry that names the last refresh batch in a version.
 LAST_BATCH = "refresh_batch"
 
@@ -137,7 +140,7 @@ def stats_from_fact_totals(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
 def start_refresh(store: TableStore, click_source: str, conversion_source: str,
                   as_of: dt.date | str | None = None, available_now: bool = False,
                   processing_time: str = "1 minute", max_files_per_trigger: int | None = None,
-                  compact_threshold: int = 100):
+                  compact_threshold: int = 100, current: dict[str, str] | None = None):
     """Keep the store current as fact files arrive, one cycle per micro-batch.
 
     A batch's new fact rows are appended to the fact tables and folded into
@@ -146,9 +149,12 @@ def start_refresh(store: TableStore, click_source: str, conversion_source: str,
     batch and of the key set, not of all history. Each batch builds on the
     latest version, whichever job published it, and names itself in the
     manifest; a batch that the manifest already holds was published before a
-    crash and is skipped, so no row counts and no price applies twice. Once ``compact_threshold``
-    batch parts pile up in a fact table they are merged into one. The store
-    must start at version 0 holding the fact tables and their ``fact_totals``.
+    crash and is skipped, so no row counts and no price applies twice. Once
+    ``compact_threshold`` batch parts pile up in a fact table they are merged
+    into one. ``current`` names the locations of tables that others keep
+    changing (offers, memberships, publisher_links, click_log); every cycle
+    first takes in what they hold by then. The store must start at version 0
+    holding the fact tables and their ``fact_totals``.
     """
     spark = store.spark
     clicks = stream_parquet(spark, click_source, schemas.CLICK_COUNTS, max_files_per_trigger)
@@ -163,7 +169,7 @@ def start_refresh(store: TableStore, click_source: str, conversion_source: str,
         tables = store.locations(version)
         if int(tables.get(LAST_BATCH, ["-1"])[0]) >= batch_id:
             return
-        tables = replace(tables, LAST_BATCH, str(batch_id))
+        tables = take_current(store, replace(tables, LAST_BATCH, str(batch_id)), current or {})
         batch = batch.persist()
         try:
             new_clicks = batch.where(F.col("kind") == "click").select("c.*")
@@ -197,8 +203,7 @@ def seed_refresh_store(spark: SparkSession, base_dir: str, root: str) -> TableSt
     """A refresh store at version 0: ``base_dir``'s relational tables, click log
     and postbacks, with empty fact tables and totals for the stream to fill."""
     store = TableStore(spark, root)
-    tables = {n: [table_path(base_dir, n)]
-              for n in ["offers", "memberships", "publisher_links", "click_log", "postbacks"]}
+    tables = {n: [table_path(base_dir, n)] for n in [*RELATIONAL, "postbacks"]}
     for name in ["click_counts", "conversions"]:
         tables[name] = [store.write_part(name, spark.createDataFrame([], schema_of(name)),
                                          part_id="seed")]
@@ -236,5 +241,6 @@ def daemon_refresh_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFr
     ensure_checkpoint_dir(spark)
     store = seed_refresh_store(spark, base_dir, new_run_dir(spark, "refresh"))
     start_refresh(store, table_path(base_dir, "click_counts"), table_path(base_dir, "conversions"),
-                  as_of, available_now=True).awaitTermination()
+                  as_of, available_now=True,
+                  current={n: table_path(base_dir, n) for n in RELATIONAL}).awaitTermination()
     return current_memberships(store)

@@ -13,12 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from offerlake.operators.changes import update_by_key
+from offerlake.operators.changes import missing_rows, update_by_key
 from offerlake.session import materialize, new_run_dir
 from offerlake.settings import PAYOUT_MARKUP
 from offerlake.sources.store import TableStore, open_run_store, replace
-from offerlake.sources.tables import read_table
+from offerlake.sources.tables import read_parquet, read_table
+
+PRICES = T.StructType([
+    T.StructField("smart_offer_id", T.LongType()), T.StructField("members", T.LongType()),
+    T.StructField("revenue", T.DoubleType()), T.StructField("payout", T.DoubleType())])
+COMPUTED_PRICES = T.StructType([f for f in PRICES.fields if f.name != "members"])
 
 
 # -- transformations ---------------------------------------------------------
@@ -157,6 +163,18 @@ def iterate_prices(offers: DataFrame, memberships: DataFrame, steps: int = 5,
 
 # -- jobs that write -----------------------------------------------------------
 
+def keep_prices(store: TableStore, tables: dict[str, list[str]], prices_part: str) -> dict[str, list[str]]:
+    """Manifest entries with this run's ``prices``, and in ``computed_prices`` the
+    last price of every smart offer that any run has priced."""
+    new = (_priced(read_parquet(store.spark, prices_part, PRICES)).drop("members")
+           .dropDuplicates(["smart_offer_id"]))
+    if "computed_prices" in tables:
+        old = read_parquet(store.spark, tables["computed_prices"], COMPUTED_PRICES)
+        new = new.unionByName(missing_rows(new, old, ["smart_offer_id"]))
+    return replace(replace(tables, "prices", prices_part), "computed_prices",
+                   store.write_part("computed_prices", new))
+
+
 def run_pricing(store: TableStore, markup: float = PAYOUT_MARKUP) -> DataFrame:
     """Reprice smart offers and their links in the store, then publish.
 
@@ -173,7 +191,7 @@ def run_pricing(store: TableStore, markup: float = PAYOUT_MARKUP) -> DataFrame:
     offers_part = store.write_part("offers", reprice_offers(offers, prices))
     links_part = store.write_part("publisher_links", reprice_links(links, prices))
     tables = replace(replace(tables, "offers", offers_part), "publisher_links", links_part)
-    store.publish(version + 1, tables)
+    store.publish(version + 1, keep_prices(store, tables, prices_part))
     return prices
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from offerlake import schemas
 
+#: Most input that a micro-batch takes when no file limit is given; the rest waits for the next.
+BATCH_BYTES = 32 << 30
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``base_dir``."""
@@ -31,8 +34,7 @@ def read_parquet(spark: SparkSession, paths: str | list[str], schema: T.StructTy
     """Read Parquet at ``paths`` with a declared schema, optionally pruned."""
     if isinstance(paths, str):
         paths = [paths]
-    df = spark.read.schema(schema).parquet(*paths)
-    return df.select(*columns) if columns else df
+    return spark.read.schema(schema).parquet(*paths).select(*(columns or schema.names))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
@@ -47,11 +49,13 @@ def stream_parquet(spark: SparkSession, location: str, schema: T.StructType,
 
     ``location`` is a folder of part files or a single ``.parquet`` file; a
     single file is watched through its folder with a name filter, since a
-    file source needs a folder to list.
+    file source needs a folder to list. A micro-batch takes at most
+    ``max_files_per_trigger`` files, or about ``BATCH_BYTES`` if that is not
+    given, so a long backlog arrives in several batches.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = (("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger
+             else ("maxBytesPerTrigger", BATCH_BYTES))
+    reader = spark.readStream.schema(schema).option(*limit)
     location = location.rstrip("/")
     folder, _, leaf = location.rpartition("/")
     if leaf.endswith(".parquet") and "." in leaf and _looks_like_file(location):

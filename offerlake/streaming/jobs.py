@@ -156,31 +156,36 @@ def _day_key(col: str = "stat_hour"):
 
 def start_hourly_clicks(spark: SparkSession, click_source: str, out_dir: str,
                         available_now: bool = True,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        writers: int = 16, compact_every: int = 100) -> StreamingQuery:
     """Click totals per (hour, smart offer, publisher) in state; after each
     batch the days holding touched hours are recomputed and rewritten in the
     hourly table (partitioned by UTC day, dynamic overwrite), however old the
-    hour is. Day partitions keep the file count per batch small."""
+    hour is. Nearly all new rows belong to one day, so ``writers`` tasks share
+    each day of a batch."""
     clicks = stream_parquet(spark, click_source, schemas.CLICK_COUNTS, max_files_per_trigger)
     totals = clicks.groupBy(*HOUR_KEYS).agg(F.sum("clicks").alias("clicks"))
     log_dir, hourly_dir = f"{out_dir}/totals", f"{out_dir}/hourly"
+    day_keys = [*HOUR_KEYS, "day_key"]
 
-    def rewrite_hours(changed: DataFrame, _: int) -> None:
-        touched = changed.select("day_key").distinct()
-        log = spark.read.parquet(log_dir).join(touched, "day_key", "left_semi")
-        latest = (log.groupBy(*HOUR_KEYS, "day_key")
-                  .agg(F.max_by("clicks", TOT.BATCH).alias("clicks")))
+    def rewrite_hours(_: DataFrame, batch_id: int) -> None:
+        # Days come from the partition just written; the batch is not computed again.
+        touched = (spark.read.parquet(log_dir).where(F.col(TOT.BATCH) == batch_id)
+                   .select("day_key").distinct())
+        latest = TOT.latest_totals(spark, log_dir, day_keys, ["clicks"]).join(touched, "day_key", "left_semi")
         hours = (latest.groupBy("day_key", "stat_hour", "smart_offer_id")
                  .agg(F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("publishers")))
-        (hours.repartition("day_key").write.mode("overwrite")
+        (hours.hint("rebalance", F.col("day_key")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day_key").parquet(hourly_dir))
 
     def prepare(batch: DataFrame) -> DataFrame:
-        # One file per touched day and batch instead of one per task and day.
-        return batch.withColumn("day_key", _day_key()).repartition("day_key")
+        # A few files per touched day and batch instead of one per task and day.
+        share = F.pmod(F.xxhash64(*HOUR_KEYS), F.lit(writers))
+        return batch.withColumn("day_key", _day_key()).repartition("day_key", share)
 
     return TOT.start_totals(totals, log_dir, f"{out_dir}/checkpoint", available_now,
-                            after_batch=rewrite_hours, prepare=prepare, partition_by=["day_key"])
+                            after_batch=rewrite_hours, prepare=prepare, partition_by=["day_key"],
+                            compact_every=compact_every, keys=day_keys, values=["clicks"])
 
 
 def stream_hourly_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,7 +204,8 @@ def start_synthetic_conversions(spark: SparkSession, click_source: str, conversi
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """After each batch, pairs that it made due get a synthetic record built
     from a usable click of ``as_of``, unless the pair already has one for that
-    day. The click log is read anew in each batch, so later days are seen. Records land in ``<out_dir>/postbacks/batch_id=<n>``."""
+    day. The click log is read anew in each batch, so later days are seen.
+    Records land in ``<out_dir>/postbacks/batch_id=<n>``."""
     facts = TOT.fact_stream(spark, click_source, conversion_source, PAIR,
                             max_files_per_trigger, smart_only=True)
     emitted_dir = f"{out_dir}/postbacks"

@@ -68,17 +68,19 @@ def start_totals(totals: DataFrame, log_dir: str, checkpoint_dir: str,
                  prepare: Callable[[DataFrame], DataFrame] | None = None,
                  partition_by: list[str] | None = None,
                  compact_every: int | None = 100,
-                 keys: list[str] | None = None) -> StreamingQuery:
+                 keys: list[str] | None = None,
+                 values: list[str] = VALUES) -> StreamingQuery:
     """Start the totals stream; ``after_batch`` runs once a batch is logged.
 
-    With ``keys`` given, the log is compacted every ``compact_every`` batches.
+    With ``keys`` given, the log is compacted every ``compact_every`` batches
+    to the latest ``values`` of each key.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = prepare(batch) if prepare else batch
         append_changes(changed, batch_id, log_dir, partition_by)
         if keys and compact_every and batch_id % compact_every == compact_every - 1:
-            compact_log(totals.sparkSession, log_dir, keys, upto=batch_id)
+            compact_log(totals.sparkSession, log_dir, keys, batch_id, values, partition_by)
         if after_batch is not None:
             after_batch(changed, batch_id)
 
@@ -125,13 +127,15 @@ def _latest(spark: SparkSession, log_dir: str, keys: list[str], values: list[str
 
 
 def compact_log(spark: SparkSession, log_dir: str, keys: list[str], upto: int,
-                values: list[str] = VALUES) -> None:
+                values: list[str] = VALUES, partition_by: list[str] | None = None) -> None:
     """Write the latest row per key as of batch ``upto`` as a compacted base.
 
     Rewriting the same ``upto`` (a replayed batch) replaces it with equal rows.
     """
-    (_latest(spark, log_dir, keys, values, upto=upto)
-     .write.mode("overwrite").parquet(f"{_compacted(log_dir)}/upto={upto}"))
+    latest = _latest(spark, log_dir, keys, values, upto=upto)
+    if partition_by:
+        latest = latest.hint("rebalance", *[F.col(c) for c in partition_by])
+    latest.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(f"{_compacted(log_dir)}/upto={upto}")
 
 
 def latest_totals(spark: SparkSession, log_dir: str, keys: list[str],

@@ -20,10 +20,10 @@ def test_held_out_days_beat_global_rate(spark, data_root):
     cc = read_table(spark, base, "click_counts")
     cv = read_table(spark, base, "conversions")
     cut = F.lit("2024-01-20").cast("timestamp")
-    train = M.fit_rates(M.traffic_cells(offers, cc.where(F.col("stat_hour") < cut),
-                                        cv.where(F.col("created_at") < cut)))
-    test = M.traffic_cells(offers, cc.where(F.col("stat_hour") >= cut),
-                           cv.where(F.col("created_at") >= cut))
+    train = M.fit_rates(M.traffic_cells(offers, M.traffic_totals(
+        cc.where(F.col("stat_hour") < cut), cv.where(F.col("created_at") < cut))))
+    test = M.traffic_cells(offers, M.traffic_totals(
+        cc.where(F.col("stat_hour") >= cut), cv.where(F.col("created_at") >= cut)))
     overall = train.select(F.sum("convs") / F.sum("clicks")).first()[0]
     keys = ["geo", "package_name", "publisher_id"]
     fitted = train.select(*[F.col(k).alias("k_" + k) for k in keys], "expected_cr")
@@ -54,23 +54,35 @@ def test_pair_scores_match_brute_force(spark):
     got = {(r.smart_offer_id, r.publisher_id): r for r in
            M.score_pairs(offers, clicks, convs, prior_clicks=prior).collect()}
 
-    # Brute force: group rates by geo/package (offer 9 is unknown: NULL group).
+    # Brute force: rates of the other publishers (offer 9 is unknown: NULL group).
     group_of = {2: ("US", "app.a"), 4: ("DE", "app.b"), 9: (None, None)}
-    traffic = {}
-    for offer, _, _, n in clicks.collect():
-        traffic.setdefault(group_of[offer], [0, 0])[0] += n
-    for offer, _, _, _ in convs.collect():
-        traffic.setdefault(group_of[offer], [0, 0])[1] += 1
-    overall = sum(v[1] for v in traffic.values()) / sum(v[0] for v in traffic.values())
-    geo_rate = {g[0]: (v[1] + prior * overall) / (v[0] + prior) for g, v in traffic.items()}
-    group_rate = {g: (v[1] + prior * geo_rate[g[0]]) / (v[0] + prior) for g, v in traffic.items()}
+    traffic = [(group_of[o], p, n, 0) for o, _, p, n in clicks.collect()]
+    traffic += [(group_of[r.offer_id], r.publisher_id, 0, 1) for r in convs.collect()]
+
+    def others_rate(group, publisher):
+        rate = 0.0
+        for inside, weight in ((lambda g: True, 0.0), (lambda g: g[0] == group[0], prior), (lambda g: g == group, prior)):
+            rest = [(n, c) for g, p, n, c in traffic if p != publisher and inside(g)]
+            rate = (sum(c for _, c in rest) + weight * rate) / (sum(n for n, _ in rest) + weight)
+        return rate
+
     smart_group = {1: ("US", "app.a"), 3: ("DE", "app.b")}
     pairs = {(1, 10): (50500, 3), (1, 11): (30000, 1), (3, 10): (20000, 3)}
     assert set(got) == set(pairs)
     for key, (n, c) in pairs.items():
-        mu = n * group_rate[smart_group[key[0]]]
+        mu = n * others_rate(smart_group[key[0]], key[1])
         d = _deviance(c, mu)
         expected_score = d if c < mu else -d
         assert got[key].clicks == n and got[key].convs == c
         assert math.isclose(got[key].expected_convs, mu, rel_tol=1e-9)
         assert math.isclose(got[key].score, expected_score, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_dominant_publisher_is_judged_by_the_others(spark):
+    # Made-up traffic: publisher 1 sends 90% of the clicks and converts far less than the others.
+    offers = spark.createDataFrame([(1, "US", "app.a")], "id long, geo string, package_name string")
+    totals = spark.createDataFrame([(1, 0, 1, 900_000, 9), (1, 0, 2, 50_000, 50), (1, 0, 3, 50_000, 50)],
+                                   "offer_id long, smart_offer_id long, publisher_id long, clicks long, convs long")
+    rates = {r.publisher_id: r.group_cr for r in M.fit_rates(M.traffic_cells(offers, totals)).collect()}
+    assert math.isclose(rates[1], 0.001, rel_tol=1e-9)
+    assert rates[2] < 0.0001

@@ -4,6 +4,7 @@ across a stop and restart, and when conversions arrive before their clicks."""
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlake.plans import ranking, synthetic
 from offerlake.sources.tables import read_table
@@ -94,15 +95,17 @@ def test_hourly_clicks_late_files(spark, split_facts):
     J.start_hourly_clicks(spark, f"{folder}/click_counts/*", out).awaitTermination()
     _stage(scratch, "hourly", {"click_counts": [0, 1, 2]})
     J.start_hourly_clicks(spark, f"{folder}/click_counts/*", out,
-                          max_files_per_trigger=1).awaitTermination()
+                          max_files_per_trigger=1, compact_every=2).awaitTermination()
     got = spark.read.parquet(f"{out}/hourly").select("stat_hour", "smart_offer_id", "clicks",
                                                      "publishers")
     assert_same_rows(got.collect(), duck(base).execute(J.STREAM_HOURLY_CLICKS_SQL).fetchall())
+    # Several tasks share the rows of one day in one batch.
+    one_day = (spark.read.parquet(f"{out}/totals").where("batch_id = 0")
+               .select("day_key", F.input_file_name().alias("file")).distinct().groupBy("day_key").count())
+    assert one_day.selectExpr("max(count)").first()[0] > 1
 
 
 def test_refresh_cycles_across_restart(spark, split_facts):
-    from pyspark.sql import functions as F
-
     from offerlake.plans import assignment, cycle, pricing
 
     base, scratch = split_facts
@@ -166,8 +169,6 @@ def test_refresh_replayed_batch_counts_once(spark, split_facts):
     """A crash after a batch's writes but before its commit replays the batch."""
     import os
 
-    from pyspark.sql import functions as F
-
     from offerlake.plans import cycle
 
     base, scratch = split_facts
