@@ -15,6 +15,7 @@ import datetime as dt
 
 from offerlake.session import create_session, ensure_checkpoint_dir
 from offerlake.sources.store import CYCLE_TABLES, TableStore
+from offerlake.sources.tables import table_path
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -25,6 +26,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--as-of", type=dt.date.fromisoformat, help="day to take clicks from")
     p.add_argument("--clicks", help="folder of click-count files (refresh)")
     p.add_argument("--conversions", help="folder of conversion files (refresh)")
+    p.add_argument("--current", help="folder of offers, memberships, links and clicks that others keep "
+                                     "changing, taken in before every cycle (refresh)")
+    p.add_argument("--max-files", type=int, help="most files of each source in one batch (refresh)")
     p.add_argument("--trigger", default="1 minute", help="refresh processing-time trigger")
     return p
 
@@ -36,10 +40,12 @@ def main(argv: list[str] | None = None) -> None:
     from offerlake.plans import assignment, cycle, pricing, ranking, synthetic
 
     if args.job == "refresh":
+        current = {n: table_path(args.current, n) for n in cycle.RELATIONAL} if args.current else None
         store = (cycle.seed_refresh_store(spark, args.seed, args.store) if args.seed
                  else TableStore(spark, args.store))
         cycle.start_refresh(store, args.clicks, args.conversions, args.as_of,
-                            processing_time=args.trigger).awaitTermination()
+                            processing_time=args.trigger, max_files_per_trigger=args.max_files,
+                            current=current).awaitTermination()
         return
     store = TableStore(spark, args.store)
     if args.seed:

@@ -7,12 +7,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Shuffle partitions before adaptive execution merges small ones.
+START_PARTITIONS = 2000
+
 # Settings every job relies on: UTC session time, ANSI arithmetic guarded by
 # try_divide in the jobs, and adaptive execution for runtime join choice,
-# partition coalescing and skew splitting. Shuffles start wide (set
-# ``shuffle_partitions`` to about shuffle bytes / 128 MB for the largest
-# stage) and adaptive execution coalesces them to ~128 MB partitions, so
-# tasks fit executor memory without spilling at any input size.
+# partition coalescing and skew splitting. Shuffles start with
+# START_PARTITIONS partitions unless ``shuffle_partitions`` is given (about
+# shuffle bytes / 128 MB for the largest stage), and adaptive execution
+# coalesces them to ~128 MB, so tasks fit executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -41,6 +44,8 @@ def create_session(master: str | None = None, app_name: str = "offerlake",
     conf["spark.ui.enabled"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    else:
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(START_PARTITIONS)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -48,7 +53,8 @@ def create_session(master: str | None = None, app_name: str = "offerlake",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
