@@ -36,13 +36,17 @@ def _shrunk(convs: Column, clicks: Column, parent: Column, prior: float) -> Colu
     return (convs + F.lit(prior) * parent) / (clicks + F.lit(prior))
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """Totals that several steps read, computed once."""
+    return materialize(df, new_run_dir(df.sparkSession, "traffic"))
+
+
 def traffic_totals(click_counts: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Clicks and conversions per offer, smart offer and publisher, written once."""
+    """Clicks and conversions per offer, smart offer and publisher."""
     keys, zero = ["offer_id", "smart_offer_id", "publisher_id"], F.lit(0).cast("bigint")
-    totals = (click_counts.select(*keys, "clicks", zero.alias("convs"))
-              .unionByName(conversions.select(*keys, zero.alias("clicks"), F.lit(1).cast("bigint").alias("convs")))
-              .groupBy(*keys).agg(F.sum("clicks").alias("clicks"), F.sum("convs").alias("convs")))
-    return materialize(totals, new_run_dir(totals.sparkSession, "traffic-totals"))
+    return (click_counts.select(*keys, "clicks", zero.alias("convs"))
+            .unionByName(conversions.select(*keys, zero.alias("clicks"), F.lit(1).cast("bigint").alias("convs")))
+            .groupBy(*keys).agg(F.sum("clicks").alias("clicks"), F.sum("convs").alias("convs")))
 
 
 def traffic_cells(offers: DataFrame, totals: DataFrame) -> DataFrame:
@@ -108,7 +112,7 @@ def expected_conversions(offers: DataFrame, click_counts: DataFrame, conversions
     ``deficit`` scores how far it falls short; ``linked`` tells whether the
     publisher holds an active link to an offer of that geo and package.
     """
-    model = fit_rates(traffic_cells(offers, traffic_totals(click_counts, conversions)), prior_clicks)
+    model = fit_rates(_written(traffic_cells(offers, traffic_totals(click_counts, conversions))), prior_clicks)
     linked = (publisher_links.where(F.col("is_active"))
               .select("offer_id", "publisher_id")
               .join(offers.select(F.col("id").alias("offer_id"), *GROUP), "offer_id")
@@ -129,12 +133,12 @@ def score_pairs(offers: DataFrame, click_counts: DataFrame, conversions: DataFra
                 prior_clicks: float = PRIOR_CLICKS) -> DataFrame:
     """Score each (smart offer, publisher) pair against the rate of the other
     publishers in its smart offer's (geo, package)."""
-    totals = traffic_totals(click_counts, conversions)
+    totals = _written(traffic_totals(click_counts, conversions))
     pairs = (totals.where(F.col("smart_offer_id") > 0).groupBy("smart_offer_id", "publisher_id")
              .agg(F.sum("clicks").alias("clicks"), F.sum("convs").alias("convs"))
              .join(offers.select(F.col("id").alias("smart_offer_id"), *GROUP), "smart_offer_id", "left"))
     expected = F.col("clicks") * F.col("group_cr")
-    return (others_rates(pairs, traffic_cells(offers, totals), prior_clicks)
+    return (others_rates(pairs, _written(traffic_cells(offers, totals)), prior_clicks)
             .select("smart_offer_id", "publisher_id", *GROUP, "clicks", "convs",
                     F.col("group_cr").alias("expected_cr"), expected.alias("expected_convs"),
                     poisson_deficit(F.col("convs").cast("double"), expected).alias("score")))
