@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of at most 1,024."""
-    return pack(docs, ranks_path())
+    """Place every document's tokens, ids included, in sequences of at most 1,024."""
+    return pack(docs, ranks_path(), keep_ids=True)
 
 
 STAGES = [

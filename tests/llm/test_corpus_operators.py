@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from offerlake.llm import (chat, mixing, packing, passages, quality_model, quality_rules, sharding, simhash,
                            toxicity, vector_search)
 
@@ -78,6 +79,14 @@ def test_packing_round_trip(docs, texts):
         assert sum(n for _, n in parts) <= 256
 
 
+def test_packed_corpus_holds_its_tokens(spark, docs, texts):
+    ids = defaultdict(list)
+    for r in sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: (r.doc_id, r.piece)):
+        ids[r.doc_id] += r.ids
+    coder = packing.Encoder(packing.ranks_path())
+    assert dict(ids) == {i: [*np.frombuffer(coder.plain(t or ""), "<u4"), 2] for i, t in texts.items()}
+
+
 @pytest.mark.parametrize("text", ["a  b", "a\n\nb \t c", " lead", "tail ", "it's odd 123 !?", "\0x y", "\n"])
 def test_tokens_of_odd_spaces(text):
     coder = packing.Encoder(packing.ranks_path())
