@@ -24,9 +24,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each near-duplicate group."""
+    """Keep one row of each near-duplicate group, of the smallest id.
+
+    Where that id has several rows, the smallest row stays.
+    """
     first = near_duplicates(docs).where("doc_id = component_id")
-    return docs.join(first, "doc_id", "left_semi")
+    rows = docs.join(first, "doc_id", "left_semi")
+    rest = F.struct(*(c for c in docs.columns if c != "doc_id"))
+    return rows.groupBy("doc_id").agg(F.min(rest).alias("row")).select("doc_id", "row.*").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +42,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until each source reaches its target weight."""
-    taken = (mix(docs.withColumn("sources", F.array("source"))).where("taken > 0")
-             .select("doc_id", F.expr("cast(taken div size as int)").alias("copies")))
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = save(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    taken = (mix(rows.select(F.col("row").alias("doc_id"), "text", F.array("source").alias("sources")))
+             .where("taken > 0")
+             .select(F.col("doc_id").alias("row"), F.expr("cast(taken div size as int)").alias("copies")))
+    return (rows.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(docs.columns))
 
 

@@ -87,6 +87,15 @@ def test_packed_corpus_holds_its_tokens(spark, docs, texts):
     assert dict(ids) == {i: [*np.frombuffer(coder.plain(t or ""), "<u4"), 2] for i, t in texts.items()}
 
 
+def test_repeated_rows_count_once_each(spark):
+    """One row of a group stays; in the mix every row has its own copies."""
+    rows = [(i, prose(i), "en", "s", 1, 9) for i in range(6)]
+    docs = spark.createDataFrame(rows + rows[:3] * 2 + [(9, prose(1), "en", "s", 1, 9)], SCHEMA)
+    assert sorted(corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == rows
+    mixed = Counter(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert mixed == {0: 3, 1: 3, 2: 3, 3: 1, 4: 1, 5: 1, 9: 1}
+
+
 @pytest.mark.parametrize("text", ["a  b", "a\n\nb \t c", " lead", "tail ", "it's odd 123 !?", "\0x y", "\n"])
 def test_tokens_of_odd_spaces(text):
     coder = packing.Encoder(packing.ranks_path())
