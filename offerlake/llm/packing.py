@@ -12,6 +12,7 @@ plan it makes is a short table by which the executors place every piece.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -40,7 +41,8 @@ class Encoder:
 
     Remembers the ids of up to ``remember`` words, so that common words cost
     one lookup. New words are encoded together, and their ids dealt back by the
-    number of bytes that each token stands for.
+    number of bytes that each token stands for. Tokens that the vocabulary's
+    JSON file, beside the rank file, adds to the ranks keep their single id.
     """
 
     def __init__(self, ranks_file: str, remember: int = 400_000):
@@ -53,11 +55,16 @@ class Encoder:
         self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.widths[rank] = len(token)
+        with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as file:
+            self.added = {t["content"]: t["id"].to_bytes(4, "little") for t in json.load(file)["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.added_at = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.known: dict[str, bytes] = {}
         self.remember = remember
 
     def plain(self, text: str) -> bytes:
-        return array("I", self.coder.encode_ordinary(text)).tobytes()
+        return b"".join(self.added[part] if i % 2 else array("I", self.coder.encode_ordinary(part)).tobytes()
+                        for i, part in enumerate(self.added_at.split(text)))
 
     def _learn(self, words: list[str]) -> None:
         joined = []
@@ -75,7 +82,7 @@ class Encoder:
             start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if WIDE_SPACE.search(t) else
+        split = [None if WIDE_SPACE.search(t) or self.added_at.search(t) else
                  t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if "\0" not in t else None
                  for t in texts]
         if len(self.known) > self.remember:

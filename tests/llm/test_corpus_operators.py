@@ -102,6 +102,15 @@ def test_tokens_of_odd_spaces(text):
     assert coder.encode([text, "some other words", text])[2] == coder.plain(text)
 
 
+@pytest.mark.parametrize("text", ["<|endoftext|>", "one <|endoftext|> two", "a  <|endoftext|><|endoftext|>\n b", "<|endoftext|"])
+def test_added_tokens_keep_their_id(text):
+    from tokenizers import Tokenizer
+
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = packing.Encoder(packing.ranks_path()).encode(["some words", text])[1]
+    assert np.frombuffer(found, "<u4").tolist() == coder.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_capacity_holds(rule):
     counts, capacity = {700: 3, 300: 10, 40: 50, 1: 200}, (1000, 8, 600_000)
