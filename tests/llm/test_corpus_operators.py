@@ -224,6 +224,20 @@ def test_shared_passages(spark):
     assert 7 not in left and 3 in left
 
 
+def test_exact_copies_in_any_order_are_found():
+    long, short = prose(1, 200), prose(2, 50)
+    text = f"{long} {short}"
+    for other in (f"{short} {prose(3, 90)} {long}", f"{short} {long}", f"{' '.join(long.split()[20:45])} {prose(4)} {text}"):
+        covered = set()
+        for first, n, begin, end, place, alike in passages.common_passages(text.encode(), other.encode(), 50, 0.8):
+            covered.update(range(first, first + n))
+            if alike == 1:
+                assert text[begin:end].split() == other.split()[place:place + n]
+        assert covered == set(range(250))
+    same = b"word " * 3000
+    assert [p[:2] for p in passages.common_passages(same, same, 50, 0.8)] == [(0, 3000)]
+
+
 def test_compact_windows_match_their_definition():
     rng = np.random.default_rng(8)
     values, owner = rng.permutation(60).astype(np.uint64), np.repeat([0, 1], [35, 25])
