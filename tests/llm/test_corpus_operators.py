@@ -224,6 +224,16 @@ def test_shared_passages(spark):
     assert 7 not in left and 3 in left
 
 
+def test_common_phrases_hide_no_shared_passage(spark):
+    """Earlier documents have every phrase of the passage, each among other words."""
+    shared = prose(1000, 60)
+    words = shared.split()
+    rows = [(i, " ".join(f"{' '.join(words[k:k + 5])} {prose(5000 + 100 * i + k, 50)}" for k in range(56))) for i in range(10)]
+    rows += [(20, f"{prose(1)} {shared} {prose(2)}"), (21, f"{prose(3)} {shared}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert [(r.doc_id, r.match_doc_id, r.words) for r in found] == [(21, 20, 60)]
+
+
 def test_exact_copies_in_any_order_are_found():
     long, short = prose(1, 200), prose(2, 50)
     text = f"{long} {short}"
