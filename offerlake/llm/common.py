@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,41 @@ def map_texts(df: DataFrame, columns: list[Column | str], schema: str,
     return inner.mapInArrow(run, kinds)
 
 
+def runs_of_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows of equal first column, a table for each, from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and held[-1].column(0)[0].as_py() != keys[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def bounded_cells(df: DataFrame, keys: list[str], spread: str, rows: int) -> DataFrame:
+    """Deal the rows of each group of equal ``keys`` into cells that one task can hold.
+
+    Adds ``cell``, a number that stands for the group and two of its blocks of
+    about ``rows`` rows, and ``block``. Any two rows of a group share a cell:
+    rows of one block the cell that has only this block, others the cell of
+    both. A group of up to ``rows`` rows is one block. Groups of one row are
+    left out.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    blocks = F.ceil(F.col("_n") / rows).cast("long")
+    return (df.join(sizes, keys)
+            .withColumn("block", F.pmod(F.xxhash64(spread), blocks))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .withColumn("cell", F.xxhash64(*keys, F.least("block", "_other"), F.greatest("block", "_other")))
+            .drop("_n", "_other"))
+
+
 def join_per_key(df: DataFrame, per_key: DataFrame, key: str, spread: str, parts: int = 64) -> DataFrame:
     """Left join of ``df`` with a table of one row per ``key``, also by ``part``.
 
