@@ -61,22 +61,24 @@ def runs_of_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def bounded_cells(df: DataFrame, keys: list[str], spread: str, rows: int) -> DataFrame:
+def bounded_cells(df: DataFrame, keys: list[str], spread: str, limit: int,
+                  weight: Column | None = None) -> DataFrame:
     """Deal the rows of each group of equal ``keys`` into cells that one task can hold.
 
     Adds ``cell``, a number that stands for the group and two of its blocks of
-    about ``rows`` rows, and ``block``. Any two rows of a group share a cell:
-    rows of one block the cell that has only this block, others the cell of
-    both. A group of up to ``rows`` rows is one block. Groups of one row are
-    left out.
+    about ``limit`` rows (or sum of ``weight``), and ``block``. Any two rows of a
+    group share a cell: rows of one block the cell that has only this block,
+    others the cell of both. A group up to ``limit`` is one block. Groups of one
+    row are left out.
     """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / rows).cast("long")
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.sum(
+        F.lit(1) if weight is None else weight).alias("_n")).where("_rows > 1")
+    blocks = F.ceil(F.col("_n") / limit).cast("long")
     return (df.join(sizes, keys)
             .withColumn("block", F.pmod(F.xxhash64(spread), blocks))
             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             .withColumn("cell", F.xxhash64(*keys, F.least("block", "_other"), F.greatest("block", "_other")))
-            .drop("_n", "_other"))
+            .drop("_rows", "_n", "_other"))
 
 
 def join_per_key(df: DataFrame, per_key: DataFrame, key: str, spread: str, parts: int = 64) -> DataFrame:
