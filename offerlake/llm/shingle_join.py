@@ -16,7 +16,8 @@ exact:
 * Where a region still holds documents of several groups, they are joined
   recursively: pivots create Voronoi regions, and a document is replicated to
   every region whose pivot is at most twice the allowed distance farther away
-  than its nearest one, until a region is small enough to compare its pairs.
+  than its nearest one, until regions are small or cannot be told apart; then
+  their pairs are compared.
 """
 
 from __future__ import annotations
@@ -96,21 +97,23 @@ def regions(sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("s.shingle").alias("region"), "text_id"))
 
 
-def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= percent * (len(a) + len(b) - common)
+def around_pivots(placed: DataFrame) -> DataFrame:
+    """``region, text_id, pivot``: the texts of each region beside its pivot."""
+    pivots = placed.groupBy("region").agg(
+        F.min(F.struct(F.xxhash64("text_id"), F.col("text_id").alias("pivot"))).alias("p"),
+        F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    return placed.join(pivots, "region").select("region", "text_id", "p.pivot").where("text_id != pivot")
 
 
-def linked_to_pivots(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_to_pivots(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``src, dst`` for each text that links with a pivot of one of its regions."""
-    pivots = placed.groupBy("region").agg(
-        F.min(F.struct(F.xxhash64("text_id"), F.col("text_id").alias("dst"))).alias("p"), F.count(F.lit(1)).alias("texts"))
-    pairs = (placed.join(pivots.where("texts > 1"), "region")
-             .select(F.col("text_id").alias("src"), "p.dst").where("src != dst").distinct())
-    sides = [sets.select(F.col("text_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("shingles").alias(side + "_set"))
-             for side in ("src", "dst")]
+    src, dst = (sets.select(F.col("text_id").alias(side), F.col("n").alias(f"n_{side}"),
+                            F.col("shingles").alias(f"{side}_set")) for side in ("src", "dst"))
+    least, most = F.least("n_src", "n_dst"), F.greatest("n_src", "n_dst")
     common = F.size(F.array_intersect("src_set", "dst_set"))
-    return (pairs.join(sides[0], "src").join(sides[1], "dst").withColumn("common", common)
+    pairs = around.select(F.col("text_id").alias("src"), F.col("pivot").alias("dst")).distinct()
+    sized = pairs.join(src.drop("src_set"), "src").join(dst.drop("dst_set"), "dst").where(least * 100 >= most * percent)
+    return (sized.join(src.drop("n_src"), "src").join(dst.drop("n_dst"), "dst").withColumn("common", common)
             .where(F.col("common") * 100 >= (F.col("n_src") + F.col("n_dst") - F.col("common")) * percent)
             .select("src", "dst"))
 
@@ -119,55 +122,68 @@ class Region:
     """Texts that one task joins: their sets, groups so far, and links found."""
 
     def __init__(self, sets: list[np.ndarray], groups: np.ndarray, blocks: np.ndarray, percent: int):
-        self.sets, self.groups, self.blocks, self.percent = sets, groups, blocks, percent
-        self.across = len(np.unique(blocks)) > 1
+        self.sizes = np.array([len(s) for s in sets])
+        shingles, places = np.unique(np.concatenate(sets), return_inverse=True)
+        self.places = np.split(places, np.cumsum(self.sizes)[:-1])
+        self.mark = np.zeros(len(shingles), np.int64)
+        self.groups, self.percent = groups, percent
+        self.blocks = blocks if len(np.unique(blocks)) > 1 else np.arange(len(sets))
         self.links: list[tuple[int, int]] = []
 
-    def _distances(self, rows: np.ndarray, pivot: int) -> np.ndarray:
-        target = self.sets[pivot]
-        common = np.array([len(np.intersect1d(self.sets[r], target, assume_unique=True)) for r in rows])
-        sizes = np.array([len(self.sets[r]) for r in rows])
-        return 1 - common / (sizes + len(target) - common)
-
-    def join(self, rows: np.ndarray, leaf: int = 24, pivots: int = 4) -> None:
-        """Find links between groups among ``rows`` that keep groups whole."""
+    def _shared(self, rows: np.ndarray, with_rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row of ``with_rows`` and how many shingles each of ``rows`` shares with it."""
+        flat = np.concatenate([self.places[r] for r in rows])
+        starts = np.cumsum(self.sizes[rows]) - self.sizes[rows]
+        for row in with_rows:
+            self.mark[self.places[row]] = 1
+            yield row, np.add.reduceat(self.mark[flat], starts)
+            self.mark[self.places[row]] = 0
+
+    def join(self, rows: np.ndarray, leaf: int = 64, pivots: int = 4) -> None:
+        """Find links between groups among ``rows``, enough to connect what is connected."""
         if len(np.unique(self.groups[rows])) < 2:
             return
-        allowed = 1 - self.percent / 100 + 1e-9
-        chosen = rows[::max(1, len(rows) // pivots)][:pivots]
-        far = np.stack([self._distances(rows, p) for p in chosen], axis=1)
-        near = far <= far.min(axis=1, keepdims=True) + 2 * allowed
-        if len(rows) > leaf and not near.all(axis=0).any():
-            for cell in near.T:
-                self.join(rows[cell], leaf, pivots)
-            return
-        for i, row in enumerate(rows):
-            close = (np.abs(far[i + 1:] - far[i]) <= allowed).all(axis=1)
-            for other in rows[i + 1:][close]:
-                if self.groups[row] != self.groups[other] and not (
-                        self.across and self.blocks[row] == self.blocks[other]) and linked(
-                        self.sets[row], self.sets[other], self.percent):
+        if len(rows) > leaf:
+            chosen = rows[::len(rows) // pivots][:pivots]
+            far = np.stack([1 - common / (self.sizes[rows] + self.sizes[pivot] - common)
+                            for pivot, common in self._shared(rows, chosen)], axis=1)
+            near = far <= far.min(axis=1, keepdims=True) + 2 * (1 - self.percent / 100) + 1e-9
+            # Regions that overlap too much would cost more than comparing all pairs.
+            if 2 * (near.sum(axis=0) ** 2).sum() < len(rows) ** 2:
+                for cell in near.T:
+                    self.join(rows[cell], leaf, pivots)
+                return
+        for row, common in self._shared(rows, rows):
+            linked = (100 * common >= self.percent * (self.sizes[rows] + self.sizes[row] - common)) & (
+                self.blocks[rows] != self.blocks[row])
+            for other in rows[linked]:
+                if self.groups[other] != self.groups[row]:
                     self.links.append((row, other))
                     self.groups[self.groups == self.groups[other]] = self.groups[row]
 
 
-def linked_inside(placed: DataFrame, sets: DataFrame, groups: DataFrame, percent: int,
+def linked_inside(around: DataFrame, sets: DataFrame, groups: DataFrame, percent: int,
                   cell_shingles: int = 2_000_000) -> DataFrame:
     """``src, dst`` links that join texts of different ``groups`` in one region."""
-    known = placed.join(groups.withColumnRenamed("vertex", "text_id"), "text_id", "left").select(
-        "region", "text_id", F.coalesce("component", "text_id").alias("group"))
+    # Sizes of linked sets are at most one size class apart.
+    size_class = F.floor(F.log("n") / (F.log(F.lit(100 / percent)) * 1.0001))
+    known = (around.select("region", "text_id").join(sets.select("text_id", "n"), "text_id")
+             .join(groups.withColumnRenamed("vertex", "text_id"), "text_id", "left")
+             .select(F.explode(F.array(size_class, size_class + 1)).alias("size_class"), "region", "text_id", "n",
+                     F.coalesce("component", "text_id").alias("group"))
+             .withColumn("region", F.xxhash64("region", "size_class")))
     # Regions of the same texts are joined once.
     mark = F.xxhash64("text_id")
     undecided = (known.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                              F.bit_xor(mark).alias("a"), F.sum(F.shiftright(mark, 20)).alias("b"))
                  .where("low != high").groupBy("a", "b").agg(F.min("region").alias("region")).select("region"))
-    sized = known.join(undecided, "region", "left_semi").join(sets.select("text_id", "n"), "text_id")
-    cells = bounded_cells(sized, ["region"], "text_id", cell_shingles, F.col("n"))
+    cells = bounded_cells(save(known.join(undecided, "region", "left_semi"), "undecided"), ["region"], "text_id",
+                          cell_shingles, F.col("n"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in runs_of_equal(batches):
             ids, groups, blocks = (cell.column(i).to_numpy() for i in (1, 2, 3))
-            region = Region([np.asarray(s.values) for s in cell.column(4)], groups.copy(), blocks, percent)
+            region = Region([s.values.to_numpy() for s in cell.column(4)], groups.copy(), blocks, percent)
             region.join(np.arange(len(ids)))
             if region.links:
                 src, dst = np.array(region.links).T
@@ -192,10 +208,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     sampled = save(shingle_sets(docs, words, SAMPLE), "shingle-sample")
     chosen = save(may_link(sampled, percent), "candidates")
     again = shingle_sets(docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi"), words)
-    sets = save(again.join(chosen, ["text_id", "doc_id"], "left_semi").dropDuplicates(["text_id"]), "shingles")
-    placed = save(regions(sets, percent), "regions")
-    first = save(linked_to_pivots(placed, sets, percent), "pivot-links")
-    more = linked_inside(placed, sets, connected_components(first), percent)
+    whole = save(again.join(chosen, ["text_id", "doc_id"], "left_semi").dropDuplicates(["text_id"]), "shingles")
+    sets = whole.join(save(may_link(whole, percent).select("text_id"), "candidates"), "text_id", "left_semi")
+    around = save(around_pivots(save(regions(sets, percent), "regions")), "pivots")
+    first = save(linked_to_pivots(around, sets, percent), "pivot-links")
+    more = save(linked_inside(around, sets, connected_components(first), percent), "region-links")
     groups = connected_components(first.unionByName(more)).withColumnRenamed("vertex", "text_id")
     known = sampled.select("doc_id", "n", "text_id").join(groups, "text_id", "left").withColumn(
         "group", F.when(F.col("n") > 0, F.coalesce("component", "text_id")))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from offerlake.llm import shingle_join
-from offerlake.llm.shingle_join import Region, linked, similar_documents
+from offerlake.llm.shingle_join import Region, similar_documents
 
 
 def _expected(texts, words, percent):
@@ -65,7 +65,9 @@ def test_region_finds_every_link_between_groups():
     region.join(np.arange(len(sets)))
     for i in range(len(sets)):
         for j in range(i):
-            assert not linked(sets[i], sets[j], 85) or region.groups[i] == region.groups[j]
+            common = len(np.intersect1d(sets[i], sets[j]))
+            linked = 100 * common >= 85 * (len(sets[i]) + len(sets[j]) - common)
+            assert not linked or region.groups[i] == region.groups[j]
 
 
 def test_repeated_rows_and_no_rows(spark):
