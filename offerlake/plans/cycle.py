@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from offerlake import schemas
 from offerlake.plans.assignment import (as_membership_rows, assign_memberships,
                                         find_new_memberships, system_publisher_links)
-from offerlake.plans.current import take_current
+from offerlake.plans.current import KEYS, note_sources, take_current
 from offerlake.plans.incremental import VALUES, fact_totals, merge_totals
 from offerlake.plans.pricing import (keep_prices, price_smart_offers, reprice_links, reprice_offers)
 from offerlake.plans.ranking import apply_ranking, rank_from_stats, rank_offers, write_ranking
@@ -153,7 +153,7 @@ def start_refresh(store: TableStore, click_source: str, conversion_source: str,
     ``compact_threshold`` batch parts pile up in a fact table they are merged
     into one. ``current`` names the locations of tables that others keep
     changing (offers, memberships, publisher_links, click_log); every cycle
-    first takes in what they hold by then. The store must start at version 0
+    first takes in what they hold by then, and drops what they no longer hold. The store must start at version 0
     holding the fact tables and their ``fact_totals``.
     """
     spark = store.spark
@@ -209,6 +209,7 @@ def seed_refresh_store(spark: SparkSession, base_dir: str, root: str) -> TableSt
                                          part_id="seed")]
     tables["fact_totals"] = [store.write_part(
         "fact_totals", spark.createDataFrame([], FACT_TOTALS), part_id="seed")]
+    tables = note_sources(store, tables, {n: read_table(spark, base_dir, n) for n in KEYS})
     store.publish(0, tables)
     return store
 

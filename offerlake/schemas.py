@@ -64,6 +64,15 @@ POSTBACKS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+# The click counts with the time at which each row was loaded.
+CLICK_ARRIVALS = T.StructType(CLICK_COUNTS.fields + [T.StructField("loaded_at", T.TimestampType())])
+
+REFRESH_RUNS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("read_at", T.TimestampType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 # Postbacks as a store keeps them: synthetic ones also name their pair and day.
 STORED_POSTBACKS = T.StructType(POSTBACKS.fields + [
     T.StructField("offer_id", T.LongType()),
@@ -104,4 +113,6 @@ TABLES = {
     "conversions": CONVERSIONS,
     "click_log": CLICK_LOG,
     "postbacks": POSTBACKS,
+    "click_arrivals": CLICK_ARRIVALS,
+    "refresh_runs": REFRESH_RUNS,
 }

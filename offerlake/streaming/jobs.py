@@ -202,9 +202,10 @@ def start_synthetic_conversions(spark: SparkSession, click_source: str, conversi
                                 click_log_source: str, out_dir: str,
                                 as_of: dt.date | str | None = None, available_now: bool = True,
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """After each batch, pairs that it made due get a synthetic record built
-    from a usable click of ``as_of``, unless the pair already has one for that
-    day. The click log is read anew in each batch, so later days are seen.
+    """After each batch, due pairs get a synthetic record built from a usable
+    click of ``as_of``, unless the pair already has one for that day. A pair
+    without such a click waits: it is tried again in each later batch. The click
+    log is read anew in each batch, so later clicks and days are seen.
     Records land in ``<out_dir>/postbacks/batch_id=<n>``."""
     facts = TOT.fact_stream(spark, click_source, conversion_source, PAIR,
                             max_files_per_trigger, smart_only=True)
@@ -213,8 +214,9 @@ def start_synthetic_conversions(spark: SparkSession, click_source: str, conversi
     # An empty append creates the folder, so the first batch can read it.
     spark.createDataFrame([], RECORD_SCHEMA).write.mode("append").parquet(emitted_dir)
 
-    def emit(changed: DataFrame, batch_id: int) -> None:
-        due = changed.where((F.col("clicks") > CLICK_INTERVAL) & rules.is_due("clicks", "convs"))
+    def emit(_: DataFrame, batch_id: int) -> None:
+        pairs = TOT.latest_totals(spark, f"{out_dir}/totals", PAIR)
+        due = pairs.where((F.col("clicks") > CLICK_INTERVAL) & rules.is_due("clicks", "convs"))
         click_log = read_parquet(spark, [click_log_source], schemas.CLICK_LOG)
         day = resolve_as_of(click_log, as_of)
         records = shape_records(pick_clicks(due, click_log, as_of))
@@ -227,7 +229,7 @@ def start_synthetic_conversions(spark: SparkSession, click_source: str, conversi
         TOT.append_changes(rows, batch_id, emitted_dir)
 
     return TOT.start_totals(TOT.running_totals(facts, PAIR), f"{out_dir}/totals",
-                            f"{out_dir}/checkpoint", available_now, after_batch=emit)
+                            f"{out_dir}/checkpoint", available_now, after_batch=emit, keys=PAIR)
 
 
 def stream_synthetic_conversions(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

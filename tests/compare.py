@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TRACKER_TABLES = ["offers", "memberships", "publisher_links", "click_counts", "conversions",
-                  "click_log", "postbacks"]
+                  "click_log", "postbacks", "click_arrivals", "refresh_runs"]
 
 
 def data_root() -> str:

@@ -4,8 +4,9 @@ tables (nulls, repeated rows, repeated keys, malformed ids)."""
 
 import pytest
 
-from offerlake.plans import (assignment, groups, incremental, ingestion, pricing, ranking,
-                             reports, synthetic)
+from offerlake.plans import (assignment, backtest, click_times, freshness, groups, incremental, ingestion, markets,
+                             pricing, ranking, reports, synthetic)
+from offerlake.streaming import day_close
 from tests.compare import check_against_sql
 
 QUERIES = [
@@ -63,6 +64,12 @@ QUERIES = [
     (ingestion, "ingest_postbacks"),
     (ingestion, "stream_conversion_ingest"),
     (ingestion, "stream_postback_ingest"),
+    (day_close, "stream_day_close_job"),
+    (backtest, "rank_backtest_job"),
+    (freshness, "refresh_lag"),
+    (click_times, "conversion_click_match"),
+    (click_times, "click_bursts"),
+    (markets, "earnings_by_market"),
 ]
 
 

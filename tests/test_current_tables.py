@@ -53,6 +53,26 @@ def test_refresh_takes_in_changed_offers(spark, tables):
     assert links[1, 7] == pytest.approx(9.1) and len(links) == 4
 
 
+def test_refresh_follows_removals_and_keeps_its_own_rows(spark, tables):
+    # Offer 6 is a member by hand only, so no cycle brings it back.
+    by_hand = ("FR", "other", 2.0, None)
+    _write(spark, tables, {"memberships": [(6, 1, None, None)], "offers": [(6, False, "active", *by_hand)]}, mode="append")
+    _write(spark, tables, {"publisher_links": [(2, 8, True, 0.1)]}, mode="append")
+    store = cycle.seed_refresh_store(spark, tables, new_run_dir(spark, "refresh"))
+    live = {n: table_path(tables, n) for n in ("offers", "memberships", "publisher_links")}
+
+    def refresh():
+        cycle.start_refresh(store, table_path(tables, "click_counts"), table_path(tables, "conversions"),
+                            as_of="2024-01-30", available_now=True, current=live).awaitTermination()
+        return ({r.offer_id for r in store.read("memberships").collect()},
+                {(r.offer_id, r.publisher_id) for r in store.read("publisher_links").collect()})
+
+    assert refresh() == ({2, 3, 6}, {(1, 7), (2, 8), (2, 1248), (3, 1248), (6, 1248)})
+    _write(spark, tables, {"memberships": [], "publisher_links": [(1, 7, True, 0.5)]})
+    _write(spark, tables, {"click_counts": [(2, 1, 7, 50, HOUR)]}, mode="append")
+    assert refresh() == ({2, 3}, {(1, 7), (2, 1248), (3, 1248), (6, 1248)})
+
+
 def test_computed_prices_outlive_their_source(spark):
     source = spark.createDataFrame(_offers((1, True, "active", 0.0), (2, False, "active", 4.0), (3, True, "active", 5.0)),
                                    schemas.OFFERS)

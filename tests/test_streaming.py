@@ -1,12 +1,15 @@
 """Streaming results equal the batch results whatever the micro-batch split,
 across a stop and restart, and when conversions arrive before their clicks."""
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from offerlake import schemas
 from offerlake.plans import ranking, synthetic
+from offerlake.session import new_run_dir
 from offerlake.sources.tables import read_table
 from offerlake.streaming import jobs as J
 from tests.compare import assert_same_rows, duck
@@ -205,3 +208,26 @@ def test_offer_totals_replayed_batch_counts_once(spark, split_facts):
     J.start_offer_totals(spark, *_sources(folder), out, max_files_per_trigger=2).awaitTermination()
     ref = duck(base).execute(J.STREAM_OFFER_TOTALS_SQL).fetchall()
     assert_same_rows(J.offer_totals_table(spark, out).collect(), ref)
+
+
+def test_due_pair_waits_for_a_click(spark):
+    hour, folder = dt.datetime(2024, 1, 30, 12), new_run_dir(spark, "waiting")
+
+    def add(name, *rows):
+        spark.createDataFrame(rows, schemas.TABLES[name]).coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+
+    def emitted():
+        J.start_synthetic_conversions(spark, f"{folder}/click_counts", f"{folder}/conversions", f"{folder}/click_log",
+                                      f"{folder}/out", as_of="2024-01-30").awaitTermination()
+        return [(r.offer_id, r.affiliate_id) for r in spark.read.parquet(f"{folder}/out/postbacks").collect()]
+
+    add("click_counts", (2, 1, 7, 20_000, hour))
+    add("conversions")
+    add("click_log")
+    assert emitted() == []
+    # The click comes with traffic of another pair only.
+    add("click_log", ("0b8f7a52-5d7c-4c3e-9a53-0d2f6c1b7e11", hour, hour.date(), 2, 1, 7))
+    add("click_counts", (2, 1, 8, 1, hour))
+    assert emitted() == [(1, 7)]
+    add("click_counts", (2, 1, 8, 1, hour))
+    assert emitted() == [(1, 7)]
