@@ -2,10 +2,11 @@ r"""Chat formatting that proves itself by reading its own output back.
 
 A turn is rendered as ``<|im_start|>role``, a line end, the text and
 ``<|im_end|>`` with a line end. A deterministic parser recovers the turns from
-the rendered text. Where they differ from the source, because a text holds
-something that reads like a mark, the conversation's texts are escaped: every
-``<``, any backslashes, ``|`` gets one backslash more. The parser takes one
-away, so the escaped form always reads back exactly.
+the rendered text. It takes a control string for what a tokenizer would take it
+for, wherever it stands, so a text that holds one does not read back as it was.
+Then the conversation's texts are escaped: every ``<``, any backslashes, ``|``
+gets one backslash more. The parser takes one away, so the escaped form always
+reads back exactly, and the only marks in it are the template's own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END, LINE_END = "<|im_start|>", "<|im_end|>\n", "<|line_end|>"
+#: Anything of this form can be a control token, such as the template's marks.
+CONTROL = r"<\|\w+\|>"
 
 
 def escape(text: Column) -> Column:
@@ -43,17 +46,19 @@ def formatted_text(segments: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """Turns ``role, text`` of a formatted conversation; null roles mark what is no turn."""
+    """Turns ``role, text`` of a formatted conversation; null roles mark what is
+    no turn, or one with a control string inside."""
     def turn(piece: Column) -> Column:
         body = F.substring(piece, F.lit(len(START) + 1), F.length(piece))
         role = F.substring_index(body, "\n", 1)
         text = F.substring(body, F.length(role) + 2, F.length(body))
+        name = F.replace(role, F.lit(LINE_END), F.lit("\n"))
+        whole = F.startswith(piece, F.lit(START)) & ~F.rlike(F.concat(name, F.lit("\n"), text), F.lit(CONTROL))
         return F.struct(
-            F.when(F.startswith(piece, F.lit(START)),
-                   unescape(F.replace(role, F.lit(LINE_END), F.lit("\n")))).alias("role"),
+            F.when(whole, unescape(name)).alias("role"),
             unescape(text).alias("text"))
 
-    pieces = F.split(formatted, r"<\|im_end\|>\n", -1)
+    pieces = F.split(formatted, r"<\|im_end\|>\n?", -1)
     return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), turn)
 
 

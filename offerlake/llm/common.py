@@ -44,6 +44,17 @@ def map_texts(df: DataFrame, columns: list[Column | str], schema: str,
     return inner.mapInArrow(run, kinds)
 
 
+def smallest_hashes(df: DataFrame, key: str, rows: int, total: int) -> DataFrame:
+    """The ``rows`` rows of least hash of ``key`` among about ``total``.
+
+    A threshold first leaves about twice as many, so what is sorted does not
+    grow with the table; a smaller ``total`` than there are rows is safe.
+    """
+    low, share = -(1 << 63), min(1.0, (2 * rows + 100) / max(total, 1))
+    near = df if share == 1 else df.where(F.xxhash64(key) < F.lit(low + int(share * (1 << 64))))
+    return near.orderBy(F.xxhash64(key), key).limit(rows)
+
+
 def runs_of_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows of equal first column, a table for each, from batches sorted by it."""
     held: list[pa.RecordBatch] = []

@@ -92,7 +92,7 @@ def route(capacity: dict[tuple, int], quotas: dict[str | None, int],
 
 
 def mix(docs: DataFrame, sources: str = "sources", weights: tuple[int, ...] = (1, 2, 3),
-        limit: int = 3, seed: int = 0) -> DataFrame:
+        limit: int = 3, seed: int = 0, identity: str = "doc_id") -> DataFrame:
     """``doc_id, size, quotas, taken`` for every row of ``docs``.
 
     The column ``sources`` lists the sources of a document. ``quotas`` holds
@@ -100,15 +100,16 @@ def mix(docs: DataFrame, sources: str = "sources", weights: tuple[int, ...] = (1
     mix takes from the document, repeats counted: a multiple of its size, at
     most ``limit`` times. Null and empty texts have size 0 and are never taken;
     repeated rows count each; an empty table gives an empty result. The same
-    rows and seed give the same mix.
+    rows and seed give the same mix, however the rows are stored: which ones are
+    chosen depends on ``identity``, text and sources only.
     """
     spark = docs.sparkSession
     sized = save(docs.select(
         "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.array_sort(F.array_distinct(sources)).alias("members"))
+        F.array_sort(F.array_distinct(sources)).alias("members"),
+        F.xxhash64(F.lit(seed), identity, "text", sources).alias("seed"))
         .withColumn("pattern", F.to_json("members", {"ignoreNullFields": "false"}))
-        .withColumn("row", F.monotonically_increasing_id())
-        .withColumn("seed", F.xxhash64(F.lit(seed), "doc_id", "row")), "sizes")
+        .withColumn("row", F.monotonically_increasing_id()), "sizes")
     found = sized.groupBy("pattern").agg(F.first("members").alias("m"), F.sum("size").alias("n")).collect()
     sizes: dict = defaultdict(int)
     for r in found:

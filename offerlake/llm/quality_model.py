@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import map_texts, read, save
+from offerlake.llm.common import map_texts, read, save, smallest_hashes
 
 SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 LOUD = np.frombuffer(b"!?", np.uint8)
@@ -158,7 +158,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = 2
     shapes = save(map_texts(docs, ["doc_id", F.col("text").cast("binary")],
                             "doc_id long, x array<double>", work), "features")
     known = labels.where("quality is not null").select(F.col("doc_id"), F.col("quality").cast("double"))
-    sample = (shapes.where(~held_out("doc_id", 4, 2)).join(known, "doc_id")
+    known = known.where(~held_out("doc_id", 4, 2))
+    sample = (shapes.join(smallest_hashes(known, "doc_id", max_training_rows, known.count()), "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_training_rows).toPandas())
     x = np.array(sample["x"].tolist()).reshape(len(sample), len(FEATURES))
     model = AdditiveModel.fit(x, sample["quality"].to_numpy())

@@ -16,7 +16,7 @@ import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import map_texts, read
+from offerlake.llm.common import map_texts, read, smallest_hashes
 from offerlake.llm.quality_model import AdditiveModel, held_out
 
 #: Stands before each word; with it, a match of SHORTEST bytes starts at a word's beginning.
@@ -119,8 +119,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int =
     each; without labels every score is 0.5. ``predicted`` is 1 from a score of 0.7.
     """
     known = (labels.where(F.col("toxic").isNotNull() & ~held_out("doc_id", 3, 1))
-             .select("doc_id", "toxic").dropDuplicates(["doc_id"])
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows))
+             .select("doc_id", "toxic").dropDuplicates(["doc_id"]))
+    known = smallest_hashes(known, "doc_id", max_training_rows, known.count())
     rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(known, "doc_id")
             .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_training_rows).collect())
     contents, model = train([bytes(r.text or b"") for r in rows], np.array([r.toxic for r in rows], int))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from offerlake.llm.common import map_texts, read, save
+from offerlake.llm.common import map_texts, read, save, smallest_hashes
 
 
 def _whole(vector: str, scale: int) -> Column:
@@ -50,17 +50,22 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
 
     ``vectors`` holds ``vec_id`` and ``embedding``; components count as
     ``floor(scale * x)``, so scores are whole numbers. A query never matches its
-    own id; ties go to the smaller id. Null vectors, empty ones, those with null
-    or non-finite components and those of another length than the first pivot
-    take no part. Empty tables give empty results.
+    own id; ties go to the smaller id. Only vectors of equal length can match, so
+    each length is searched by itself. Null vectors, empty ones and those with
+    null or non-finite components take no part. Empty tables give empty results.
     """
     whole = save(vectors.where(_usable("embedding")).select(
         "vec_id", _whole("embedding", scale).alias("v"), is_query.alias("is_query")), "vectors")
-    centres = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("v").collect()
-    if not centres:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    width = len(centres[0].v)
-    points = np.array([c.v for c in centres if len(c.v) == width]).reshape(-1, width)
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    for r in whole.groupBy(F.size("v").alias("width")).agg(F.count(F.lit(1)).alias("n")).orderBy("width").collect():
+        found = found.unionByName(_matches(whole.where(F.size("v") == r.width), r.width, r.n, k, pivots, block_rows))
+    return found
+
+
+def _matches(whole: DataFrame, width: int, total: int, k: int, pivots: int, block_rows: int) -> DataFrame:
+    """Matches among the ``total`` vectors of ``whole``, all of length ``width``."""
+    centres = smallest_hashes(whole, "vec_id", pivots, total).select("v").collect()
+    points = np.array([c.v for c in centres]).reshape(-1, width)
 
     def assign(ids, rows, queries):
         x = np.array(rows).reshape(-1, width)
@@ -69,7 +74,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
         return {"vec_id": ids, "v": rows, "is_query": queries, "cell": cell,
                 "far": far[np.arange(len(x)), cell]}
 
-    placed = save(map_texts(whole.where(F.size("v") == width), ["vec_id", "v", "is_query"],
+    placed = save(map_texts(whole, ["vec_id", "v", "is_query"],
                             "vec_id long, v array<double>, is_query boolean, cell int, far double",
                             assign), "cells")
     summary = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("r")).orderBy("cell").collect()
@@ -89,12 +94,13 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
             for row in middle + reach >= floor]}
 
     in_cell = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair))
-    data = placed.select("vec_id", "v", (F.col("cell").cast("long") * 1_000_000 + F.pmod(F.xxhash64("vec_id"), in_cell[F.col("cell")])).alias("place"),
-                         F.explode(F.sequence(F.lit(0), F.lit(max(query_blocks, 1) - 1))).alias("part"))
-    asked = map_texts(placed.where("is_query"), ["vec_id", "v"],
+    data = placed.select("vec_id", "v", (F.col("cell").cast("long") * 1_000_000 + F.pmod(F.xxhash64("vec_id"), in_cell[F.col("cell")])).alias("place"))
+    asked = save(map_texts(placed.where("is_query"), ["vec_id", "v"],
                       "vec_id long, v array<double>, visits array<long>", route).select(
         "vec_id", "v", F.explode("visits").alias("place"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(max(query_blocks, 1))).cast("int").alias("part"))
+        F.pmod(F.xxhash64("vec_id"), F.lit(max(query_blocks, 1))).cast("int").alias("part")), "visits")
+    # A block of a cell goes only where queries visit it.
+    data = data.join(asked.select("place", F.col("part").alias("asking")).distinct(), "place")
 
     def solve(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -111,7 +117,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
                                            "score": scores[i, j].astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
-    partial = asked.groupBy("place", "part").cogroup(data.groupBy("place", "part")).applyInPandas(
+    partial = asked.groupBy("place", "part").cogroup(data.groupBy("place", "asking")).applyInPandas(
         solve, "query_id long, vec_id long, score long")
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (partial.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
