@@ -4,6 +4,10 @@ Documents of poor quality go, one document of each near-duplicate group stays,
 passages that an earlier document has are cut, sources are mixed to their
 target weights, and what is left is packed into training sequences. Every
 stage's result is written and read again before the next one starts.
+
+All stages take null and empty texts, repeated rows, empty tables and further
+columns of any name. Texts without a word go when passages are cut or sources
+are mixed; of rows with one ``doc_id`` one stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +46,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until each source reaches its target weight."""
-    rows = save(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    taken = (mix(rows.select(F.col("row").alias("doc_id"), "text", F.array("source").alias("sources")))
+    rows = save(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
+    taken = (mix(rows.select(F.col("row").alias("doc_id"), F.col("doc.doc_id").alias("identity"), "doc.text",
+                             F.array("doc.source").alias("sources")), identity="identity")
              .where("taken > 0")
              .select(F.col("doc_id").alias("row"), F.expr("cast(taken div size as int)").alias("copies")))
-    return (rows.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(docs.columns))
+    return (rows.join(taken, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("doc.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
