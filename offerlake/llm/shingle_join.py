@@ -13,8 +13,8 @@ exact:
   shingle, holding the documents that start with it, has every pair together.
 * In each region a pivot document is compared with all others. This alone joins
   whole families of near copies.
-* Where a region still holds documents of several groups, they are joined
-  recursively: pivots create Voronoi regions, and a document is replicated to
+* Where a region still holds documents of several groups, those whose sketches
+  allow a link between groups are joined recursively: pivots create Voronoi regions, and a document is replicated to
   every region whose pivot is at most twice the allowed distance farther away
   than its nearest one, until regions are small or cannot be told apart; then
   their pairs are compared.
@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ from offerlake.operators.components import connected_components
 COMMON = 1000
 #: One in this many shingles decides which documents have too many of their own.
 SAMPLE = 4
+#: Bits of a set's parity sketch.
+PARITY_BITS = 1024
 
 
 def shingle_set(joined: bytes, words: int) -> np.ndarray:
@@ -53,21 +56,32 @@ def shingle_set(joined: bytes, words: int) -> np.ndarray:
     return np.unique(np.array(found, np.uint64).view(np.int64))
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A sketch of a set: for each of its bits, whether an odd number of shingles falls there.
+
+    A shingle that only one of two sets has changes one bit, so sketches never
+    differ in more bits than their sets in shingles.
+    """
+    odd = np.bincount(shingles % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, words: int, sample: int = 1) -> DataFrame:
-    """``doc_id, n, text_id, shingles`` of every whole text.
+    """``doc_id, n, text_id, parity, shingles`` of every whole text.
 
     ``n`` is the size of the set, ``text_id`` a digest of the lower-cased words,
-    and ``shingles`` the set, or about one in ``sample`` of it.
+    ``parity`` the set's sketch, and ``shingles`` the set, or about one in
+    ``sample`` of it.
     """
     def work(ids, texts):
         joined = [b" ".join((t or b"").lower().split()) for t in texts]
         sets = [shingle_set(j, words) for j in joined]
         return {"doc_id": ids, "n": [len(s) for s in sets],
                 "text_id": np.array([xxhash.xxh3_64_intdigest(j) for j in joined], np.uint64).view(np.int64),
-                "shingles": [s[s % sample == 0] for s in sets]}
+                "parity": [parity(s) for s in sets], "shingles": [s[s % sample == 0] for s in sets]}
 
     return map_texts(docs, ["doc_id", F.col("text").cast("binary")],
-                     "doc_id long, n long, text_id long, shingles array<long>", work)
+                     "doc_id long, n long, text_id long, parity array<long>, shingles array<long>", work)
 
 
 def _may_lack(percent: int) -> Column:
@@ -89,12 +103,14 @@ def may_link(sets: DataFrame, percent: int) -> DataFrame:
 def regions(sets: DataFrame, percent: int) -> DataFrame:
     """``region, text_id`` for the first shingles of each set, of which any two
     linked sets share one."""
-    held = sets.select("text_id", "n", F.explode("shingles").alias("shingle"))
-    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > COMMON)
-    ordered = F.sort_array(F.collect_list(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "shingle")))
-    return (join_per_key(held, common, "shingle", "text_id", 16).groupBy("text_id", "n").agg(ordered.alias("all"))
-            .select("text_id", F.explode(F.slice("all", F.lit(1), _may_lack(percent) + 1)).alias("s"))
-            .select(F.col("s.shingle").alias("region"), "text_id"))
+    held = sets.select("text_id", F.explode("shingles").alias("shingle"))
+    common = save(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > COMMON), "common")
+    last = save(join_per_key(held, common, "shingle", "text_id", 16).where("texts is not null").groupBy("text_id")
+                .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("last")), "last-shingles")
+    last_ones = F.coalesce(F.col("last.shingle"), F.array().cast("array<bigint>"))
+    order = F.concat(F.array_except("shingles", last_ones), last_ones)
+    return sets.join(last, "text_id", "left").select(
+        F.explode(F.slice(order, F.lit(1), _may_lack(percent) + 1)).alias("region"), "text_id")
 
 
 def around_pivots(placed: DataFrame) -> DataFrame:
@@ -107,15 +123,19 @@ def around_pivots(placed: DataFrame) -> DataFrame:
 
 def linked_to_pivots(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``src, dst`` for each text that links with a pivot of one of its regions."""
-    src, dst = (sets.select(F.col("text_id").alias(side), F.col("n").alias(f"n_{side}"),
+    src, dst = (sets.select(F.col("text_id").alias(side), F.struct("n", "parity").alias(f"{side}_sketch"),
                             F.col("shingles").alias(f"{side}_set")) for side in ("src", "dst"))
-    least, most = F.least("n_src", "n_dst"), F.greatest("n_src", "n_dst")
+    sizes = F.col("src_sketch.n") + F.col("dst_sketch.n")
+    bits = F.aggregate(F.zip_with("src_sketch.parity", "dst_sketch.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                       F.lit(0), lambda a, b: a + b)
+    # Linked sets share at least percent / (100 + percent) of their sizes' sum.
+    close = bits * (100 + percent) <= sizes * (100 - percent)
     common = F.size(F.array_intersect("src_set", "dst_set"))
     pairs = around.select(F.col("text_id").alias("src"), F.col("pivot").alias("dst")).distinct()
-    sized = pairs.join(src.drop("src_set"), "src").join(dst.drop("dst_set"), "dst").where(least * 100 >= most * percent)
-    return (sized.join(src.drop("n_src"), "src").join(dst.drop("n_dst"), "dst").withColumn("common", common)
-            .where(F.col("common") * 100 >= (F.col("n_src") + F.col("n_dst") - F.col("common")) * percent)
-            .select("src", "dst"))
+    near = save(pairs.join(src.drop("src_set"), "src").join(dst.drop("dst_set"), "dst").where(close)
+                .select("src", "dst", sizes.alias("sizes")), "near-pivots")
+    return (near.join(src, "src").join(dst, "dst").withColumn("common", common)
+            .where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent).select("src", "dst"))
 
 
 class Region:
@@ -162,6 +182,27 @@ class Region:
                     self.groups[self.groups == self.groups[other]] = self.groups[row]
 
 
+def with_partner(known: DataFrame, sets: DataFrame, percent: int, cell_texts: int = 8192) -> DataFrame:
+    """Rows ``region, text_id, group`` whose sketch allows a link to another group of the region."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in runs_of_equal(batches):
+            region, ids, groups, sizes = (cell.column(i).to_numpy() for i in range(1, 5))
+            sketches = pc.list_flatten(cell.column(5)).to_numpy().view(np.uint64).reshape(len(ids), -1)
+            found = np.zeros(len(ids), bool)
+            for i, sketch in enumerate(sketches):
+                bits = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
+                close = bits * (100 + percent) <= (sizes + sizes[i]) * (100 - percent)
+                found[i] = (close & (groups != groups[i])).any()
+            if found.any():
+                yield pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (region, ids, groups)],
+                                                 ["region", "text_id", "group"])
+
+    cells = bounded_cells(known, ["region"], "text_id", cell_texts).join(sets.select("text_id", "n", "parity"), "text_id")
+    return (cells.select("cell", "region", "text_id", "group", "n", "parity")
+            .repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(search, "region long, text_id long, group long").distinct())
+
+
 def linked_inside(around: DataFrame, sets: DataFrame, groups: DataFrame, percent: int,
                   cell_shingles: int = 2_000_000) -> DataFrame:
     """``src, dst`` links that join texts of different ``groups`` in one region."""
@@ -169,7 +210,7 @@ def linked_inside(around: DataFrame, sets: DataFrame, groups: DataFrame, percent
     size_class = F.floor(F.log("n") / (F.log(F.lit(100 / percent)) * 1.0001))
     known = (around.select("region", "text_id").join(sets.select("text_id", "n"), "text_id")
              .join(groups.withColumnRenamed("vertex", "text_id"), "text_id", "left")
-             .select(F.explode(F.array(size_class, size_class + 1)).alias("size_class"), "region", "text_id", "n",
+             .select(F.explode(F.array(size_class, size_class + 1)).alias("size_class"), "region", "text_id",
                      F.coalesce("component", "text_id").alias("group"))
              .withColumn("region", F.xxhash64("region", "size_class")))
     # Regions of the same texts are joined once.
@@ -177,8 +218,9 @@ def linked_inside(around: DataFrame, sets: DataFrame, groups: DataFrame, percent
     undecided = (known.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                              F.bit_xor(mark).alias("a"), F.sum(F.shiftright(mark, 20)).alias("b"))
                  .where("low != high").groupBy("a", "b").agg(F.min("region").alias("region")).select("region"))
-    cells = bounded_cells(save(known.join(undecided, "region", "left_semi"), "undecided"), ["region"], "text_id",
-                          cell_shingles, F.col("n"))
+    known = save(known.join(undecided, "region", "left_semi").select("region", "text_id", "group"), "undecided")
+    close = save(with_partner(known, sets, percent), "partners").join(sets.select("text_id", "n"), "text_id")
+    cells = bounded_cells(close, ["region"], "text_id", cell_shingles, F.col("n"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in runs_of_equal(batches):
@@ -209,7 +251,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     chosen = save(may_link(sampled, percent), "candidates")
     again = shingle_sets(docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi"), words)
     whole = save(again.join(chosen, ["text_id", "doc_id"], "left_semi").dropDuplicates(["text_id"]), "shingles")
-    sets = whole.join(save(may_link(whole, percent).select("text_id"), "candidates"), "text_id", "left_semi")
+    sets = save(whole.join(may_link(whole, percent), "text_id", "left_semi"), "linkable")
     around = save(around_pivots(save(regions(sets, percent), "regions")), "pivots")
     first = save(linked_to_pivots(around, sets, percent), "pivot-links")
     more = save(linked_inside(around, sets, connected_components(first), percent), "region-links")
