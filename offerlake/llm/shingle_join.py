@@ -182,6 +182,16 @@ class Region:
                     self.groups[self.groups == self.groups[other]] = self.groups[row]
 
 
+def undecided(known: DataFrame) -> DataFrame:
+    """Rows ``region, text_id, group`` of regions that hold several groups; of
+    regions with the same texts, one."""
+    mark = F.xxhash64("text_id")
+    kept = (known.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                        F.bit_xor(mark).alias("a"), F.sum(F.shiftright(mark, 20)).alias("b"))
+            .where("low != high").groupBy("a", "b").agg(F.min("region").alias("region")))
+    return known.join(kept.select("region"), "region", "left_semi")
+
+
 def with_partner(known: DataFrame, sets: DataFrame, percent: int, cell_texts: int = 8192) -> DataFrame:
     """Rows ``region, text_id, group`` whose sketch allows a link to another group of the region."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,13 +223,9 @@ def linked_inside(around: DataFrame, sets: DataFrame, groups: DataFrame, percent
              .select(F.explode(F.array(size_class, size_class + 1)).alias("size_class"), "region", "text_id",
                      F.coalesce("component", "text_id").alias("group"))
              .withColumn("region", F.xxhash64("region", "size_class")))
-    # Regions of the same texts are joined once.
-    mark = F.xxhash64("text_id")
-    undecided = (known.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                             F.bit_xor(mark).alias("a"), F.sum(F.shiftright(mark, 20)).alias("b"))
-                 .where("low != high").groupBy("a", "b").agg(F.min("region").alias("region")).select("region"))
-    known = save(known.join(undecided, "region", "left_semi").select("region", "text_id", "group"), "undecided")
-    close = save(with_partner(known, sets, percent), "partners").join(sets.select("text_id", "n"), "text_id")
+    known = save(undecided(known.select("region", "text_id", "group")), "undecided")
+    partners = save(with_partner(known, sets, percent), "partners")
+    close = save(undecided(partners), "undecided").join(sets.select("text_id", "n"), "text_id")
     cells = bounded_cells(close, ["region"], "text_id", cell_shingles, F.col("n"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
