@@ -4,8 +4,8 @@ tables (nulls, repeated rows, repeated keys, malformed ids)."""
 
 import pytest
 
-from offerlake.plans import (assignment, backtest, click_times, freshness, groups, incremental, ingestion, markets,
-                             pricing, ranking, reports, synthetic)
+from offerlake.plans import (assignment, backtest, click_times, fading, freshness, groups, incremental, ingestion, markets,
+                             pricing, ranking, reports, rollback, synthetic)
 from offerlake.streaming import day_close
 from tests.compare import check_against_sql
 
@@ -70,6 +70,8 @@ QUERIES = [
     (click_times, "conversion_click_match"),
     (click_times, "click_bursts"),
     (markets, "earnings_by_market"),
+    (fading, "faded_good_offers"),
+    (rollback, "load_rollback_job"),
 ]
 
 
