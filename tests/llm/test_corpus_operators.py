@@ -1,6 +1,7 @@
 """Corpus operators on small, made-up rows, with odd ones among them."""
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -324,3 +325,27 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, tmp_path):
         if name != "best-fit packing":
             assert docs.columns == before.columns
             assert docs.where("row = 'r' and copies = 2 and spans[0] = 1").count() == docs.count()
+
+
+def test_near_copies_are_found_behind_common_phrases(spark):
+    # Made-up text, nine tenths of it phrases that many documents have.
+    draw = random.Random(1)
+    vocabulary = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(3, 8))) for _ in range(3000)]
+    phrases = [draw.choices(vocabulary, k=draw.randint(5, 9)) for _ in range(150)]
+
+    def words(n):
+        made = []
+        while len(made) < n:
+            made += draw.choice(phrases) if draw.random() < 0.9 else draw.choices(vocabulary, k=7)
+        return made[:n]
+
+    rows = [(i, " ".join(words(200))) for i in range(500)]
+    for pair in range(100):
+        passage = words(60)
+        changed = passage.copy()
+        changed[draw.randrange(5, 55)] = "changed"
+        rows += [(1000 + 2 * pair, " ".join(words(80) + passage + words(80))),
+                 (1001 + 2 * pair, " ".join(words(40) + changed + words(120)))]
+    found = {(r.doc_id, r.match_doc_id) for r in passages.repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum((1001 + 2 * p, 1000 + 2 * p) in found for p in range(100)) >= 95
