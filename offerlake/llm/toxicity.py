@@ -1,8 +1,8 @@
 """Toxicity by compression distance between two zstandard dictionaries.
 
 The ordinary dictionary holds words common to all text. The toxic dictionary
-holds the same words and, in front of them, the word beginnings that tell toxic
-documents apart. Every window of a text is compressed with both; windows that
+holds the same words and, in front of them, the words, word beginnings and
+phrases that tell toxic documents apart. Every window of a text is compressed with both; windows that
 come out shorter with the toxic dictionary speak its vocabulary. Thresholds on
 these savings are calibrated on labelled documents that trained no dictionary.
 """
@@ -10,6 +10,7 @@ these savings are calibrated on labelled documents that trained no dictionary.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import zstandard as zstd
@@ -28,37 +29,61 @@ OPENING = b"\n== window ==\n"
 LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
 
-def _beginnings(text: bytes) -> set[bytes]:
-    return {MARK + w[:n] for w in set(text.translate(LETTERS).split())
-            for n in range(SHORTEST - len(MARK), min(len(w), 11) + 1)}
+def _places(text: bytes) -> Iterator[tuple[bytes, bytes, bytes]]:
+    """Every piece of a text, with the words before and after it.
 
-
-def telling_pieces(toxic: list[bytes], ordinary: list[bytes], cover: int = 3,
-                   least_share: float = 0.02) -> list[bytes]:
-    """Word beginnings that toxic documents have and ordinary ones lack.
-
-    Picks, time and again, the piece that explains most toxic documents not yet
-    explained ``cover`` times, until a piece explains fewer than ``least_share``.
+    A piece is a word's beginning of four letters or more, a whole shorter word
+    (a mark ends it), or a phrase of two or three words.
+    """
+    words = [b"", *text.translate(LETTERS).split(), b"", b"", b""]
+    for i in range(1, len(words) - 3):
+        before, word, *after = words[i - 1:i + 4]
+        for n in range(SHORTEST - len(MARK), len(word) + 1):
+            yield MARK + word[:n], before, after[0]
+        if 1 < len(word) < SHORTEST - len(MARK):
+            yield (MARK + word + MARK)[:SHORTEST], before, after[0]
+        if after[0]:
+            yield MARK + word + MARK + after[0], before, after[1]
+        if after[1]:
+            yield MARK + word + MARK + after[0] + MARK + after[1], before, after[2]
+
+
+def telling_pieces(toxic: list[bytes], ordinary: list[bytes], cover: int = 3, least_odds: float = 20) -> list[bytes]:
+    """Pieces that toxic documents have and ordinary ones lack.
+
+    However rare, a piece counts if it is ``least_odds`` times as frequent in
+    toxic documents and chance would hardly give any of all pieces such counts.
+    Places with the same neighbours count once, so copies of a document are no
+    evidence. Picks, time and again, the piece that explains most documents not
+    yet explained ``cover`` times, until a piece explains fewer than three.
     """
-    sets = [_beginnings(t) for t in toxic]
-    least = max(3.0, least_share * len(sets))
-    seen = Counter(p for s in sets for p in s)
+    places: dict[bytes, dict[tuple[bytes, bytes], int]] = {}
+    for i, text in enumerate(toxic):
+        for piece, *near in _places(text):
+            places.setdefault(piece, {}).setdefault(tuple(near), i)
+    found = {p: np.unique(list(at.values())) for p, at in places.items() if len(at) > 2}
     usual = Counter()
     for text in ordinary:
-        usual.update(p for p in _beginnings(text) if seen[p] >= least)
-    odds = {p: np.log(n / len(sets) / ((usual[p] + 0.5) / (len(ordinary) + 1))) for p, n in seen.items()
-            if n >= least and n / len(sets) > usual[p[:SHORTEST]] / (len(ordinary) + 1)}
-    where = {p: np.array([i for i, s in enumerate(sets) if p in s]) for p, o in odds.items() if o > 3}
-    need, picked = np.full(len(sets), float(cover)), []
+        usual.update({p for p, _, _ in _places(text) if p in found})
+    share = len(toxic) / (len(toxic) + len(ordinary))
+    odds, where = {}, {}
+    for piece, at in found.items():
+        n, k = len(at), usual[piece]
+        odds[piece] = n / len(toxic) * (len(ordinary) + 1) / (k + 0.5)
+        surprise = n * np.log(n / (n + k) / share) + (k * np.log(k / (n + k) / (1 - share)) if k else 0)
+        if odds[piece] > least_odds and surprise > np.log(len(found)) + 3:
+            where[piece] = at
+    need, picked = np.full(len(toxic), float(cover)), []
     while where:
         news = {p: np.minimum(need[at], 1).sum() for p, at in where.items()}
-        best = max(where, key=lambda p: (round(odds[p] * news[p], 6), len(p), p))
-        if news[best] < least:
+        best = max(where, key=lambda p: (round(np.log(odds[p]) * news[p], 6), len(p), p))
+        if news[best] < 3:
             break
         at = where.pop(best)
         need[at] = np.maximum(need[at] - 1, 0)
         picked.append(best)
-        where = {p: at for p, at in where.items() if not (p.startswith(best) or best.startswith(p))}
+        core = best.rstrip(MARK)
+        where = {p: at for p, at in where.items() if core not in p and p.rstrip(MARK) not in best}
     return picked
 
 
@@ -80,12 +105,12 @@ class Distance:
 
     def savings(self, text: bytes) -> np.ndarray:
         """Bytes saved in each window of whole words; one zero for a text without words."""
-        marked = MARK.join([b"", *text.translate(LETTERS).split()])
-        windows, start = [], 0
-        while start < len(marked):
+        marked = MARK.join([b"", *text.translate(LETTERS).split(), b""])
+        windows, start, last = [], 0, len(marked) - len(MARK)
+        while start < last:
             end = marked.find(MARK, start + self.window)
-            end = len(marked) if end < 0 else end
-            windows.append(OPENING + marked[start:end])
+            end = last if end < 0 else end
+            windows.append(OPENING + marked[start:end + 1])
             start = end
         plain, toxic = (c.compress for c in self.coders)
         return np.array([len(plain(w)) - len(toxic(w)) for w in windows] or [0])
@@ -97,16 +122,19 @@ class Distance:
 
 
 def train(texts: list[bytes], toxic: np.ndarray, common_words: int = 40) -> tuple[tuple[bytes, bytes], AdditiveModel]:
-    """Dictionaries from one half of the labelled texts, thresholds from the other."""
+    """Dictionaries from one half of the labelled texts, thresholds from the other.
+
+    Thresholds are fine enough to part off toxic texts that are one in 400.
+    """
     half = np.arange(len(texts)) % 2 == 0
     groups = [[texts[i] for i in np.flatnonzero(half & (toxic == label))] for label in (1, 0)]
     words = Counter(w for text in groups[1] for w in set(text.translate(LETTERS).split()))
-    usual = b"".join(MARK + w for w, _ in sorted(words.items(), key=lambda x: (-x[1], x[0]))[:common_words])
+    usual = b"\n".join(MARK + w for w, _ in sorted(words.items(), key=lambda x: (-x[1], x[0]))[:common_words])
     pieces = telling_pieces(*groups) if all(groups) else []
     contents = b"\n".join([*pieces, usual]) + OPENING, usual + OPENING
     distance = Distance(*contents)
     x = np.array([distance.features(texts[i]) for i in np.flatnonzero(~half)]).reshape(-1, 4)
-    return contents, AdditiveModel.fit(x, toxic[~half].astype(float), rounds=60)
+    return contents, AdditiveModel.fit(x, toxic[~half].astype(float), rounds=60, bins=400)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = 8_000) -> DataFrame:

@@ -197,6 +197,26 @@ def test_models_learn_and_score_everything(spark):
         assert np.mean([r.predicted == truth(r.doc_id) for r in kept]) > 0.95
 
 
+@pytest.mark.parametrize("abuse, share", [("zot", 0.2), ("be gone", 0.2), ("unwelcomepersonhood", 0.02)])
+def test_abuse_of_short_words_phrases_and_rare_words_is_found(abuse, share):
+    # Made-up abuse: a short word, a phrase of ordinary words, and a long word in few documents.
+    draw = random.Random(4)
+    toxic = np.array([draw.random() < share for _ in range(2400)], int)
+    texts = []
+    for i, bad in enumerate(toxic):
+        words = [*prose(i, 60).split(), "gone", "be"]
+        texts.append((f" {abuse} " if bad else " ").join([" ".join(words[at::4]) for at in range(4)]).encode())
+    contents, model = toxicity.train(texts[:1600], toxic[:1600])
+    distance = toxicity.Distance(*contents)
+    found = model.score(np.array([distance.features(t) for t in texts[1600:]])) >= 0.7
+    assert found[toxic[1600:] == 1].mean() > 0.9 and found[toxic[1600:] == 0].mean() < 0.02
+
+
+def test_copies_of_a_document_are_no_evidence_of_toxicity():
+    plain = [prose(i, 60).encode() for i in range(200)]
+    assert toxicity.telling_pieces([b"copied words of one text"] * 20, plain) == []
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     made = {i: [float(x) for x in rng.integers(-3, 4, 4) / 8] for i in range(150)}
