@@ -1,14 +1,16 @@
 """Joins to what was known at a time.
 
-A running maximum over a whole table, or over a busy key, would put all its rows
+A running maximum or sum over a whole table, or over a busy key, would put all its rows
 into one task. Here time falls into buckets: inside a bucket a window looks back
-over that bucket's rows, and one row per bucket carries the maximum on to later
+over that bucket's rows, and one row per bucket carries the value on to later
 ones. A task then holds one key's rows of one bucket, whatever the key's share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -21,16 +23,28 @@ def latest_before(queries: DataFrame, facts: DataFrame, keys: list[str], at: str
     To get the latest fact, let ``value`` be a struct that begins with its time.
     ``keys`` may be empty and must not be NULL. Repeated rows stay.
     """
+    return _folded_before(queries, facts, keys, at, value, bucket_seconds, F.max, F.greatest)
+
+
+def sum_before(queries: DataFrame, facts: DataFrame, keys: list[str], at: str, value: str,
+               bucket_seconds: int = 3600) -> DataFrame:
+    """Like ``latest_before``, but with the sum of the numbers ``value``, 0 if there is none."""
+    return _folded_before(queries, facts, keys, at, value, bucket_seconds, F.sum,
+                          lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+
+
+def _folded_before(queries: DataFrame, facts: DataFrame, keys: list[str], at: str, value: str, bucket_seconds: int,
+                   fold: Callable[..., Column], both: Callable[..., Column]) -> DataFrame:
     bucket = F.floor(F.unix_seconds(at) / bucket_seconds).alias("_bucket")
-    steps = facts.groupBy(*keys, at).agg(F.max(value).alias(value)).select("*", bucket)
+    steps = facts.groupBy(*keys, at).agg(fold(value).alias(value)).select("*", bucket)
     asked = queries.select(*keys, at, bucket, F.struct(*queries.columns).alias("_row"))
     back = W.partitionBy(*keys, "_bucket").orderBy(at).rangeBetween(W.unboundedPreceding, W.currentRow)
     inside = (asked.unionByName(steps, allowMissingColumns=True)
-              .withColumn("_inside", F.max(value).over(back)).where("_row is not null"))
+              .withColumn("_inside", fold(value).over(back)).where("_row is not null"))
     per_bucket = (steps.select(*keys, "_bucket", value)
                   .unionByName(asked.select(*keys, "_bucket").distinct(), allowMissingColumns=True)
-                  .groupBy(*keys, "_bucket").agg(F.max(value).alias("_most")))
+                  .groupBy(*keys, "_bucket").agg(fold(value).alias("_most")))
     sooner = W.partitionBy(*keys).orderBy("_bucket").rowsBetween(W.unboundedPreceding, -1)
-    earlier = per_bucket.select(*keys, "_bucket", F.max("_most").over(sooner).alias("_earlier"))
+    earlier = per_bucket.select(*keys, "_bucket", fold("_most").over(sooner).alias("_earlier"))
     return inside.join(earlier, [*keys, "_bucket"]).select(
-        "_row.*", F.greatest("_inside", "_earlier").alias(value))
+        "_row.*", both(F.col("_inside"), F.col("_earlier")).alias(value))

@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.operators.asof import sum_before
 from offerlake.sources.postbacks import parse_postbacks
 from offerlake.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Time buckets are 2 ** level seconds long: from about an hour to more than all years that a timestamp holds.
+SHORTEST_LEVEL, LONGEST_LEVEL = 12, 39
 
 
 def _plain(name: str) -> Column:
@@ -37,20 +40,34 @@ def early_synthetic(postbacks: DataFrame, conversions: DataFrame) -> DataFrame:
     """Synthetic postbacks with the pair's real conversions that were known, or made
     but still on their way, when they were emitted.
 
-    Conversions are first reduced to one row per transaction.
+    Conversions are first reduced to one row per transaction. Known ones are a
+    running count. One on its way goes to the two time buckets, at least as long
+    as its delay, that its delay touches, and meets only postbacks emitted there.
     """
     pair = ["smart_offer_id", "publisher_id"]
     emitted = (parse_postbacks(postbacks)
                .where("is_object and id is not null and synthetic and offer_id is not null and affiliate_id is not null")
                .select(F.col("id").alias("postback_id"), F.col("offer_id").alias("smart_offer_id"),
-                       F.col("affiliate_id").alias("publisher_id"), F.col("created_at").alias("emitted_at")))
+                       F.col("affiliate_id").alias("publisher_id"), F.col("created_at").alias("emitted_at")).distinct())
     real = (conversions.where(F.col("transaction_id").isNotNull()).groupBy(*pair, "transaction_id")
             .agg(F.min("created_at").alias("made"), F.min("received_at").alias("arrived")))
-    known = F.coalesce(F.col("arrived") <= F.col("emitted_at"), F.lit(False))
-    moving = ~known & (F.col("made") <= F.col("emitted_at"))
-    return (emitted.join(real, pair, "left").groupBy("postback_id", *pair, "emitted_at")
-            .agg(F.count_if(known).alias("known_convs"), F.count_if(moving).alias("in_transit_convs"),
-                 F.min(F.when(moving, F.col("arrived"))).alias("first_arrival")))
+    arrivals = real.where("arrived is not null").select(*pair, F.col("arrived").alias("emitted_at"),
+                                                        F.lit(1).cast("long").alias("known_convs"))
+    times = emitted.select(*pair, "emitted_at").distinct()
+    moving = (real.withColumn("until", F.expr("coalesce(arrived, timestamp '9999-12-31')")).where("made < until")
+              .groupBy(*pair, "made", "arrived", "until").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("level", F.expr("cast(greatest(ceil(log2(unix_seconds(until) - unix_seconds(made) + 1)), "
+                                          f"{SHORTEST_LEVEL}) as int)"))
+              .withColumn("first", F.expr("shiftright(unix_seconds(made), level)"))
+              .withColumn("bucket", F.explode(F.array("first", F.col("first") + 1))))
+    asked = (times.withColumn("level", F.explode(F.sequence(F.lit(SHORTEST_LEVEL), F.lit(LONGEST_LEVEL))))
+             .withColumn("bucket", F.expr("shiftright(unix_seconds(emitted_at), level)")))
+    transit = (asked.join(moving, [*pair, "level", "bucket"]).where("made <= emitted_at and emitted_at < until")
+               .groupBy(*pair, "emitted_at").agg(F.sum("n").alias("in_transit_convs"), F.min("arrived").alias("first_arrival")))
+    return (sum_before(emitted, arrivals, pair, "emitted_at", "known_convs")
+            .join(transit, [*pair, "emitted_at"], "left")
+            .select("postback_id", *pair, "emitted_at", "known_convs",
+                    F.coalesce("in_transit_convs", F.lit(0)).alias("in_transit_convs"), "first_arrival"))
 
 
 # -- entry points over a folder of tables ------------------------------------

@@ -1,6 +1,7 @@
 """Changed source tables, landed files, price history and audits, on small rows made up for the tests."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -127,3 +128,28 @@ def test_early_synthetic_conversions(spark):
     got = {r.postback_id: (r.known_convs, r.in_transit_convs, r.first_arrival)
            for r in audits.early_synthetic(postbacks, conversions).collect()}
     assert got == {1: (1, 1, at(11)), 2: (0, 0, None)}
+
+
+def test_early_synthetic_conversions_of_a_busy_pair_match_brute_force(spark):
+    draw, start = random.Random(7), dt.datetime(2024, 1, 1)
+
+    def later(time, most):
+        return time + dt.timedelta(seconds=draw.choice([0, 1, draw.randrange(most)]))
+
+    emitted = {i: later(start, 900_000) for i in range(40)}
+    real = [(f"t{i % 250}", made := later(start, 900_000), later(made, draw.choice([60, 9_000, 800_000])))
+            for i in range(300)]
+    body = '{"transaction_id":"FK_a","offer_id":1,"affiliate_id":7}'
+    postbacks = spark.createDataFrame([(i, body, body, at) for i, at in emitted.items()], schemas.POSTBACKS)
+    conversions = spark.createDataFrame([(name, 2, 1, 7, 1.0, made, arrived) for name, made, arrived in real],
+                                        schemas.CONVERSIONS)
+    first = {}
+    for name, made, arrived in real:
+        old = first.get(name, (made, arrived))
+        first[name] = min(old[0], made), min(old[1], arrived)
+    want = {}
+    for i, at in emitted.items():
+        moving = [arrived for made, arrived in first.values() if made <= at < arrived]
+        want[i] = sum(arrived <= at for _, arrived in first.values()), len(moving), min(moving, default=None)
+    assert {r.postback_id: (r.known_convs, r.in_transit_convs, r.first_arrival)
+            for r in audits.early_synthetic(postbacks, conversions).collect()} == want
