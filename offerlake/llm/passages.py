@@ -17,6 +17,12 @@ one word of fifty, which leaves about half of it untouched on one side.
 Each window links to the smallest document with its key, not to all, so a
 passage in n documents costs n links. Windows repeated within one batch are
 linked there and never meet in one task.
+
+That document may have the run and nothing else of the passage. So documents
+with a half-length run in common, but not the words around it, are also compared
+with one another: each links to the smallest one with which it shares a whole
+passage around the run. As every passage, exact or near copy, keeps such a run, each
+one that any earlier document has gets a link.
 """
 
 from __future__ import annotations
@@ -28,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import map_texts, read, save
+from offerlake.llm.common import bounded_cells, map_texts, read, runs_of_equal, save
 
 SHINGLE = 5
 HASHES = 4
@@ -126,6 +132,26 @@ def _runs(x: np.ndarray, size: int) -> np.ndarray:
     return _mix((sums[size:] - sums[:-size]) * inverse[:max(len(x) - size + 1, 0)])
 
 
+def _half(words: int) -> int:
+    """Shingles in a row that one changed word of a passage leaves on the longer side."""
+    return max(words // 2 - SHINGLE, HALF_STEP)
+
+
+def _reach(words: int) -> int:
+    """How far a passage goes on at most beyond a half-length run inside it, in shingles."""
+    return max(words - SHINGLE + 1 - (_half(words) - HALF_STEP + 1), 0)
+
+
+def _surroundings(hashes: np.ndarray, owner: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
+    """One hash for all passages around each half-length run: equal only if all words are."""
+    edges = np.searchsorted(owner, np.arange(owner[-1] + 2 if len(owner) else 1))
+    low = np.maximum(at - _reach(words), edges[owner[at]])
+    high = np.minimum(at + _half(words) - HALF_STEP + 1 + _reach(words), edges[owner[at] + 1])
+    power, inverse = _powers_to(len(hashes) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power[:len(hashes)])])
+    return _mix((sums[high] - sums[low]) * inverse[low] + (at - low).astype(np.uint64)).view(np.int64)
+
+
 def exact_runs(hashes: np.ndarray, owner: np.ndarray, width: int, step: int = STEP) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of runs, one at least in every stretch of ``width`` shingles.
 
@@ -138,6 +164,12 @@ def exact_runs(hashes: np.ndarray, owner: np.ndarray, width: int, step: int = ST
     return at, _runs(hashes, size)[at]
 
 
+def half_runs(hashes: np.ndarray, owner: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and keys of the runs that near copies of ``words`` words keep."""
+    at, runs = exact_runs(hashes, owner, _half(words), HALF_STEP)
+    return at, (runs & ~np.uint64(7) | np.uint64(HALF)).view(np.int64)
+
+
 def _agreement(key: np.ndarray) -> np.ndarray:
     """One bit for a key's hash function; all bits for a run."""
     return np.where(key & 7 >= HALF, 0xFF, 1 << (key & 7))
@@ -145,20 +177,26 @@ def _agreement(key: np.ndarray) -> np.ndarray:
 
 def _linked(key, doc, spot, words: int) -> tuple[np.ndarray, np.ndarray]:
     """For rows sorted by key and document: each row's first row of that key, and
-    whether both belong to different documents and overlap over ``words``."""
+    whether both belong to different documents and share a run or overlap over ``words``."""
     new = np.ones(len(key), bool)
     new[1:] = key[1:] != key[:-1]
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
     reach = np.minimum(spot >> 16, spot[first] >> 16) + np.minimum(spot & 0xFFFF, spot[first] & 0xFFFF)
-    return first, (doc != doc[first]) & (reach + SHINGLE >= words)
+    return first, (doc != doc[first]) & ((key & 7 >= HALF) | (reach + SHINGLE >= words))
+
+
+def _differs(key, spot, first) -> np.ndarray:
+    """Whether a half-length run has other surroundings than its key's first row."""
+    return (key & 7 == HALF) & (spot != spot[first])
 
 
 def windows(docs: DataFrame, words: int) -> DataFrame:
     """``key, doc, spot, match``: compact windows of at least ``words`` words.
 
     ``key`` is the smallest shingle with the hash function in its last three bits, or a run,
-    ``spot`` how far the window reaches to both sides. Within a batch only the
-    first window of a key stays open; the others already name their match.
+    ``spot`` how far the window reaches to both sides, or a hash of what surrounds half a
+    run. Within a batch only the first window of a key stays open, and half runs with
+    other surroundings; the others already name their match.
     """
     seeds = _mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
@@ -170,16 +208,16 @@ def windows(docs: DataFrame, words: int) -> DataFrame:
             at, left, right = compact_windows(values, owner, words - SHINGLE + 1)
             parts.append(((values[at] & ~np.uint64(7) | np.uint64(f)).view(np.int64), doc_ids[owner[at]],
                           np.minimum(left, 0xFFFF) << 16 | np.minimum(right, 0xFFFF)))
-        half = max(words // 2 - SHINGLE, HALF_STEP)  # shingles that one changed word leaves on the longer side
-        for kind, width, step in ((EXACT, words - SHINGLE + 1, STEP), (HALF, half, HALF_STEP)):
-            at, runs = exact_runs(hashes, owner, width, step)
-            parts.append(((runs & ~np.uint64(7) | np.uint64(kind)).view(np.int64), doc_ids[owner[at]],
-                          np.full(len(at), 0xFFFFFFFF)))
+        at, runs = exact_runs(hashes, owner, words - SHINGLE + 1)
+        parts.append(((runs & ~np.uint64(7) | np.uint64(EXACT)).view(np.int64), doc_ids[owner[at]], np.zeros(len(at), np.int64)))
+        at, keys = half_runs(hashes, owner, words)
+        parts.append((keys, doc_ids[owner[at]], _surroundings(hashes, owner, at, words)))
         key, doc, spot = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((doc, key))
         key, doc, spot = key[order], doc[order], spot[order]
         first, linked = _linked(key, doc, spot, words)
-        stays = linked | (first == np.arange(len(key)))
+        linked &= ~_differs(key, spot, first)
+        stays = linked | _differs(key, spot, first) | (first == np.arange(len(key)))
         spread = np.where(linked, (_mix(doc.view(np.uint64)).view(np.int64) & ~7) | (key & 7), key)
         return {"key": spread[stays], "doc": doc[stays], "spot": spot[stays],
                 "match": pa.array(doc[first][stays], pa.int64(), mask=~linked[stays])}
@@ -188,30 +226,113 @@ def windows(docs: DataFrame, words: int) -> DataFrame:
                      "key long, doc long, spot long, match long", work)
 
 
-def candidate_pairs(found: DataFrame, words: int, enough: int) -> DataFrame:
-    """``doc, match``: pairs whose windows agree under ``enough`` hash functions."""
+def window_links(found: DataFrame, words: int) -> DataFrame:
+    """``doc, match, f, run``: each window's link to the smallest document with its key.
+
+    ``f`` has a bit for each hash function. ``run`` is the key of half a run
+    whose surroundings differ from those in the matched document, else NULL.
+    """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, names = None, ["doc", "match", "f", "run"]
         for batch in batches:
             open_ = batch.filter(batch.column("match").is_null())
             done = batch.filter(batch.column("match").is_valid())
             yield pa.RecordBatch.from_arrays(
-                [done.column("doc"), done.column("match"), pa.array(_agreement(done.column("key").to_numpy()))],
-                ["doc", "match", "f"])
+                [done.column("doc"), done.column("match"), pa.array(_agreement(done.column("key").to_numpy())),
+                 pa.nulls(done.num_rows, pa.int64())], names)
             if open_.num_rows:
                 rows = np.stack([open_.column(c).to_numpy() for c in ("key", "doc", "spot")])
                 if held is not None:
                     rows = np.concatenate([held, rows], axis=1)
                 first, linked = _linked(*rows, words)
+                same = ~_differs(rows[0], rows[2], first)[linked]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[1, linked]), pa.array(rows[1, first[linked]]), pa.array(_agreement(rows[0, linked]))],
-                    ["doc", "match", "f"])
+                    [pa.array(rows[1, linked]), pa.array(rows[1, first[linked]]), pa.array(_agreement(rows[0, linked])),
+                     pa.array(rows[0, linked], mask=same)], names)
                 held = rows[:, first[-1]:first[-1] + 1]
 
-    links = (found.repartition("key").sortWithinPartitions("key", "doc")
-             .mapInArrow(link, "doc long, match long, f long"))
-    return (links.groupBy("doc", "match").agg(F.bit_or("f").alias("fs"))
-            .where(F.bit_count("fs") >= enough).select("doc", "match"))
+    return (found.repartition("key").sortWithinPartitions("key", "doc")
+            .mapInArrow(link, "doc long, match long, f long, run long"))
+
+
+def share_passage(one: np.ndarray, others: np.ndarray, words: int, similarity: float) -> np.ndarray:
+    """Which of ``others`` have a passage around the run in their middle nearly as ``one`` has it.
+
+    Rows hold marks of the shingles in and around the run, 0 beyond the text. At most
+    two words more or fewer may stand between the common parts.
+    """
+    width, reach = words - SHINGLE + 1, _reach(words)
+    same = (others == one) & (others != 0)
+    right = np.logical_and.accumulate(same[:, len(one) - reach:], axis=1).sum(axis=1)
+    left = np.logical_and.accumulate(same[:, :reach][:, ::-1], axis=1).sum(axis=1)
+    found = np.zeros(len(others), bool)
+    rows, size = np.flatnonzero(left + right + len(one) - 2 * reach >= _half(words)), len(one)
+    for more in (0, 1, -1, 2, -2):  # words that the others have more between the common parts
+        if not len(rows):
+            break
+        both = same[rows]
+        for part, shift in ((slice(size - reach, size), more), (slice(0, reach), -more)) if more else ():
+            moved = np.zeros_like(one)
+            moved[max(shift, 0):size + min(shift, 0)] = one[max(-shift, 0):size - max(shift, 0)]
+            both[:, part] |= (others[rows, part] == moved[part]) & (moved[part] != 0)
+        count = np.zeros((len(rows), size + 1), np.int32)
+        np.cumsum(both, axis=1, out=count[:, 1:])
+        common = (count[:, width:] - count[:, :-width]).max(axis=1)
+        near = common * (1 + similarity) >= similarity * (2 * width + max(-more, 0)) - 1e-9
+        found[rows[near]] = True
+        rows = rows[~near]
+    return found
+
+
+def links_around_runs(docs: DataFrame, links: DataFrame, words: int, similarity: float, cell_rows: int = 4096) -> DataFrame:
+    """``doc, match``: for each document with half a run whose first document has other
+    words around it, the smallest document that shares a passage there."""
+    rows = links.where("run is not null")
+    several = rows.groupBy("run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high")
+    wanted = (rows.join(several, "run", "left_semi").select("run", F.explode(F.array("doc", "match")).alias("doc"))
+              .groupBy("doc").agg(F.collect_set("run").alias("runs")))
+    texts = docs.select(F.col("doc_id").alias("doc"), F.col("text").cast("binary").alias("text")).dropna().join(wanted, "doc")
+    reach, size = _reach(words), _half(words) - HALF_STEP + 1
+
+    def surround(ids, texts, runs):
+        hashes, owner, _, _ = shingles(texts)
+        at, keys = half_runs(hashes, owner, words)
+        own = np.split(keys, np.searchsorted(owner[at], np.arange(1, len(ids))))
+        asked = np.concatenate([np.isin(k, r) for k, r in zip(own, runs)])
+        at, keys = at[asked], keys[asked]
+        places = at[:, None] + np.arange(-reach, size + reach)
+        inside = np.clip(places, 0, max(len(owner) - 1, 0))
+        marks = (hashes >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
+        around = np.where((places == inside) & (owner[inside] == owner[at][:, None]), marks[inside], np.uint16(0))
+        return {"run": keys, "doc": np.array(ids, np.int64)[owner[at]], "around": [a.tobytes() for a in around]}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in runs_of_equal(batches):
+            ids = cell.column(1).to_numpy()
+            around = np.frombuffer(b"".join(cell.column(2).to_pylist()), np.uint16).reshape(len(ids), -1)
+            left = np.arange(len(ids))
+            for i, doc in enumerate(ids):
+                left = left[np.searchsorted(left, i, side="right"):]
+                if not len(left):
+                    break
+                near = share_passage(around[i], around[left], words, similarity) & (ids[left] != doc)
+                if near.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[left[near]]), pa.array(np.full(near.sum(), doc))],
+                                                     ["doc", "match"])
+                    left = left[~near]
+
+    around = save(map_texts(texts, ["doc", "text", "runs"], "run long, doc long, around binary", surround), "around-runs")
+    return (bounded_cells(around, ["run"], "doc", cell_rows).select("cell", "doc", "around")
+            .repartition("cell").sortWithinPartitions("cell", "doc").mapInArrow(search, "doc long, match long").distinct())
+
+
+def candidate_pairs(docs: DataFrame, words: int, similarity: float, enough: int) -> DataFrame:
+    """``doc, match``: pairs whose windows agree under ``enough`` hash functions, or
+    that share a passage around half a run."""
+    links = save(window_links(windows(docs, words), words), "window-links")
+    agreeing = (links.groupBy("doc", "match").agg(F.bit_or("f").alias("fs"))
+                .where(F.bit_count("fs") >= enough).select("doc", "match"))
+    return agreeing.unionByName(links_around_runs(docs, links, words, similarity)).distinct()
 
 
 def _places(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -298,7 +419,7 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8,
     do not count. Null, empty and shorter texts have no passages; rows with the
     same ``doc_id`` count as one document.
     """
-    pairs = save(candidate_pairs(windows(docs, words), words, enough), "pairs")
+    pairs = save(candidate_pairs(docs, words, similarity, enough), "pairs")
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).dropna()
     sides = (pairs.join(texts.withColumnsRenamed({"doc_id": "doc", "text": "a"}), "doc")
              .join(texts.withColumnsRenamed({"doc_id": "match", "text": "b"}), "match"))

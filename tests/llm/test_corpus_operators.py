@@ -369,3 +369,21 @@ def test_near_copies_are_found_behind_common_phrases(spark):
     found = {(r.doc_id, r.match_doc_id) for r in passages.repeated_passages(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert sum((1001 + 2 * p, 1000 + 2 * p) in found for p in range(100)) >= 95
+
+
+def test_shared_passages_are_found_behind_a_document_with_half_of_them(spark):
+    """The first document has the longer part of each passage, the second all of it."""
+    rows, want = [], set()
+    for case in range(40):
+        passage = prose(7000 + case, 50).split()
+        changed = passage.copy()
+        if case % 4 == 2:
+            changed.insert(5 + case, "more")
+        elif case % 4:
+            changed[5 + case] = "changed"
+        part = passage[:5 + case] if case >= 20 else passage[6 + case:]
+        for n, words in enumerate((part, passage, changed)):
+            rows.append((3 * case + n, " ".join([prose(8000 + 9 * case + n, 60), *words, prose(9000 + 9 * case + n, 60)])))
+        want.add((3 * case + 2, 3 * case + 1))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.match_doc_id) for r in found.collect()} == want
