@@ -1,13 +1,15 @@
 """Reports that put clicks in order of time: what they led to, and bursts of them.
 
-Busy publishers and pairs are no problem: times are looked up through
-:func:`~offerlake.operators.asof.latest_before`, which spreads a key over hours.
+Busy publishers and pairs are no problem: the click before a conversion is looked up
+through :func:`~offerlake.operators.asof.latest_before`, which spreads a key over hours,
+and bursts are put together from one row per publisher and minute.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from offerlake.operators.asof import latest_before
 from offerlake.sources.tables import read_table
@@ -32,21 +34,22 @@ def find_bursts(click_log: DataFrame, gap_seconds: int = 60) -> DataFrame:
     run of two or more clicks of a publisher that come at most a gap apart.
 
     Rows equal in every column are one click. Runs mix all offers and go on
-    across midnight.
+    across midnight. Clicks in one stretch of time no longer than the gap are
+    in one run, so only such stretches are put in order, however many clicks they hold.
     """
-    clicks = (click_log.distinct().groupBy("publisher_id", "offer_id", "click_time")
-              .agg(F.count(F.lit(1)).alias("clicks")))
-    times = clicks.select("publisher_id", "click_time").distinct()
-    just_before = F.timestamp_micros(F.unix_micros("click_time") - 1)
-    earlier = times.select("publisher_id", F.col("click_time").alias("at"), F.col("click_time").alias("previous"))
-    waits = latest_before(times.withColumn("at", just_before), earlier, ["publisher_id"], "at", "previous")
-    waited = F.unix_micros("click_time") - F.unix_micros("previous")
-    starts = waits.where(F.col("previous").isNull() | (waited > gap_seconds * 1_000_000)).select(
-        "publisher_id", F.col("click_time").alias("at"), F.col("click_time").alias("started_at"))
-    return (latest_before(clicks.withColumn("at", F.col("click_time")), starts, ["publisher_id"], "at", "started_at")
+    gap = gap_seconds * 1_000_000
+    stretch = F.floor(F.unix_micros("click_time") / F.lit(max(gap, 1))).alias("stretch")
+    clicks = click_log.distinct().groupBy("publisher_id", stretch, "offer_id").agg(
+        F.min("click_time").alias("first"), F.max("click_time").alias("last"), F.count(F.lit(1)).alias("clicks"))
+    in_order = W.partitionBy("publisher_id").orderBy("stretch")
+    waited = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = (clicks.groupBy("publisher_id", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+              .withColumn("start", F.when(F.coalesce(waited > gap, F.lit(True)), F.col("first")))
+              .select("publisher_id", "stretch", F.max("start").over(in_order).alias("started_at")))
+    return (clicks.join(starts, ["publisher_id", "stretch"])
+            .groupBy("publisher_id", "started_at", "offer_id").agg(F.max("last").alias("last"), F.sum("clicks").alias("clicks"))
             .groupBy("publisher_id", "started_at").agg(
-                F.max("click_time").alias("ended_at"), F.sum("clicks").alias("clicks"),
-                F.count_distinct("offer_id").alias("offers"))
+                F.max("last").alias("ended_at"), F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("offers"))
             .where("clicks > 1"))
 
 

@@ -1,6 +1,7 @@
 """Reports that depend on what was known when, on small rows made up for the tests."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -224,3 +225,24 @@ def test_markets_tell_nulls_from_subtotals(spark):
         ("package", None, None, None, 0, None), ("publisher", None, None, 7, 10, 0.0), ("detail", None, "app", 7, 10, 0.0),
         ("detail", None, None, 7, 0, None)], key=str)
     assert markets.market_earnings(offers, clicks.limit(0), convs).count() == 0
+
+
+def test_bursts_put_minutes_in_order_not_clicks(spark):
+    """A publisher's clicks of one minute are one row by the time that they are ordered."""
+    rng = random.Random(5)
+    times = sorted(rng.choice((0, 1, 20, 59, 60, 61, 200)) + 300 * (n // 40) * (n % 2) for n in range(400))
+    rows = [(str(n), at(1, 0) + dt.timedelta(seconds=t), None, n % 5, 0, n % 3) for n, t in enumerate(times)]
+    clicks = spark.createDataFrame(rows, schemas.CLICK_LOG)
+    for gap in (0, 1, 60):
+        want = []
+        for publisher in range(3):
+            runs = []
+            for _, when, _, offer, _, _ in (r for r in rows if r[5] == publisher):
+                if runs and (when - runs[-1][-1][0]).total_seconds() <= gap:
+                    runs[-1].append((when, offer))
+                else:
+                    runs.append([(when, offer)])
+            want += [(publisher, r[0][0], r[-1][0], len(r), len({o for _, o in r})) for r in runs if len(r) > 1]
+        assert rows_of(click_times.find_bursts(clicks, gap)) == sorted(want, key=str)
+    plan = click_times.find_bursts(clicks)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("Window [")[-1].splitlines()[1].strip(" +-:").startswith("Aggregate [publisher_id")
