@@ -387,3 +387,15 @@ def test_shared_passages_are_found_behind_a_document_with_half_of_them(spark):
         want.add((3 * case + 2, 3 * case + 1))
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {(r.doc_id, r.match_doc_id) for r in found.collect()} == want
+
+
+def test_corpus_keeps_one_copy_of_a_passage_that_an_earlier_document_has_in_part(spark):
+    rows = []
+    for n in range(0, 36, 3):
+        passage = prose(7100 + n, 50).split()
+        changed = [*passage[:7 + n // 6], "changed", *passage[8 + n // 6:]]
+        for k, middle in enumerate((passage[8 + n // 6:], passage, changed)):
+            rows.append((n + k, " ".join([prose(7200 + n + k), *middle, prose(7300 + n + k)]), "web", 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert [n for n, text, *_ in rows if left[n] != text] == list(range(2, 36, 3))
