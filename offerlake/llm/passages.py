@@ -21,8 +21,9 @@ linked there and never meet in one task.
 That document may have the run and nothing else of the passage. So documents
 with a half-length run in common, but not the words around it, are also compared
 with one another: each links to the smallest one with which it shares a whole
-passage around the run. As every passage, exact or near copy, keeps such a run, each
-one that any earlier document has gets a link.
+passage around the run, and to further ones that share more of the text there. As
+every passage, exact or near copy, keeps such a run, links cover all that any
+earlier document has.
 """
 
 from __future__ import annotations
@@ -255,38 +256,54 @@ def window_links(found: DataFrame, words: int) -> DataFrame:
             .mapInArrow(link, "doc long, match long, f long, run long"))
 
 
-def share_passage(one: np.ndarray, others: np.ndarray, words: int, similarity: float) -> np.ndarray:
-    """Which of ``others`` have a passage around the run in their middle nearly as ``one`` has it.
+def shared_around(one: np.ndarray, others: np.ndarray, open_: np.ndarray, words: int, similarity: float) -> np.ndarray:
+    """Which ``open_`` shingles of ``others`` lie in a passage around their run that ``one`` has nearly the same.
 
     Rows hold marks of the shingles in and around the run, 0 beyond the text. At most
     two words more or fewer may stand between the common parts.
     """
-    width, reach = words - SHINGLE + 1, _reach(words)
+    width, reach, size = words - SHINGLE + 1, _reach(words), len(one)
     same = (others == one) & (others != 0)
-    right = np.logical_and.accumulate(same[:, len(one) - reach:], axis=1).sum(axis=1)
+    right = np.logical_and.accumulate(same[:, size - reach:], axis=1).sum(axis=1)
     left = np.logical_and.accumulate(same[:, :reach][:, ::-1], axis=1).sum(axis=1)
-    found = np.zeros(len(others), bool)
-    rows, size = np.flatnonzero(left + right + len(one) - 2 * reach >= _half(words)), len(one)
+    found = np.zeros(others.shape, bool)
+    rows, places = np.flatnonzero(left + right + size - 2 * reach >= _half(words)), np.arange(size)
     for more in (0, 1, -1, 2, -2):  # words that the others have more between the common parts
-        if not len(rows):
-            break
         both = same[rows]
         for part, shift in ((slice(size - reach, size), more), (slice(0, reach), -more)) if more else ():
             moved = np.zeros_like(one)
             moved[max(shift, 0):size + min(shift, 0)] = one[max(-shift, 0):size - max(shift, 0)]
             both[:, part] |= (others[rows, part] == moved[part]) & (moved[part] != 0)
-        count = np.zeros((len(rows), size + 1), np.int32)
+        some = (both & open_[rows] & ~found[rows]).any(axis=1)
+        if not some.any():
+            continue
+        both, at = both[some], rows[some]
+        count = np.zeros((len(at), size + 1), np.int32)
         np.cumsum(both, axis=1, out=count[:, 1:])
-        common = (count[:, width:] - count[:, :-width]).max(axis=1)
-        near = common * (1 + similarity) >= similarity * (2 * width + max(-more, 0)) - 1e-9
-        found[rows[near]] = True
-        rows = rows[~near]
-    return found
+        common = count[:, width:] - count[:, :-width]
+        near = np.zeros((len(at), common.shape[1] + 1), np.int32)
+        np.cumsum(common * (1 + similarity) >= similarity * (2 * width + max(-more, 0)) - 1e-9, axis=1, out=near[:, 1:])
+        inside = near[:, np.minimum(places + 1, common.shape[1])] > near[:, np.maximum(places - width + 1, 0)]
+        found[at] |= both & inside
+    return found & open_
+
+
+def has_earlier(around: np.ndarray, open_: np.ndarray) -> np.ndarray:
+    """Which rows have an ``open_`` shingle that, with one beside it, an earlier row has too."""
+    pairs = around[:, :-1].astype(np.uint32) << np.uint32(16) | around[:, 1:]
+    _, first, place = np.unique(pairs, return_index=True, return_inverse=True)
+    earlier = first[place].reshape(pairs.shape) // pairs.shape[1] < np.arange(len(pairs))[:, None]
+    inside = (around[:, :-1] != 0) & (around[:, 1:] != 0)
+    return (earlier & inside & (open_[:, :-1] | open_[:, 1:])).any(axis=1)
 
 
 def links_around_runs(docs: DataFrame, links: DataFrame, words: int, similarity: float, cell_rows: int = 4096) -> DataFrame:
     """``doc, match``: for each document with half a run whose first document has other
-    words around it, the smallest document that shares a passage there."""
+    words around it, the smallest documents that together have all it shares there.
+
+    A document may have one passage around the run in common with the first document, and
+    a longer one with another. So it stays open until each shingle it shares has a link.
+    """
     rows = links.where("run is not null")
     several = rows.groupBy("run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high")
     wanted = (rows.join(several, "run", "left_semi").select("run", F.explode(F.array("doc", "match")).alias("doc"))
@@ -310,16 +327,21 @@ def links_around_runs(docs: DataFrame, links: DataFrame, words: int, similarity:
         for cell in runs_of_equal(batches):
             ids = cell.column(1).to_numpy()
             around = np.frombuffer(b"".join(cell.column(2).to_pylist()), np.uint16).reshape(len(ids), -1)
-            left = np.arange(len(ids))
+            open_, left = around != 0, np.arange(len(ids))
             for i, doc in enumerate(ids):
                 left = left[np.searchsorted(left, i, side="right"):]
+                if len(left) and i and i & (i - 1) == 0:  # now and then, drop rows that nothing left can match
+                    left = left[has_earlier(around[i:], open_[i:])[left - i]]
                 if not len(left):
                     break
-                near = share_passage(around[i], around[left], words, similarity) & (ids[left] != doc)
+                rows = left[ids[left] != doc]
+                found = shared_around(around[i], around[rows], open_[rows], words, similarity)
+                near = found.any(axis=1)
                 if near.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[left[near]]), pa.array(np.full(near.sum(), doc))],
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[rows[near]]), pa.array(np.full(near.sum(), doc))],
                                                      ["doc", "match"])
-                    left = left[~near]
+                    open_[rows] &= ~found
+                    left = left[open_[left].any(axis=1)]
 
     around = save(map_texts(texts, ["doc", "text", "runs"], "run long, doc long, around binary", surround), "around-runs")
     return (bounded_cells(around, ["run"], "doc", cell_rows).select("cell", "doc", "around")

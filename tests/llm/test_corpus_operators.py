@@ -399,3 +399,19 @@ def test_corpus_keeps_one_copy_of_a_passage_that_an_earlier_document_has_in_part
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
     left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert [n for n, text, *_ in rows if left[n] != text] == list(range(2, 36, 3))
+
+
+def test_what_only_a_later_document_shares_beyond_a_passage_is_cut_too(spark):
+    """The first document has 50 words, the second 16 more beside them, the third nearly the same 66."""
+    rows = []
+    for case in range(16):
+        passage, more = prose(7400 + case, 50).split(), prose(7450 + case, 16).split()
+        changed = ["changed", *more[1:]] if case % 2 else [*more[:-1], "changed"]
+        for n, beside in enumerate(([], more, changed)):
+            middle = passage + beside if case % 2 else beside + passage
+            rows.append((3 * case + n, " ".join([prose(8600 + 9 * case + n, 60), *middle, prose(9600 + 9 * case + n, 60)]), "s", 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    found = {(r.doc_id, r.match_doc_id) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(3 * c + a, 3 * c + b) for c in range(16) for a, b in ((1, 0), (2, 0), (2, 1))}
+    left = {r.doc_id: len(r.text.split()) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert all(left[3 * c + 2] == 120 for c in range(16))
