@@ -31,7 +31,7 @@ def find_new_memberships(offers: DataFrame, memberships: DataFrame) -> DataFrame
     smart = active.where(F.col("is_smart")).select(
         F.col("id").alias("smart_offer_id"), "geo", "package_name")
     candidates = (active.select(F.col("id").alias("offer_id"), "geo", "package_name")
-                  .join(memberships.select("offer_id"), "offer_id", "left_anti"))
+                  .join(memberships.select("offer_id").distinct(), "offer_id", "left_anti"))
     return (candidates.join(smart, ["geo", "package_name"])
             .where(F.col("offer_id") != F.col("smart_offer_id"))
             .select("offer_id", "smart_offer_id"))
