@@ -14,10 +14,12 @@ exact:
 * In each region a pivot document is compared with all others. This alone joins
   whole families of near copies.
 * Where a region still holds documents of several groups, those whose sketches
-  allow a link between groups are joined recursively: pivots create Voronoi regions, and a document is replicated to
-  every region whose pivot is at most twice the allowed distance farther away
-  than its nearest one, until regions are small or cannot be told apart; then
-  their pairs are compared.
+  allow a link between groups are gathered into families, so that each is sent
+  once and not for every region it is in. Families are joined recursively:
+  pivots create Voronoi regions, and a document is replicated to every region
+  whose pivot is at most twice the allowed distance farther away than its
+  nearest one, until regions are small or cannot be told apart; then their
+  pairs are compared.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ from offerlake.operators.components import connected_components
 COMMON = 1000
 #: One in this many shingles decides which documents have too many of their own.
 SAMPLE = 4
-#: Bits of a set's parity sketch.
+#: Fewest bits of a set's parity sketch; larger sets have one for each shingle or more.
 PARITY_BITS = 1024
 
 
@@ -60,12 +62,21 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     """A sketch of a set: for each of its bits, whether an odd number of shingles falls there.
 
     A shingle that only one of two sets has changes one bit, so sketches never
-    differ in more bits than their sets in shingles.
+    differ in more bits than their sets in shingles. Both halves of a sketch,
+    one XOR the other, are the sketch of half as many bits.
     """
-    odd = np.bincount(shingles % PARITY_BITS, minlength=PARITY_BITS) & 1
+    bits = max(PARITY_BITS, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else PARITY_BITS
+    odd = np.bincount(shingles % bits, minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def _halved(sketch: Column, size: Column) -> Column:
+    """The sketch with half its bits if it is longer than ``size``."""
+    half = F.floor(F.size(sketch) / 2).cast("int")
+    return F.when(F.size(sketch) > size, F.zip_with(
+        F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda a, b: a.bitwiseXOR(b))).otherwise(sketch)
+
+
 def shingle_sets(docs: DataFrame, words: int, sample: int = 1) -> DataFrame:
     """``doc_id, n, text_id, parity, shingles`` of every whole text.
 
@@ -100,6 +111,19 @@ def may_link(sets: DataFrame, percent: int) -> DataFrame:
             .where(F.coalesce("own", F.lit(0)) <= _may_lack(percent)).select("text_id", "doc_id"))
 
 
+def with_chosen(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``docs`` beside the rows of ``chosen`` with their ``doc_id``.
+
+    Each chosen id first sets one of 2**24 bits, so that most other texts stay
+    where they are, however many documents there are.
+    """
+    mark = F.xxhash64("doc_id")
+    word, bit = F.shiftrightunsigned(mark, 46), F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")
+    bits = chosen.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    likely = docs.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.col("_bits").bitwiseAND(bit) != 0)
+    return likely.drop("_word", "_bits").join(chosen, "doc_id")
+
+
 def regions(sets: DataFrame, percent: int) -> DataFrame:
     """``region, text_id`` for the first shingles of each set, of which any two
     linked sets share one."""
@@ -126,10 +150,14 @@ def linked_to_pivots(around: DataFrame, sets: DataFrame, percent: int) -> DataFr
     src, dst = (sets.select(F.col("text_id").alias(side), F.struct("n", "parity").alias(f"{side}_sketch"),
                             F.col("shingles").alias(f"{side}_set")) for side in ("src", "dst"))
     sizes = F.col("src_sketch.n") + F.col("dst_sketch.n")
-    bits = F.aggregate(F.zip_with("src_sketch.parity", "dst_sketch.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
-                       F.lit(0), lambda a, b: a + b)
+    one, other = F.col("src_sketch.parity"), F.col("dst_sketch.parity")
+    shorter = F.least(F.size(one), F.size(other))
+    for _ in range((99 // percent).bit_length()):  # sizes of linked sets differ by 100 / percent at most
+        one, other = _halved(one, shorter), _halved(other, shorter)
+    bits = F.aggregate(F.zip_with(one, other, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
     # Linked sets share at least percent / (100 + percent) of their sizes' sum.
-    close = bits * (100 + percent) <= sizes * (100 - percent)
+    close = ((F.least("src_sketch.n", "dst_sketch.n") * 100 >= F.greatest("src_sketch.n", "dst_sketch.n") * percent)
+             & (bits * (100 + percent) <= sizes * (100 - percent)))
     common = F.size(F.array_intersect("src_set", "dst_set"))
     pairs = around.select(F.col("text_id").alias("src"), F.col("pivot").alias("dst")).distinct()
     near = save(pairs.join(src.drop("src_set"), "src").join(dst.drop("dst_set"), "dst").where(close)
@@ -192,25 +220,35 @@ def undecided(known: DataFrame) -> DataFrame:
     return known.join(kept.select("region"), "region", "left_semi")
 
 
-def with_partner(known: DataFrame, sets: DataFrame, percent: int, cell_texts: int = 8192) -> DataFrame:
-    """Rows ``region, text_id, group`` whose sketch allows a link to another group of the region."""
+def _folded(sketches: pa.ListArray) -> np.ndarray:
+    """Sketches as rows of as many bits as the shortest has."""
+    flat, ends = sketches.flatten().to_numpy().view(np.uint64), np.cumsum(pc.list_value_length(sketches).to_numpy())
+    size = int(np.diff(ends, prepend=0).min())
+    parts = flat.reshape(-1, size)
+    return np.bitwise_xor.reduceat(parts, np.concatenate([[0], ends[:-1]]) // size)
+
+
+def close_texts(known: DataFrame, sets: DataFrame, percent: int, cell_bits: int = 1 << 23) -> DataFrame:
+    """``src, dst``: texts of one region and different groups whose sketches allow a link.
+
+    Not every such pair, but enough to connect all that have one.
+    """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in runs_of_equal(batches):
-            region, ids, groups, sizes = (cell.column(i).to_numpy() for i in range(1, 5))
-            sketches = pc.list_flatten(cell.column(5)).to_numpy().view(np.uint64).reshape(len(ids), -1)
-            found = np.zeros(len(ids), bool)
+            ids, groups, sizes = (cell.column(i).to_numpy() for i in range(1, 4))
+            sketches, families = _folded(cell.column(4).combine_chunks()), np.arange(len(ids))
             for i, sketch in enumerate(sketches):
-                bits = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
-                close = bits * (100 + percent) <= (sizes + sizes[i]) * (100 - percent)
-                found[i] = (close & (groups != groups[i])).any()
-            if found.any():
-                yield pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (region, ids, groups)],
-                                                 ["region", "text_id", "group"])
+                rows = np.flatnonzero((groups != groups[i]) & (families != families[i]))
+                bits = np.bitwise_count(sketches[rows] ^ sketch).sum(axis=1, dtype=np.int64)
+                close = bits * (100 + percent) <= (sizes[rows] + sizes[i]) * (100 - percent)
+                families[np.isin(families, families[rows[close]])] = families[i]
+            joined = families != np.arange(len(ids))
+            if joined.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[families[joined]])], ["src", "dst"])
 
-    cells = bounded_cells(known, ["region"], "text_id", cell_texts).join(sets.select("text_id", "n", "parity"), "text_id")
-    return (cells.select("cell", "region", "text_id", "group", "n", "parity")
-            .repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(search, "region long, text_id long, group long").distinct())
+    cells = bounded_cells(known, ["region"], "text_id", cell_bits, F.greatest("n", F.lit(PARITY_BITS)))
+    return (cells.join(sets.select("text_id", "parity"), "text_id").select("cell", "text_id", "group", "n", "parity")
+            .repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "src long, dst long").distinct())
 
 
 def linked_inside(around: DataFrame, sets: DataFrame, groups: DataFrame, percent: int,
@@ -218,15 +256,16 @@ def linked_inside(around: DataFrame, sets: DataFrame, groups: DataFrame, percent
     """``src, dst`` links that join texts of different ``groups`` in one region."""
     # Sizes of linked sets are at most one size class apart.
     size_class = F.floor(F.log("n") / (F.log(F.lit(100 / percent)) * 1.0001))
-    known = (around.select("region", "text_id").join(sets.select("text_id", "n"), "text_id")
-             .join(groups.withColumnRenamed("vertex", "text_id"), "text_id", "left")
-             .select(F.explode(F.array(size_class, size_class + 1)).alias("size_class"), "region", "text_id",
-                     F.coalesce("component", "text_id").alias("group"))
-             .withColumn("region", F.xxhash64("region", "size_class")))
-    known = save(undecided(known.select("region", "text_id", "group")), "undecided")
-    partners = save(with_partner(known, sets, percent), "partners")
-    close = save(undecided(partners), "undecided").join(sets.select("text_id", "n"), "text_id")
-    cells = bounded_cells(close, ["region"], "text_id", cell_shingles, F.col("n"))
+    grouped = (sets.select("text_id", "n").join(groups.withColumnRenamed("vertex", "text_id"), "text_id", "left")
+               .select("text_id", "n", F.coalesce("component", "text_id").alias("group")))
+    known = (around.select("region", "text_id").join(grouped, "text_id")
+             .select(F.explode(F.array(size_class, size_class + 1)).alias("size_class"), "region", "text_id", "n", "group")
+             .withColumn("region", F.xxhash64("region", "size_class")).drop("size_class"))
+    close = save(close_texts(save(undecided(known), "undecided"), sets, percent), "close-texts")
+    families = connected_components(close).withColumnsRenamed({"vertex": "text_id", "component": "family"})
+    # Written first, as few texts are left and most sets then need not be sent.
+    cells = save(bounded_cells(families.join(grouped, "text_id"), ["family"], "text_id", cell_shingles, F.col("n"))
+                 .select("cell", "text_id", "group", "block"), "families")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in runs_of_equal(batches):
@@ -255,9 +294,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     sampled = save(shingle_sets(docs, words, SAMPLE), "shingle-sample")
     chosen = save(may_link(sampled, percent), "candidates")
-    again = shingle_sets(docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi"), words)
-    whole = save(again.join(chosen, ["text_id", "doc_id"], "left_semi").dropDuplicates(["text_id"]), "shingles")
-    sets = save(whole.join(may_link(whole, percent), "text_id", "left_semi"), "linkable")
+    again = shingle_sets(with_chosen(docs.select("doc_id", "text"), chosen.select("doc_id").distinct()), words)
+    whole = save(again, "shingles")
+    sets = save(whole.join(may_link(whole, percent), "text_id", "left_semi").dropDuplicates(["text_id"]), "linkable")
     around = save(around_pivots(save(regions(sets, percent), "regions")), "pivots")
     first = save(linked_to_pivots(around, sets, percent), "pivot-links")
     more = save(linked_inside(around, sets, connected_components(first), percent), "region-links")

@@ -76,3 +76,25 @@ def test_repeated_rows_and_no_rows(spark):
     found = sorted(tuple(r) for r in similar_documents(spark.createDataFrame(rows, schema)).collect())
     assert found == [(5, 2, 5), (7, 2, 5), (7, 2, 5), (9, 0, 9)]
     assert similar_documents(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_sketches_tell_long_texts_apart():
+    """Sets with 70% in common differ in more bits than linked sets could."""
+    draw = np.random.default_rng(2)
+    base = np.unique(draw.integers(-2**63, 2**63 - 1, 5000))
+    other = np.unique(np.concatenate([base[:4100], draw.integers(-2**63, 2**63 - 1, 900)]))
+    bits = np.bitwise_count((shingle_join.parity(base) ^ shingle_join.parity(other)).view(np.uint64)).sum()
+    assert bits <= len(np.setxor1d(base, other))
+    assert bits * 185 > (len(base) + len(other)) * 15
+
+
+@pytest.mark.parametrize("percent", [85, 40])
+def test_texts_with_sketches_of_different_lengths_link(spark, percent):
+    """Made-up texts that grow from below 1,024 shingles to above, each linked with the next."""
+    draw = random.Random(4)
+    text = [f"w{draw.randrange(10**6)}" for _ in range(2800)]
+    ends = [900, 1020, 1150, 1290] if percent == 85 else [500, 1100, 2600]
+    docs = dict(enumerate([" ".join(text[:end]) for end in ends] + [" ".join(text[::-1])]))
+    found = similar_documents(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), 4, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _expected(docs, 4, percent)
+    assert {r.component_id for r in found} == {0, len(ends)}
