@@ -256,25 +256,29 @@ def window_links(found: DataFrame, words: int) -> DataFrame:
             .mapInArrow(link, "doc long, match long, f long, run long"))
 
 
-def shared_around(one: np.ndarray, others: np.ndarray, open_: np.ndarray, words: int, similarity: float) -> np.ndarray:
-    """Which ``open_`` shingles of ``others`` lie in a passage around their run that ``one`` has nearly the same.
+def shared_around(ones: np.ndarray, others: np.ndarray, open_: np.ndarray, words: int, similarity: float) -> np.ndarray:
+    """Which ``open_`` shingles of ``others`` lie in a passage around their run that the same row of ``ones`` has nearly the same.
 
     Rows hold marks of the shingles in and around the run, 0 beyond the text. At most
     two words more or fewer may stand between the common parts.
     """
-    width, reach, size = words - SHINGLE + 1, _reach(words), len(one)
-    same = (others == one) & (others != 0)
+    width, reach, size = words - SHINGLE + 1, _reach(words), others.shape[1]
+    same = (others == ones) & (others != 0)
     right = np.logical_and.accumulate(same[:, size - reach:], axis=1).sum(axis=1)
     left = np.logical_and.accumulate(same[:, :reach][:, ::-1], axis=1).sum(axis=1)
     found = np.zeros(others.shape, bool)
     rows, places = np.flatnonzero(left + right + size - 2 * reach >= _half(words)), np.arange(size)
     for more in (0, 1, -1, 2, -2):  # words that the others have more between the common parts
-        both = same[rows]
+        if not len(rows):
+            break
+        both, one = same[rows], ones[rows]
         for part, shift in ((slice(size - reach, size), more), (slice(0, reach), -more)) if more else ():
             moved = np.zeros_like(one)
-            moved[max(shift, 0):size + min(shift, 0)] = one[max(-shift, 0):size - max(shift, 0)]
-            both[:, part] |= (others[rows, part] == moved[part]) & (moved[part] != 0)
-        some = (both & open_[rows] & ~found[rows]).any(axis=1)
+            moved[:, max(shift, 0):size + min(shift, 0)] = one[:, max(-shift, 0):size - max(shift, 0)]
+            both[:, part] |= (others[rows, part] == moved[:, part]) & (moved[:, part] != 0)
+        least = similarity * (2 * width + max(-more, 0)) - 1e-9
+        some = both.sum(axis=1) * (1 + similarity) >= least
+        some[some] = (both[some] & open_[rows[some]] & ~found[rows[some]]).any(axis=1)
         if not some.any():
             continue
         both, at = both[some], rows[some]
@@ -282,21 +286,52 @@ def shared_around(one: np.ndarray, others: np.ndarray, open_: np.ndarray, words:
         np.cumsum(both, axis=1, out=count[:, 1:])
         common = count[:, width:] - count[:, :-width]
         near = np.zeros((len(at), common.shape[1] + 1), np.int32)
-        np.cumsum(common * (1 + similarity) >= similarity * (2 * width + max(-more, 0)) - 1e-9, axis=1, out=near[:, 1:])
+        np.cumsum(common * (1 + similarity) >= least, axis=1, out=near[:, 1:])
         inside = near[:, np.minimum(places + 1, common.shape[1])] > near[:, np.maximum(places - width + 1, 0)]
         found[at] |= both & inside
     return found & open_
 
 
-def has_earlier(around: np.ndarray, open_: np.ndarray) -> np.ndarray:
-    """Which rows have an ``open_`` shingle that, with one beside it, an earlier row has too."""
-    pairs = around[:, :-1].astype(np.uint32) << np.uint32(16) | around[:, 1:]
+def has_earlier(around: np.ndarray, open_: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Which rows have an ``open_`` shingle that, with one beside it, an earlier row of their ``group`` has too."""
+    pairs = (group.astype(np.uint64)[:, None] << np.uint64(32) | around[:, :-1].astype(np.uint64) << np.uint64(16)
+             | around[:, 1:])
     _, first, place = np.unique(pairs, return_index=True, return_inverse=True)
     earlier = first[place].reshape(pairs.shape) // pairs.shape[1] < np.arange(len(pairs))[:, None]
     inside = (around[:, :-1] != 0) & (around[:, 1:] != 0)
     return (earlier & inside & (open_[:, :-1] | open_[:, 1:])).any(axis=1)
 
 
+def links_in_groups(ids: np.ndarray, around: np.ndarray, group: np.ndarray, words: int,
+                    similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and their matches, for rows sorted by ``group`` and document.
+
+    All groups are searched at once: in each step, the next row of every group is
+    compared with the later ones that still have open shingles.
+    """
+    begins = np.flatnonzero(np.diff(group, prepend=group[0] - 1))
+    begin = np.repeat(begins, np.diff(begins, append=len(group)))
+    place, open_, left = np.arange(len(ids)) - begin, around != 0, np.arange(len(ids))
+    docs, matches, step = [ids[:0]], [ids[:0]], 0
+    while True:
+        left = left[place[left] > step]
+        if len(left) and step and step & (step - 1) == 0:  # now and then, drop rows that nothing left can match
+            later = np.flatnonzero((place >= step) & np.isin(group, group[left]))
+            left = np.intersect1d(left, later[has_earlier(around[later], open_[later], group[later])])
+        if not len(left):
+            return np.concatenate(docs), np.concatenate(matches)
+        ones = begin[left] + step
+        other = ids[left] != ids[ones]
+        rows, ones = left[other], ones[other]
+        found = shared_around(around[ones], around[rows], open_[rows], words, similarity)
+        near = found.any(axis=1)
+        docs.append(ids[rows[near]])
+        matches.append(ids[ones[near]])
+        open_[rows[near]] &= ~found[near]
+        left = left[open_[left].any(axis=1)]
+        step += 1
+
+
 def links_around_runs(docs: DataFrame, links: DataFrame, words: int, similarity: float, cell_rows: int = 4096) -> DataFrame:
     """``doc, match``: for each document with half a run whose first document has other
     words around it, the smallest documents that together have all it shares there.
@@ -324,24 +359,22 @@ def links_around_runs(docs: DataFrame, links: DataFrame, words: int, similarity:
         return {"run": keys, "doc": np.array(ids, np.int64)[owner[at]], "around": [a.tobytes() for a in around]}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(cells: list[pa.Table]) -> pa.RecordBatch:
+            ids = np.concatenate([c.column(1).to_numpy() for c in cells])
+            around = np.frombuffer(b"".join(a for c in cells for a in c.column(2).to_pylist()), np.uint16)
+            group = np.repeat(np.arange(len(cells)), [c.num_rows for c in cells])
+            found = links_in_groups(ids, around.reshape(len(ids), -1), group, words, similarity)
+            return pa.RecordBatch.from_arrays([pa.array(f) for f in found], ["doc", "match"])
+
+        held, rows = [], 0
         for cell in runs_of_equal(batches):
-            ids = cell.column(1).to_numpy()
-            around = np.frombuffer(b"".join(cell.column(2).to_pylist()), np.uint16).reshape(len(ids), -1)
-            open_, left = around != 0, np.arange(len(ids))
-            for i, doc in enumerate(ids):
-                left = left[np.searchsorted(left, i, side="right"):]
-                if len(left) and i and i & (i - 1) == 0:  # now and then, drop rows that nothing left can match
-                    left = left[has_earlier(around[i:], open_[i:])[left - i]]
-                if not len(left):
-                    break
-                rows = left[ids[left] != doc]
-                found = shared_around(around[i], around[rows], open_[rows], words, similarity)
-                near = found.any(axis=1)
-                if near.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[rows[near]]), pa.array(np.full(near.sum(), doc))],
-                                                     ["doc", "match"])
-                    open_[rows] &= ~found
-                    left = left[open_[left].any(axis=1)]
+            held.append(cell)
+            rows += cell.num_rows
+            if rows >= cell_rows:
+                yield links(held)
+                held, rows = [], 0
+        if held:
+            yield links(held)
 
     around = save(map_texts(texts, ["doc", "text", "runs"], "run long, doc long, around binary", surround), "around-runs")
     return (bounded_cells(around, ["run"], "doc", cell_rows).select("cell", "doc", "around")

@@ -415,3 +415,21 @@ def test_what_only_a_later_document_shares_beyond_a_passage_is_cut_too(spark):
     assert found == {(3 * c + a, 3 * c + b) for c in range(16) for a, b in ((1, 0), (2, 0), (2, 1))}
     left = {r.doc_id: len(r.text.split()) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert all(left[3 * c + 2] == 120 for c in range(16))
+
+
+def test_runs_are_searched_together_as_each_by_itself(monkeypatch):
+    """As many comparisons as the largest group has rows, however many groups there are."""
+    draw = np.random.default_rng(5)
+    sizes = draw.integers(2, 12, 200)
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    base = draw.integers(1, 2**16, (len(sizes), 80), np.uint16)[group]
+    changed = (np.arange(80) < draw.integers(0, 40, (len(group), 1))) | (np.arange(80) >= draw.integers(40, 100, (len(group), 1)))
+    around = np.where(changed, draw.integers(1, 2**16, base.shape, np.uint16), base)
+    ids = np.arange(len(group))
+    alone = [passages.links_in_groups(ids[group == g], around[group == g], group[group == g], 50, 0.8) for g in range(len(sizes))]
+    compare, calls = passages.shared_around, []
+    monkeypatch.setattr(passages, "shared_around", lambda *args: calls.append(1) or compare(*args))
+    together = passages.links_in_groups(ids, around, group, 50, 0.8)
+    found = set(zip(*(a.tolist() for a in together)))
+    assert found and found == {pair for one in alone for pair in zip(*(a.tolist() for a in one))}
+    assert len(calls) < sizes.max()
