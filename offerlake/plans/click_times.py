@@ -1,7 +1,7 @@
 """Reports that put clicks in order of time: what they led to, and bursts of them.
 
 Busy publishers and pairs are no problem: the click before a conversion is looked up
-through :func:`~offerlake.operators.asof.latest_before`, which spreads a key over hours,
+through :func:`~offerlake.operators.asof.latest_before`, which spreads busy keys over hours,
 and bursts are put together from one row per publisher and minute.
 """
 
@@ -20,13 +20,15 @@ TRAFFIC = ["offer_id", "smart_offer_id", "publisher_id"]
 def match_clicks(conversions: DataFrame, click_log: DataFrame) -> DataFrame:
     """Each conversion row with the latest click of its offer, smart offer and
     publisher at or before it; of clicks at the same time, the smallest id."""
-    clicks = (click_log.groupBy(*TRAFFIC, "click_time").agg(F.min("id").alias("id"))
-              .select(*TRAFFIC, F.col("click_time").alias("at"), F.struct("click_time", "id").alias("click")))
+    # The least of these is the latest click; one without a time comes after all others.
+    order = F.struct(F.col("click_time").isNull().alias("undated"), (-F.unix_micros("click_time")).alias("age"), "id")
+    clicks = click_log.select(*TRAFFIC, F.col("click_time").alias("at"), order.alias("click"))
     asked = conversions.drop("revenue").withColumn("at", F.col("created_at"))
-    waited = F.floor((F.unix_micros("created_at") - F.unix_micros("click.click_time")) / 1_000_000)
-    return latest_before(asked, clicks, TRAFFIC, "at", "click").select(
+    click_time = F.timestamp_micros(-F.col("click.age"))
+    waited = F.floor((F.unix_micros("created_at") + F.col("click.age")) / 1_000_000)
+    return latest_before(asked, clicks, TRAFFIC, "at", "click", least=True).select(
         "transaction_id", *TRAFFIC, "created_at", "received_at", F.col("click.id").alias("click_id"),
-        F.col("click.click_time").alias("click_time"), waited.cast("long").alias("seconds"))
+        click_time.alias("click_time"), waited.cast("long").alias("seconds"))
 
 
 def find_bursts(click_log: DataFrame, gap_seconds: int = 60) -> DataFrame:

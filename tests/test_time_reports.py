@@ -33,6 +33,38 @@ def test_latest_before_looks_back_over_buckets(spark):
         [("a", at(1, 0), None), ("a", at(1, 1), 5), ("a", at(1, 9, 10), 5), ("a", at(1, 9, 10), 5), ("c", at(2, 0), None)], key=str)
 
 
+def test_latest_before_is_the_same_for_busy_keys(spark):
+    rng = random.Random(3)
+
+    def rows(n):
+        return [(rng.choice("aaaab"), at(1 + rng.randrange(3), rng.randrange(24), rng.randrange(60)), i) for i in range(n)]
+
+    known, asked = rows(200) + [("c", None, 7), (None, at(1, 0), 8)], rows(60) + [("c", at(1, 0), 60), ("d", at(1, 0), 61)]
+    facts = spark.createDataFrame(known, "k string, t timestamp, v long")
+    # A question without a key or a time has no answer and is left out.
+    queries = spark.createDataFrame([*asked, ("a", None, 62), (None, at(1, 0), 63)], "k string, t timestamp, n long")
+    for least, best in ((False, max), (True, min)):
+        want = sorted((n, best((v for key, when, v in known if key == k and (when is None or when <= t)), default=None))
+                      for k, t, n in asked)
+        for busy_rows in (0, 100, 10**6):  # every key, one key and no key is busy
+            found = latest_before(queries, facts, ["k"], "t", "v", least=least, busy_rows=busy_rows)
+            assert found.columns == ["k", "t", "n", "v"]
+            assert sorted((r.n, r.v) for r in found.collect()) == want
+
+
+def test_clicks_move_once_to_their_conversions(spark):
+    clicks = spark.createDataFrame([("b", at(1, 0), None, 1, 0, 7), ("a", at(1, 0), None, 1, 0, 7), ("c", None, None, 1, 0, 7),
+                                    ("d", None, None, 2, 0, 7)], schemas.CLICK_LOG)
+    convs = spark.createDataFrame([("t", 1, 0, 7, 1.0, at(1, 1), at(3, 1)), ("t", 1, 0, 7, 1.0, at(1, 1), at(3, 1)),
+                                   ("u", 2, 0, 7, 1.0, at(1, 1), at(3, 1))], schemas.CONVERSIONS)
+    found = click_times.match_clicks(convs, clicks)
+    # A click without a time counts only where there is no other.
+    assert [tuple(r)[6:] for r in found.orderBy("transaction_id").collect()] == [("a", at(1, 0), 3600)] * 2 + [("d", None, None)]
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count(" Exchange hashpartitioning") == 1
+
+
 # Publisher 7 on 10 January: the local day ends at 21:00 and closes at 03:00 the next day.
 ARRIVALS = [
     [(1, 0, 7, 100, at(10, 8), at(10, 8, 5)), (1, 0, 7, 100, at(10, 8), at(10, 8, 5))],
