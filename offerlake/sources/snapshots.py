@@ -5,7 +5,8 @@ source columns are carried unchanged), sends rows that break the table's key
 rules to a quarantine with a reason, and writes both under
 ``<root>/<table>/snapshot_date=<date>``. Writing the same date again replaces
 that snapshot. Key checks are a grouped count joined back on the key, so a
-hot key is pre-aggregated map-side rather than gathered into one task.
+hot key is pre-aggregated map-side rather than gathered into one task. They run
+once for both folders.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,18 +41,14 @@ def key_problems(df: DataFrame, keys: list[str], unique: bool) -> Column:
     return reason
 
 
-def split_by_key(df: DataFrame, keys: list[str], unique: bool) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, quarantined)``; every row lands in exactly one of them."""
+def flag_by_key(df: DataFrame, keys: list[str], unique: bool) -> DataFrame:
+    """Rows with the ``reason`` they break the key rules for, NULL if they keep them."""
     flagged = df
     if unique:
         copies = (df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
                   .groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies")))
         flagged = df.join(copies, keys, "left")
-    flagged = flagged.withColumn("reason", key_problems(flagged, keys, unique))
-    columns = df.columns
-    accepted = flagged.where(F.col("reason").isNull()).select(*columns)
-    quarantined = flagged.where(F.col("reason").isNotNull()).select(*columns, "reason")
-    return accepted, quarantined
+    return flagged.withColumn("reason", key_problems(flagged, keys, unique)).select(*df.columns, "reason")
 
 
 RULES = {
@@ -69,9 +67,12 @@ def write_snapshot(source: DataFrame, table: str, root: str,
     keys, unique = RULES[table]
     day = (snapshot_date or dt.datetime.now(dt.timezone.utc).date()).isoformat()
     typed = with_declared_types(source, schemas.TABLES[table])
-    accepted, quarantined = split_by_key(typed, keys, unique)
     snap = f"{root.rstrip('/')}/{table}/snapshot_date={day}"
     quar = f"{root.rstrip('/')}/{table}_quarantine/snapshot_date={day}"
-    accepted.write.mode("overwrite").parquet(snap)
-    quarantined.write.mode("overwrite").parquet(quar)
+    flagged = flag_by_key(typed, keys, unique).persist(StorageLevel.DISK_ONLY)
+    try:
+        flagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(snap)
+        flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quar)
+    finally:
+        flagged.unpersist()
     return snap, quar

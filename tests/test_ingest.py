@@ -100,6 +100,22 @@ def test_offer_snapshot_quarantines_repeated_ids_and_reruns_replace(spark):
     assert reasons == [(2, "repeated key"), (2, "repeated key"), (None, "null key")]
 
 
+def test_snapshot_and_quarantine_come_from_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    links = [(1, 7, True, 0.5), (1, 7, True, 0.5), (1, 8, None, None), (None, 8, True, 0.5)]
+    source = spark.createDataFrame(links, schemas.PUBLISHER_LINKS)
+    snap, quar = write_snapshot(source.mapInArrow(counted, source.schema), "publisher_links", tempfile.mkdtemp(prefix="snapshot-test-"))
+    assert [tuple(r) for r in spark.read.parquet(snap).collect()] == [(1, 8, None, None)]
+    assert spark.read.parquet(quar).count() == 3
+    assert read.value <= 2 * len(links)  # once to count the keys, once to take the rows
+
+
 def test_replayed_ingest_batch_loads_once(spark, data_root):
     """A crash after a batch's writes but before its commit replays the batch."""
     import os
