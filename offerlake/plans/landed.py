@@ -64,6 +64,7 @@ def run_landed_cycle(spark: SparkSession, base_dir: str, root: str,
         tables["postbacks"] = [store.write_part("postbacks", spark.createDataFrame([], schemas.STORED_POSTBACKS))]
     else:
         tables = store.locations(version) | tables
+    as_of = as_of or ingest.latest_day(spark, f"{root}/click_log", "click_date")
     run_cycle(store, as_of, tables=tables, publish_as=0 if version is None else version + 1)
     return store
 

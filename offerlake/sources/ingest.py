@@ -15,6 +15,7 @@ every input row exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from typing import Callable
 
@@ -120,6 +121,15 @@ def read_store(spark: SparkSession, store_dir: str, columns: list[str] | T.Struc
     return spark.read.parquet(f"{store_dir}/{part}").select(*columns)
 
 
+def latest_day(spark: SparkSession, store_dir: str, day_column: str = "day") -> dt.date | None:
+    """Latest day with an accepted row, None if there is none.
+
+    Days are folders, and only a day with rows has files, so the files are listed but not read.
+    """
+    files = spark.read.format("binaryFile").load(f"{store_dir}/accepted")
+    return files.select(F.max(day_column)).first()[0] if day_column in files.columns else None
+
+
 def read_quarantine(spark: SparkSession, store_dir: str, schema: T.StructType) -> DataFrame:
     """Rejected rows of an ingest store (``schema`` is the input's) with their
     ``reason`` and ``batch_id``; empty, not an error, when nothing was rejected."""

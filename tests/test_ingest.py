@@ -145,6 +145,17 @@ def test_bodies_and_amounts_read_strictly(spark):
     assert [(r.amount if r.amount is not None else "null") if r.is_object else None for r in got] == list(bodies.values())
 
 
+def test_latest_day_of_a_store_comes_from_its_folders(spark):
+    folder = tempfile.mkdtemp(prefix="ingest-test-")
+    # Made-up clicks: the one on the latest day has no usable id.
+    for name, ids in (("mixed", ("a" * 32, "b" * 32, "none")), ("empty", ("", "none", "none"))):
+        rows = [(id_, T0, dt.date(2024, 1, 5 + i), 1, 0, 7) for i, id_ in enumerate(ids)]
+        spark.createDataFrame(rows, schemas.CLICK_LOG).write.parquet(f"{folder}/{name}")
+        ingest.ingest_click_log_files(spark, f"{folder}/{name}", f"{folder}/{name}-store", f"{folder}/{name}-ck").awaitTermination()
+    assert ingest.latest_day(spark, f"{folder}/mixed-store", "click_date") == dt.date(2024, 1, 6)
+    assert ingest.latest_day(spark, f"{folder}/empty-store", "click_date") is None
+
+
 def test_load_in_which_every_row_is_rejected(spark):
     from offerlake.plans.ingestion import ingest_click_counts
 
