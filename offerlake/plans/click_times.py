click_bursts: bring a publisher's clicks together once

Symptom: click_bursts shuffled about seven times the size of its input.
Evidence: On 0.07 GB it wrote 475 MB of shuffle in nine steps: clicks were dealt by row, by minute and by publisher, and back again, though hardly any publisher has two clicks in a minute.
Fix: The clicks of a publisher with up to 100,000 rows go to one task once and stay in order of time there. Only busier publishers still go by minute; their list never exceeds 10,000 rows, so it is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 644 -> 342 s, shuffle 4.80 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.69 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 2447 -> 1016 s, shuffle 28.64 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 10.13 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 585 -> 429 s, shuffle 4.46 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.66 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -2,7 +2,7 @@
 
 Busy publishers and pairs are no problem: the click before a conversion is looked up
 through :func:`~offerlake.operators.asof.latest_before`, which spreads busy keys over hours,
-and bursts are put together from one row per publisher and minute.
+and bursts of busy publishers are put together from one row per publisher and minute.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from offerlake.operators.asof import latest_before
+from offerlake.operators.busy import BUSY_ROWS, busy_keys
 from offerlake.sources.tables import read_table
 
 TRAFFIC = ["offer_id", "smart_offer_id", "publisher_id"]
@@ -31,15 +32,48 @@ def match_clicks(conversions: DataFrame, click_log: DataFrame) -> DataFrame:
         click_time.alias("click_time"), waited.cast("long").alias("seconds"))
 
 
-def find_bursts(click_log: DataFrame, gap_seconds: int = 60) -> DataFrame:
+def find_bursts(click_log: DataFrame, gap_seconds: int = 60, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """``publisher_id, started_at, ended_at, clicks, offers`` of every longest
     run of two or more clicks of a publisher that come at most a gap apart.
 
     Rows equal in every column are one click. Runs mix all offers and go on
-    across midnight. Clicks in one stretch of time no longer than the gap are
-    in one run, so only such stretches are put in order, however many clicks they hold.
+    across midnight. Only publishers with more than ``busy_rows`` rows have
+    their clicks dealt to several tasks.
     """
     gap = gap_seconds * 1_000_000
+    click_log = click_log.where("publisher_id is not null and click_time is not null")
+    busy = F.broadcast(busy_keys(click_log, ["publisher_id"], busy_rows))
+    others = click_log.join(busy, "publisher_id", "left_anti")
+    return (_runs_by_publisher(others, gap)
+            .unionByName(_runs_by_stretch(click_log.join(busy, "publisher_id", "left_semi"), gap))
+            .where("clicks > 1"))
+
+
+def _runs_by_publisher(click_log: DataFrame, gap: int) -> DataFrame:
+    """Runs of clicks, with all clicks of a publisher in one task."""
+    rest = ["click_time", "id", "smart_offer_id", "click_date"]
+    same_offer = W.partitionBy("publisher_id", "offer_id").orderBy(*rest)
+    clicks = (click_log.repartition("publisher_id").withColumn("before", F.lag(F.struct(*rest)).over(same_offer))
+              .where(~F.col("before").eqNullSafe(F.struct(*rest)))
+              .select("publisher_id", "click_time", F.col("before.click_time").alias("offer_before")))
+    in_order = W.partitionBy("publisher_id").orderBy("click_time")
+    waited = F.unix_micros("click_time") - F.unix_micros(F.lag("click_time").over(in_order))
+    # An offer is new to a run if its click before this one came before the run.
+    new_offer = F.coalesce(F.col("offer_before") < F.col("started_at"), F.lit(True))
+    last_clicks = (clicks.withColumn("start", F.when(F.coalesce(waited > gap, F.lit(True)), F.col("click_time")))
+                   .withColumn("started_at", F.max("start").over(in_order))
+                   .withColumn("next_start", F.lead("started_at").over(in_order))
+                   .withColumn("clicks", F.count(F.lit(1)).over(in_order))
+                   .withColumn("offers", F.count_if(new_offer).over(in_order))
+                   .where(~F.col("next_start").eqNullSafe(F.col("started_at"))))
+    # Both counts go on from run to run; a run's own share is what they grew by.
+    own = [(F.col(c) - F.coalesce(F.lag(c).over(in_order), F.lit(0))).alias(c) for c in ("clicks", "offers")]
+    return last_clicks.select("publisher_id", "started_at", F.col("click_time").alias("ended_at"), *own)
+
+
+def _runs_by_stretch(click_log: DataFrame, gap: int) -> DataFrame:
+    """The same runs for busy publishers. Clicks in one stretch of time no longer than the gap
+    are in one run, so only such stretches are put in order, however many clicks they hold."""
     stretch = F.floor(F.unix_micros("click_time") / F.lit(max(gap, 1))).alias("stretch")
     clicks = click_log.distinct().groupBy("publisher_id", stretch, "offer_id").agg(
         F.min("click_time").alias("first"), F.max("click_time").alias("last"), F.count(F.lit(1)).alias("clicks"))
@@ -51,8 +85,7 @@ def find_bursts(click_log: DataFrame, gap_seconds: int = 60) -> DataFrame:
     return (clicks.join(starts, ["publisher_id", "stretch"])
             .groupBy("publisher_id", "started_at", "offer_id").agg(F.max("last").alias("last"), F.sum("clicks").alias("clicks"))
             .groupBy("publisher_id", "started_at").agg(
-                F.max("last").alias("ended_at"), F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("offers"))
-            .where("clicks > 1"))
+                F.max("last").alias("ended_at"), F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("offers")))
 
 
 # -- entry points over a folder of tables ------------------------------------

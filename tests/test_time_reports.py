@@ -278,3 +278,24 @@ def test_bursts_put_minutes_in_order_not_clicks(spark):
         assert rows_of(click_times.find_bursts(clicks, gap)) == sorted(want, key=str)
     plan = click_times.find_bursts(clicks)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.split("Window [")[-1].splitlines()[1].strip(" +-:").startswith("Aggregate [publisher_id")
+
+
+def test_bursts_are_the_same_for_busy_publishers(spark):
+    rng = random.Random(11)
+    rows = [(str(n % 250), at(1, 0) + dt.timedelta(seconds=rng.randrange(9000)), dt.date(2024, 1, 1 + n % 2),
+             rng.choice((1, 2, 3, None)), 0, rng.choice((7, 7, 7, 8))) for n in range(300)]
+    clicks = spark.createDataFrame(
+        rows + rows[:50] + [("x", None, None, 1, 0, 7), ("y", at(1, 0), None, 1, 0, None), ("z", at(1, 0), None, 1, 0, None)],
+        schemas.CLICK_LOG)
+    runs = {7: [], 8: []}
+    for _, when, _, offer, _, publisher in sorted(set(rows), key=lambda r: r[1]):
+        if not runs[publisher] or (when - runs[publisher][-1][-1][0]).total_seconds() > 60:
+            runs[publisher].append([])
+        runs[publisher][-1].append((when, offer))
+    want = sorted(((p, r[0][0], r[-1][0], len(r), len({o for _, o in r})) for p in runs for r in runs[p] if len(r) > 1), key=str)
+    for busy_rows in (0, 150, 10**6):  # every publisher, one and none is busy
+        assert rows_of(click_times.find_bursts(clicks, busy_rows=busy_rows)) == want
+    found = click_times.find_bursts(clicks)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count(" Exchange hashpartitioning") == 1  # clicks move once
